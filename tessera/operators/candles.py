@@ -176,12 +176,12 @@ def _first_key() -> Column:
     return F.struct(F.col("tod"), F.col("deal_id"), F.col("price"))
 
 
-def partial_candles(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
+def partial_candles(bucketed: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Mergeable candles: ``first``/``last`` keys ``(tod, deal_id, price)``, high, low.
 
     Grouping is by ``keys`` plus ``day`` and ``bucket``; the aggregate is
     computed partially before the shuffle, so the exchange moves candles per
-    input split rather than trades.
+    input split rather than trades. ``extra`` adds more aggregates.
     """
     key = _first_key()
     return bucketed.groupBy(*keys, "day", "bucket").agg(
@@ -189,6 +189,7 @@ def partial_candles(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.max(key).alias("last"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
+        *extra,
     )
 
 
@@ -202,8 +203,8 @@ def merge_partials(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def finish(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Final candle columns: ``keys, symbol, moment, open, high, low, close``."""
+def finish(partials: DataFrame, keys: Sequence[str], *extra: str) -> DataFrame:
+    """Final candle columns: ``keys, moment, open, high, low, close`` and ``extra``."""
     return partials.select(
         *keys,
         day_offset_timestamp(F.col("day"), F.col("bucket")).alias("moment"),
@@ -211,6 +212,7 @@ def finish(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
         "high",
         "low",
         F.col("last.price").alias("close"),
+        *extra,
     )
 
 

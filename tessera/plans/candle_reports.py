@@ -231,3 +231,49 @@ CURRENT_DEALS_SQL = (
     " arg_max(ts, (loaded_at, src_file, line_no)) AS ts, arg_max(price, (loaded_at, src_file, line_no)) AS price,"
     " count(DISTINCT (symbol, ts, price)) AS versions, count(*) AS copies FROM (" + USABLE_TRADES_SQL + ") GROUP BY deal_id"
 )
+
+
+def trades_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all delivered trade files into a typed table with a quarantine, then read it.
+
+    Landing runs twice: the second run finds every file in the manifest and
+    loads nothing, as a restart would.
+    """
+    from tessera.plans.landing import land_trades, landed_trades
+
+    root = scratch_path(spark, "trade-landing")
+    raw = read_table(spark, data_dir, "trades")
+    land_trades(spark, raw, root)
+    land_trades(spark, raw, root)
+    return landed_trades(spark, root)
+
+
+def incremental_hourly_candles(spark: SparkSession, data_dir: str, rounds: int = 12) -> DataFrame:
+    """Hourly candles kept current by merging trade batches in load order.
+
+    The distinct load times (one per delivered file) are replayed in
+    ``rounds`` consecutive runs; each run merges its files into the candle
+    table. Merging consecutive batches together gives the same table as
+    merging them one by one, because candle merges are associative and
+    ``updated_at`` is the latest load time touching a candle. The first run
+    is applied twice to show that a re-applied batch changes nothing.
+    """
+    from tessera.plans.landing import batch_key, current_candles, upsert_candles
+
+    root = scratch_path(spark, "candle-upsert")
+    usable = T.usable_trades(read_table(spark, data_dir, "trades"), "loaded_at")
+    loads = [r["loaded_at"] for r in usable.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+    if not loads:
+        return current_candles(spark, root)
+    size = max(1, -(-len(loads) // rounds))
+    lower = None
+    for start in range(0, len(loads), size):
+        upper = loads[min(start + size, len(loads)) - 1]
+        part = usable.where(F.col("loaded_at") <= F.lit(upper))
+        if lower is not None:
+            part = part.where(F.col("loaded_at") > F.lit(lower))
+        upsert_candles(spark, part, root, batch_key(upper), DEFAULT)
+        if lower is None:
+            upsert_candles(spark, part, root, batch_key(upper), DEFAULT)
+        lower = upper
+    return current_candles(spark, root)
