@@ -22,8 +22,8 @@ def _field(c: Column, start: int, length: int) -> Column:
 def parse_moment(moment: Column) -> Column:
     """Timestamp (``timestamp_ntz``) of a 17-digit moment, or null if it is not one.
 
-    Valid means exactly 17 ASCII digits naming a real calendar date and a time
-    with hour 00-23 and minute and second 00-59.
+    Valid means exactly 17 ASCII digits naming a real calendar date from year
+    0001 on and a time with hour 00-23 and minute and second 00-59.
     """
     seconds = _field(moment, 13, 2)
     fraction = (seconds * 1000 + _field(moment, 15, 3)).cast("decimal(8,3)") / 1000
@@ -36,7 +36,7 @@ def parse_moment(moment: Column) -> Column:
         _field(moment, 11, 2),
         fraction.cast("decimal(8,3)"),
     )
-    return F.when(moment.rlike(MOMENT_SHAPE) & (seconds < 60), built)
+    return F.when(moment.rlike(MOMENT_SHAPE) & (seconds < 60) & (_field(moment, 1, 4) >= 1), built)
 
 
 def ms_of_day(ts: Column) -> Column:
