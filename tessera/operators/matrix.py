@@ -231,7 +231,7 @@ def gram_of_rows(rows: DataFrame, row_id: str, values: Column) -> DataFrame:
 # Reports
 
 
-def dominant_eigenvalue_of_gram(m: Matrix, dense_limit: int = 2048, tol: float = 1e-12, max_iter: int = 2000) -> float:
+def dominant_eigenvalue_of_gram(m: Matrix, dense_limit: int = 2048, tol: float = 1e-10, max_iter: int = 2000) -> float:
     """Largest eigenvalue of ``MᵀM`` (the squared largest singular value of ``M``).
 
     The Gram matrix is computed as a distributed sparse product. When its side
@@ -253,36 +253,49 @@ def dominant_eigenvalue_of_gram(m: Matrix, dense_limit: int = 2048, tol: float =
     return _power_iteration(g, tol, max_iter)
 
 
-def _power_iteration(g: Matrix, tol: float, max_iter: int) -> float:
+def _power_iteration(g: Matrix, tol: float, max_iter: int, checkpoint_every: int = 10) -> float:
+    """Rayleigh quotient of power iteration on the distributed Gram cells.
+
+    Each step is one sparse matrix-vector product (a join on the column and a
+    sum per row) and one scalar action; iterates are cached and checkpointed
+    every ``checkpoint_every`` steps so the lineage stays short.
+    """
     from tessera.session import cut_lineage
 
-    spark = g.cells.sparkSession
     cells = cut_lineage(g.cells)
-    vec = cut_lineage(
-        cells.select(F.col("j").alias("i")).distinct().withColumn("x", F.lit(1.0))
-    )
-    norm = math.sqrt(vec.count()) or 1.0
+    vec = cut_lineage(cells.groupBy("i").agg(F.sum(F.abs("v")).alias("x")))
+    norm = vec.agg(F.sqrt(F.sum(F.col("x") * F.col("x")))).first()[0] or 0.0
+    if norm == 0.0:
+        return 0.0
     vec = vec.withColumn("x", F.col("x") / norm)
-    prev = 0.0
+    prev, cached = 0.0, []
     for step in range(max_iter):
         w = (
             cells.join(vec.select(F.col("i").alias("j"), "x"), "j")
             .groupBy("i")
             .agg(F.sum(F.col("v") * F.col("x")).alias("x"))
+            .persist()
         )
-        w = cut_lineage(w)
         stats = w.join(vec.select("i", F.col("x").alias("x0")), "i", "left").agg(
             F.sum(F.col("x") * F.coalesce(F.col("x0"), F.lit(0.0))).alias("rq"),
             F.sum(F.col("x") * F.col("x")).alias("ss"),
         ).first()
         rq, ss = float(stats["rq"] or 0.0), float(stats["ss"] or 0.0)
+        cached.append(w)
         if ss == 0.0:
-            return 0.0
+            break
         vec = w.withColumn("x", F.col("x") / math.sqrt(ss))
+        if step % checkpoint_every == checkpoint_every - 1:
+            vec = cut_lineage(vec)
+            for old in cached:
+                old.unpersist()
+            cached = []
         if step > 0 and abs(rq - prev) <= tol * abs(rq):
-            return rq
+            prev = rq
+            break
         prev = rq
-    del spark
+    for old in cached:
+        old.unpersist()
     return prev
 
 

@@ -70,6 +70,7 @@ def test_blocked_equals_numpy_on_random(spark):
 def test_gram_eigen_and_nnz_estimate(spark):
     rng = np.random.default_rng(3)
     b = rng.integers(-9, 10, size=(60, 8)) * (rng.random((60, 8)) < 0.4)
+    b[:30, 3] = 9  # a half-filled column gives the Gram matrix a clear leading eigenvalue
     g = M.gram(mat(spark, b))
     assert np.array_equal(dense_of(g), b.T @ b)
     lam = M.dominant_eigenvalue_of_gram(mat(spark, b))

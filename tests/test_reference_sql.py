@@ -1,0 +1,67 @@
+"""Queries against their DuckDB reference SQL, at scale 0.01 and on the odd tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from tessera.plans import candle_reports as CR
+from tessera.plans import matrix_reports as MR
+from tessera.plans import text_reports as TR
+
+from .conftest import assert_same_rows, duck
+
+CASES = [
+    (CR.hourly_candles, CR.HOURLY_CANDLES_SQL),
+    (CR.events_hourly_candles, CR.EVENTS_HOURLY_CANDLES_SQL),
+    (CR.trade_projection, CR.TRADE_PROJECTION_SQL),
+    (CR.trades_in_session, CR.SESSION_TRADES_SQL),
+    (CR.trades_in_march, CR.MARCH_TRADES_SQL),
+    (CR.trades_matching_symbols, CR.H_DIGIT_TRADES_SQL),
+    (CR.session_symbols, CR.SESSION_SYMBOLS_SQL),
+    (CR.current_deal_versions, CR.CURRENT_DEALS_SQL),
+    (TR.word_counts, TR.WORD_COUNT_SQL),
+    (TR.word_lengths, TR.WORD_LENGTHS_SQL),
+    (TR.document_word_counts, TR.DOCUMENT_WORD_COUNT_SQL),
+    (TR.document_word_lengths, TR.DOCUMENT_WORD_LENGTHS_SQL),
+    (TR.word_counts_per_path, TR.WORD_COUNT_PER_PATH_SQL),
+    (TR.document_frequencies, TR.DOCUMENT_FREQUENCY_SQL),
+    (MR.lineitem_gram, MR.LINEITEM_GRAM_SQL),
+    (MR.embeddings_gram, MR.EMBEDDINGS_GRAM_SQL),
+    (MR.product, MR.PRODUCT_SQL),
+    (MR.blocked_product, MR.PRODUCT_SQL),
+    (MR.gram_of_b, MR.GRAM_OF_B_SQL),
+    (MR.density, MR.DENSITY_SQL),
+    (MR.summed_repeats, MR.SUMMED_REPEATS_SQL),
+    (MR.clean_matrix_cells, MR.CLEAN_CELLS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_matches_reference_sql(spark, data_root, folder, query, sql):
+    data_dir = os.path.join(data_root, folder)
+    got = query(spark, data_dir).toPandas()
+    want = duck(data_dir).execute(sql).df()
+    assert_same_rows(got, want)
+
+
+def test_derived_reports_agree(spark, sf001):
+    """Queries defined by others: rollup, buckets, bucket job text and the count sink."""
+    direct = sorted(tuple(r) for r in CR.hourly_candles(spark, sf001).collect())
+    assert sorted(tuple(r) for r in CR.hourly_candles_from_minutes(spark, sf001).collect()) == direct
+    text = {(r.symbol, r.moment, r.open, r.high, r.low, r.close) for r in CR.candle_job_hourly(spark, sf001).collect()}
+    lines = {(r.symbol, r.line) for r in CR.candle_files_roundtrip(spark, sf001).collect()}
+    assert {(s, ",".join((s, m, o, h, lo, c))) for s, m, o, h, lo, c in text} == lines
+    counts = {r.word: r.n for r in TR.word_counts(spark, sf001).collect()}
+    sink = dict(r.line.split("\t") for r in TR.count_lines_roundtrip(spark, sf001).collect())
+    assert {w: int(n) for w, n in sink.items()} == counts
+    job = {r.word: r.n for r in TR.word_count_job(spark, sf001).collect()}
+    assert job == counts
+    ranked = TR.counts_in_byte_order(spark, sf001).collect()
+    assert [r.word for r in sorted(ranked, key=lambda r: r.ord)] == sorted(counts, key=lambda w: w.encode())
+    parts = CR.candles_in_ordered_parts(spark, sf001).collect()
+    order = sorted(parts, key=lambda r: (r.symbol.encode(), r.moment))
+    assert [r.part for r in order] == sorted(r.part for r in order)
+    assert sorted(tuple(r)[:6] for r in parts) == direct
