@@ -19,24 +19,38 @@ def _field(c: Column, start: int, length: int) -> Column:
     return F.substring(c, start, length).try_cast("int")
 
 
+def moment_parts(moment: Column) -> tuple[Column, Column, Column]:
+    """``(valid, day, tod)`` of a 17-digit moment: validity, date and ms of day.
+
+    Each field is cut by position and read as an integer; the calendar check
+    (month lengths, leap years, hour 00-23, minute and second 00-59, year from
+    0001) is integer arithmetic, so it stays cheap wherever the optimizer
+    copies it, for instance into pushed-down filters. ``day`` and ``tod`` are
+    only meaningful where ``valid`` holds.
+    """
+    y, mo, d = _field(moment, 1, 4), _field(moment, 5, 2), _field(moment, 7, 2)
+    hh, mi, ss, ms = _field(moment, 9, 2), _field(moment, 11, 2), _field(moment, 13, 2), _field(moment, 15, 3)
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    month_days = F.when(mo == 2, F.when(leap, 29).otherwise(28)).when(mo.isin(4, 6, 9, 11), 30).otherwise(31)
+    calendar = F.coalesce(
+        (y >= 1) & (mo >= 1) & (mo <= 12) & (d >= 1) & (d <= month_days) & (hh <= 23) & (mi <= 59) & (ss <= 59),
+        F.lit(False),
+    )
+    valid = calendar & F.coalesce(moment.rlike(MOMENT_SHAPE), F.lit(False))
+    # only the cheap calendar check guards the date, so the pattern test is not repeated
+    day = F.when(calendar, F.make_date(y, mo, d))
+    tod = hh * 3_600_000 + mi * 60_000 + ss * 1000 + ms
+    return valid, day, tod
+
+
 def parse_moment(moment: Column) -> Column:
     """Timestamp (``timestamp_ntz``) of a 17-digit moment, or null if it is not one.
 
     Valid means exactly 17 ASCII digits naming a real calendar date from year
     0001 on and a time with hour 00-23 and minute and second 00-59.
     """
-    seconds = _field(moment, 13, 2)
-    fraction = (seconds * 1000 + _field(moment, 15, 3)).cast("decimal(8,3)") / 1000
-    built = F.call_function(
-        "try_make_timestamp_ntz",
-        _field(moment, 1, 4),
-        _field(moment, 5, 2),
-        _field(moment, 7, 2),
-        _field(moment, 9, 2),
-        _field(moment, 11, 2),
-        fraction.cast("decimal(8,3)"),
-    )
-    return F.when(moment.rlike(MOMENT_SHAPE) & (seconds < 60) & (_field(moment, 1, 4) >= 1), built)
+    valid, day, tod = moment_parts(moment)
+    return F.when(valid, day_offset_timestamp(day, tod))
 
 
 def ms_of_day(ts: Column) -> Column:

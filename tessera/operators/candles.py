@@ -129,7 +129,9 @@ def spec_problem(spec: CandleSpec, spark=None, num_reducers: int = 1) -> str | N
 
 
 def with_day_tod(trades: DataFrame) -> DataFrame:
-    """Add ``day`` (date) and ``tod`` (milliseconds since midnight) of ``ts``."""
+    """Add ``day`` (date) and ``tod`` (milliseconds since midnight) of ``ts`` unless present."""
+    if "day" in trades.columns and "tod" in trades.columns:
+        return trades
     return trades.withColumn("day", F.to_date("ts")).withColumn("tod", ms_of_day(F.col("ts")))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.moment import ms_of_day, parse_moment, yyyymmdd_to_date
+from tessera.functions.moment import day_offset_timestamp, moment_parts, ms_of_day, parse_moment, yyyymmdd_to_date
 
 # Rejection reasons of raw trade rows, in the order they are checked.
 REJECT_SYMBOL = "symbol_empty"
@@ -40,24 +40,27 @@ def with_reject_reason(raw: DataFrame) -> DataFrame:
     )
 
 
-def usable_trades(raw: DataFrame, *keep: str) -> DataFrame:
+def usable_trades(raw: DataFrame, *keep: str, with_time: bool = False) -> DataFrame:
     """Typed usable trades: ``symbol, ts, deal_id, price`` plus the ``keep`` columns.
 
     Symbols keep their case and spaces; the trading system and volume are
-    dropped unless asked for in ``keep``.
+    dropped unless asked for in ``keep``. With ``with_time`` the trade date
+    ``day`` and milliseconds of day ``tod`` come along, read straight from the
+    moment digits, which candle bucketing uses without re-deriving them.
     """
-    ts = parse_moment(F.col("moment"))
+    valid, day, tod = moment_parts(F.col("moment"))
     ok = (
         F.col("symbol").isNotNull()
         & (F.col("symbol") != "")
         & F.col("deal_id").isNotNull()
         & F.col("price").isNotNull()
         & ~F.isnan(F.col("price"))
+        & valid
     )
-    return (
-        raw.where(ok)
-        .select("symbol", ts.alias("ts"), "deal_id", "price", *keep)
-        .where(F.col("ts").isNotNull())
+    typed = raw.where(ok).select("symbol", "deal_id", "price", day.alias("day"), tod.alias("tod"), *keep)
+    time_cols = ["day", "tod"] if with_time else []
+    return typed.select(
+        "symbol", day_offset_timestamp(F.col("day"), F.col("tod")).alias("ts"), "deal_id", "price", *keep, *time_cols
     )
 
 
@@ -102,7 +105,7 @@ def filter_dates(trades: DataFrame, date_from: str | None, date_to: str | None)
 
 def filter_session(trades: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
     """Keep trades whose time of day, to the millisecond, lies in ``[from_ms, to_ms)``."""
-    tod = ms_of_day(F.col("ts"))
+    tod = F.col("tod") if "tod" in trades.columns else ms_of_day(F.col("ts"))
     return trades.where((tod >= from_ms) & (tod < to_ms))
 
 

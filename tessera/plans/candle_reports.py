@@ -27,9 +27,14 @@ def _usable(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     return T.usable_trades(read_table(spark, data_dir, "trades"), *keep)
 
 
+def _timed(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """Usable trades with their date and ms of day, ready for bucketing."""
+    return T.usable_trades(read_table(spark, data_dir, "trades"), *keep, with_time=True)
+
+
 def hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly candles over the 10:00-18:00 session with exact (unrounded) prices."""
-    return C.candles(_usable(spark, data_dir), DEFAULT)
+    return C.candles(_timed(spark, data_dir), DEFAULT)
 
 
 def events_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,22 +50,22 @@ def events_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seven_minute_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable session trade with the start of its 7-minute candle."""
-    return C.assign_buckets(_usable(spark, data_dir), C.CandleSpec(width_ms=420_000))
+    return C.assign_buckets(_timed(spark, data_dir), C.CandleSpec(width_ms=420_000))
 
 
 def multi_width_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candles at 1 min, 5 min, 1 h and the whole 8 h session from one scan."""
-    return C.candles_multi_width(_usable(spark, data_dir), [60_000, 300_000, 3_600_000, 28_800_000])
+    return C.candles_multi_width(_timed(spark, data_dir), [60_000, 300_000, 3_600_000, 28_800_000])
 
 
 def hourly_candles_from_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly candles rolled up from one-minute candles."""
-    return C.hourly_from_minutes(_usable(spark, data_dir), DEFAULT)
+    return C.hourly_from_minutes(_timed(spark, data_dir), DEFAULT)
 
 
 def session_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile price per symbol and day in the session."""
-    return C.price_quantiles(_usable(spark, data_dir), DEFAULT)
+    return C.price_quantiles(_timed(spark, data_dir), DEFAULT)
 
 
 def candles_in_ordered_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +101,7 @@ def candles_for_each_config(spark: SparkSession, data_dir: str) -> DataFrame:
     checks = C.validate_configs(configs)
     valid_rows = configs.join(checks.where("valid"), "config_id").collect()
     settings = [(cid, spec) for cid, _, spec in C.config_rows_to_specs(valid_rows)]
-    return C.candles_for_configs(_usable(spark, data_dir), settings)
+    return C.candles_for_configs(_timed(spark, data_dir), settings)
 
 
 def trade_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +128,7 @@ def trades_in_session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct symbols with a usable trade passing the default candle filters."""
-    kept = T.filter_session(_usable(spark, data_dir), SESSION_FROM_MS, SESSION_TO_MS)
+    kept = T.filter_session(_timed(spark, data_dir), SESSION_FROM_MS, SESSION_TO_MS)
     return T.distinct_symbols(kept)
 
 
