@@ -113,20 +113,22 @@ def requests_from_rows(rows) -> list[MatrixRequest]:
     ]
 
 
-def _dec(x) -> Column:
-    return (x if isinstance(x, Column) else F.lit(x)).cast("decimal(38,0)")
+def _idiv(a: Column, b: Column) -> Column:
+    """Exact integer division (operands are never negative here)."""
+    return F.call_function("div", a, b)
 
 
-def _floor_div(a: Column, b: Column) -> Column:
-    return F.floor(a / b).cast("decimal(38,0)")
+def _int_type(largest_product: int) -> str:
+    """``bigint`` when every intermediate product fits in 63 bits, else an exact decimal."""
+    return "bigint" if largest_product < 2**62 else "decimal(38,0)"
 
 
-def _slice_pick(t: Column, c: Column, q: Column, key: Column, band: Column) -> Column:
+def _slice_pick(t: Column, c: Column, q: Column, key: Column, band: Column, num: str) -> Column:
     """Offset in ``[0, c)`` picked in slice ``t`` of ``q`` equal slices of ``c`` cells."""
-    start = _floor_div(_dec(t) * c, q)
-    end = _floor_div((_dec(t) + 1) * c, q)
+    start = _idiv(t.cast(num) * c.cast(num), q.cast(num))
+    end = _idiv((t.cast(num) + 1) * c.cast(num), q.cast(num))
     u = uniform01(key, F.lit("pos"), band, t)
-    return (start + F.floor(u * (end - start).cast("double")).cast("decimal(38,0)")).cast("bigint")
+    return F.least(start + F.floor(u * (end - start).cast("double")).cast("bigint"), end - 1)
 
 
 def generate(spark: SparkSession, req: MatrixRequest, partitions: int | None = None) -> DataFrame:
@@ -148,18 +150,17 @@ def generate(spark: SparkSession, req: MatrixRequest, partitions: int | None = N
             return spark.createDataFrame([], "i bigint, j bigint, v double")
         parts = partitions or max(1, min(10_000, total // CELLS_PER_PARTITION + 1))
         ids = spark.range(0, total, numPartitions=parts)
-        band = (
-            F.least(F.floor(F.col("id") / q0), F.lit(bands - 1)).cast("bigint") if q0 > 0 else F.lit(bands - 1).cast("bigint")
-        )
+        band = F.least(_idiv(F.col("id"), F.lit(q0)), F.lit(bands - 1)) if q0 > 0 else F.lit(bands - 1).cast("bigint")
         rows = ids.withColumn("band", band)
         last = F.col("band") == bands - 1
         rows = rows.withColumn("t", F.col("id") - F.col("band") * q0)
-        c = F.when(last, F.lit(c_last)).otherwise(F.lit(c0)).cast("decimal(38,0)")
-        q = F.when(last, F.lit(q_last)).otherwise(F.lit(q0)).cast("decimal(38,0)")
-        pos = _slice_pick(F.col("t"), c, q, key, F.col("band"))
+        c = F.when(last, F.lit(c_last)).otherwise(F.lit(c0)).cast("bigint")
+        q = F.when(last, F.lit(q_last)).otherwise(F.lit(q0)).cast("bigint")
+        num = _int_type((max(c0, c_last) + 1) * (max(q0, q_last) + 1))
+        pos = _slice_pick(F.col("t"), c, q, key, F.col("band"), num)
         rows = rows.withColumn("pos", pos).withColumn("start_row", F.col("band") * per)
         cells = rows.select(
-            (F.col("start_row") + F.floor(F.col("pos") / n_cols)).cast("bigint").alias("i"),
+            (F.col("start_row") + _idiv(F.col("pos"), F.lit(n_cols))).alias("i"),
             (F.col("pos") % n_cols).cast("bigint").alias("j"),
         )
         return cells.select("i", "j", value.alias("v"))
@@ -167,18 +168,19 @@ def generate(spark: SparkSession, req: MatrixRequest, partitions: int | None = N
     total_cells = req.n_rows * n_cols
     parts = partitions or max(1, min(10_000, total_cells // CELLS_PER_PARTITION + 1))
     ids = spark.range(0, total_cells, numPartitions=parts)
-    i = F.floor(F.col("id") / n_cols).cast("bigint")
+    i = _idiv(F.col("id"), F.lit(n_cols))
     rows = ids.withColumn("i", i).withColumn("j", (F.col("id") % n_cols).cast("bigint"))
-    band = F.least(F.floor(F.col("i") / per), F.lit(bands - 1)).cast("bigint") if per > 0 else F.lit(bands - 1).cast("bigint")
+    band = F.least(_idiv(F.col("i"), F.lit(per)), F.lit(bands - 1)) if per > 0 else F.lit(bands - 1).cast("bigint")
     rows = rows.withColumn("band", band)
     last = F.col("band") == bands - 1
-    c = F.when(last, F.lit(c_last)).otherwise(F.lit(c0)).cast("decimal(38,0)")
-    z = F.when(last, F.lit(c_last - q_last)).otherwise(F.lit(c0 - q0)).cast("decimal(38,0)")
-    pos = (F.col("id") - F.col("band") * per * n_cols).cast("decimal(38,0)")
+    num = _int_type((max(c0, c_last) + 1) * (max(c0 - q0, c_last - q_last) + 1))
+    c = F.when(last, F.lit(c_last)).otherwise(F.lit(c0)).cast("bigint")
+    z = F.when(last, F.lit(c_last - q_last)).otherwise(F.lit(c0 - q0)).cast("bigint")
+    pos = F.col("id") - F.col("band") * (per * n_cols)
     # slice of this cell among the z zero slices: the t with floor(t*c/z) <= pos < floor((t+1)*c/z)
-    t = F.floor(((pos + 1) * z - 1) / c).cast("bigint")
-    chosen = F.when(z > 0, _slice_pick(t, c, z, key, F.col("band")))
-    is_zero = F.coalesce((z > 0) & (pos.cast("bigint") == chosen), F.lit(False))
+    t = _idiv((pos.cast(num) + 1) * z.cast(num) - 1, c.cast(num))
+    chosen = F.when(z > 0, _slice_pick(t, c, z, key, F.col("band"), num))
+    is_zero = F.coalesce((z > 0) & (pos == chosen), F.lit(False))
     return rows.where(~is_zero).select("i", "j", value.alias("v"))
 
 
@@ -205,12 +207,12 @@ def standin_like(clean: DataFrame, sizes: DataFrame, draw_key: int = 42) -> Data
     ranges = clean.groupBy("matrix").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     rows = per_row.join(sizes.select("matrix", "n_cols"), "matrix").join(ranges, "matrix")
     slots = rows.select("matrix", "i", "cnt", "n_cols", "lo", "hi", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("cnt") - 1)).alias("t"))
-    c = F.col("n_cols").cast("decimal(38,0)")
-    q = F.col("cnt").cast("decimal(38,0)")
-    start = _floor_div(_dec(F.col("t")) * c, q)
-    end = _floor_div((_dec(F.col("t")) + 1) * c, q)
+    num = "decimal(38,0)"
+    c, q, t = F.col("n_cols").cast(num), F.col("cnt").cast(num), F.col("t").cast(num)
+    start = _idiv(t * c, q)
+    end = _idiv((t + 1) * c, q)
     u = uniform01(key, F.lit("col"), F.col("matrix"), F.col("i"), F.col("t"))
-    j = (start + F.floor(u * (end - start).cast("double")).cast("decimal(38,0)")).cast("bigint")
+    j = F.least(start + F.floor(u * (end - start).cast("double")).cast("bigint"), end - 1)
     cells = slots.select("matrix", "i", j.alias("j"), "lo", "hi")
     hi_open = F.when(F.col("hi") > F.col("lo"), F.col("hi")).otherwise(F.col("lo") + F.abs(F.col("lo")) * 1e-12 + 1e-300)
     v = nonzero_uniform(F.col("lo"), hi_open, key, F.col("matrix"), F.col("i"), F.col("j"))
