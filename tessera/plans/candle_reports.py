@@ -183,7 +183,7 @@ SELECT symbol, board, moment, deal_id, price, volume, src_file, line_no, loaded_
        try_strptime(moment, '%Y%m%d%H%M%S%g') AS ts
 FROM trades
 WHERE symbol <> '' AND deal_id IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
-  AND regexp_full_match(moment, '[0-9]{17}') AND substr(moment, 13, 2)::INT < 60
+  AND regexp_full_match(moment, '[0-9]{17}') AND TRY_CAST(substr(moment, 13, 2) AS INT) < 60
   AND try_strptime(moment, '%Y%m%d%H%M%S%g') IS NOT NULL
 """
 
@@ -282,3 +282,26 @@ def incremental_hourly_candles(spark: SparkSession, data_dir: str, rounds: int =
             upsert_candles(spark, part, root, batch_key(upper), DEFAULT)
         lower = upper
     return current_candles(spark, root)
+
+
+def rejected_trade_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trade lines that cannot be used, with the first failing check.
+
+    Reasons, in order: ``symbol_empty``, ``bad_moment``, ``deal_id_null``, ``bad_price``.
+    """
+    checked = T.with_reject_reason(read_table(spark, data_dir, "trades"))
+    return checked.where(F.col("reason").isNotNull()).select("src_file", "line_no", "reason")
+
+
+REJECTED_TRADE_LINES_SQL = r"""
+SELECT src_file, line_no,
+  CASE WHEN symbol IS NULL OR symbol = '' THEN 'symbol_empty'
+       WHEN NOT coalesce(regexp_full_match(moment, '[0-9]{17}') AND TRY_CAST(substr(moment, 13, 2) AS INT) < 60
+                         AND try_strptime(moment, '%Y%m%d%H%M%S%g') IS NOT NULL, false) THEN 'bad_moment'
+       WHEN deal_id IS NULL THEN 'deal_id_null'
+       ELSE 'bad_price' END AS reason
+FROM trades
+WHERE NOT coalesce(symbol <> '' AND deal_id IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+      AND regexp_full_match(moment, '[0-9]{17}') AND TRY_CAST(substr(moment, 13, 2) AS INT) < 60
+      AND try_strptime(moment, '%Y%m%d%H%M%S%g') IS NOT NULL, false)
+"""

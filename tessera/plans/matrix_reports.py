@@ -271,3 +271,24 @@ SUMMED_REPEATS_SQL = (
     "SELECT matrix, i, j, sum(v) AS v, count(*) AS copies FROM matrix_entries WHERE v IS NOT NULL "
     "GROUP BY 1, 2, 3 HAVING sum(v) <> 0"
 )
+
+
+def rejected_cell_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matrix cell lines that are refused, with the first failing check.
+
+    Reasons, in order: ``unknown_matrix``, ``bad_value`` (null or NaN),
+    ``out_of_range`` (an index outside the declared shape).
+    """
+    checked = M.with_reject_reason(_entries(spark, data_dir), _sizes(spark, data_dir))
+    return checked.where(F.col("reason").isNotNull()).select("matrix", "tag", "i", "j", "v", "reason")
+
+
+REJECTED_CELL_LINES_SQL = r"""
+SELECT e.matrix, e.tag, e.i, e.j, e.v,
+  CASE WHEN s.matrix IS NULL THEN 'unknown_matrix'
+       WHEN e.v IS NULL OR isnan(e.v) THEN 'bad_value'
+       ELSE 'out_of_range' END AS reason
+FROM matrix_entries e LEFT JOIN matrix_sizes s USING (matrix)
+WHERE s.matrix IS NULL OR e.v IS NULL OR isnan(e.v)
+   OR e.i < 0 OR e.i >= s.n_rows OR e.j < 0 OR e.j >= s.n_cols
+"""
