@@ -61,8 +61,10 @@ class CandleSpec:
     def to_ms(self) -> int:
         return _hhmm_ms(self.time_to)
 
-    def validate(self) -> "CandleSpec":
-        reason = spec_problem(self)
+    def validate(self, spark=None) -> "CandleSpec":
+        """Raise ``ValueError`` naming the first failing check; with ``spark`` the
+        pattern is compiled by the JVM's regular expression engine, as Spark runs it."""
+        reason = spec_problem(self, spark)
         if reason is not None:
             raise ValueError(f"invalid candle settings ({reason}): {self}")
         return self
@@ -343,7 +345,6 @@ def validate_configs(configs: DataFrame) -> DataFrame:
     date_from, date_to (real ``yyyyMMdd`` dates when given), session (valid
     ``HHmm`` times with from < to) and reducers (at least one).
     """
-    spark = configs.sparkSession
     regex_ok = F.call_function(
         "try_reflect", F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col("securities")
     ).isNotNull()
@@ -357,7 +358,6 @@ def validate_configs(configs: DataFrame) -> DataFrame:
         .when(lo.isNull() | hi.isNull() | (lo >= hi), F.lit("session"))
         .when(F.col("num_reducers").isNull() | (F.col("num_reducers") < 1), F.lit("reducers"))
     )
-    del spark
     return configs.select("config_id", reason.isNull().alias("valid"), reason.alias("reason"))
 
 

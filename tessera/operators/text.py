@@ -8,17 +8,24 @@ rather than a hot reducer. Tokenizing is a JVM regular expression followed by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.tokenize import ascii_words, delimiter_words
+from tessera.functions.tokenize import DELIMITER_RUN, ascii_words, delimiter_words
+from tessera.session import cut_lineage
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
 def tokens(lines: DataFrame, text: str = "line", *keep: str) -> DataFrame:
-    """One row per delimiter word occurrence: the ``keep`` columns and ``word``."""
-    return lines.select(*keep, F.explode(delimiter_words(F.col(text))).alias("word"))
+    """One row per delimiter word occurrence: the ``keep`` columns and ``word``.
+
+    Splitting at delimiter runs leaves an empty piece only where a line starts
+    or ends with a delimiter; those pieces are filtered after ``explode``,
+    which stays in generated code (a lambda filter on the array would not).
+    """
+    pieces = lines.select(*keep, F.explode(F.split(F.col(text), DELIMITER_RUN)).alias("word"))
+    return pieces.where(F.col("word") != "")
 
 
 def tokenize_delimiters(lines: DataFrame, text: str = "line", line_id: str = "line_id") -> DataFrame:
@@ -111,15 +118,9 @@ def top_words(counts: DataFrame, k: int) -> DataFrame:
     at most ``k`` rows per partition; the whole count table is never sorted.
     """
     top = counts.orderBy(F.col("n").desc(), F.col("word").asc()).limit(k)
-    return top.select(
-        F.row_number().over(_single_window()).cast("int").alias("rank"), "word", "n"
-    )
-
-
-def _single_window():
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.col("n").desc(), F.col("word").asc())
+    # the window sees at most k rows, so one partition for it is fine
+    ranking = Window.orderBy(F.col("n").desc(), F.col("word").asc())
+    return top.select(F.row_number().over(ranking).cast("int").alias("rank"), "word", "n")
 
 
 def dense_rank_by(df: DataFrame, key: str, parts: int | None = None, name: str = "ord") -> DataFrame:
@@ -139,12 +140,10 @@ def dense_rank_by(df: DataFrame, key: str, parts: int | None = None, name: str =
         .withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
     )
-    from tessera.session import cut_lineage
-
+    # freeze the ids: both uses below must see the same assignment
     ordered = cut_lineage(ordered)
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    from pyspark.sql import Window
-
+    # one row per partition, so a single-partition window and a broadcast are bounded
     offsets = sizes.select(
         "_pid", (F.sum("_size").over(Window.orderBy("_pid")) - F.col("_size")).alias("_offset")
     )

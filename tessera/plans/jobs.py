@@ -56,12 +56,12 @@ def run_candles(raw_trades: DataFrame, out: str, spec: C.CandleSpec = C.CandleSp
     Settings are checked first. Lines are ordered by symbol then moment across
     ``parts`` ordered parts; ``out`` is replaced.
     """
-    spec.validate()
+    spec.validate(raw_trades.sparkSession)
     if parts < 1:
         raise ValueError("parts must be at least 1")
     checked = T.with_reject_reason(raw_trades)
     rejected = checked.where(F.col("reason").isNotNull()).count()
-    usable = T.usable_trades(raw_trades)
+    usable = T.usable_trades(raw_trades, with_time=True)
     candle_df = C.candles(usable, spec)
     write_candle_folders(C.candle_text(candle_df), out, parts=parts)
     symbols = C.session_buckets(usable, spec).select("symbol").distinct()
