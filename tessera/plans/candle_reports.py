@@ -253,7 +253,7 @@ def trades_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_trades(spark, root)
 
 
-def incremental_hourly_candles(spark: SparkSession, data_dir: str, rounds: int = 12) -> DataFrame:
+def incremental_hourly_candles(spark: SparkSession, data_dir: str, rounds: int = 6) -> DataFrame:
     """Hourly candles kept current by merging trade batches in load order.
 
     The distinct load times (one per delivered file) are replayed in

@@ -23,7 +23,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tessera.operators import candles as C
 from tessera.operators import trades as T
@@ -32,11 +31,11 @@ KEY = ["deal_id", "symbol", "ts", "price"]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    """Whether ``path`` holds a table, asked of the file system without running a job."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
 
 
 def write_batch_partition(df: DataFrame, path: str, *partitions: str) -> None:
@@ -153,13 +152,17 @@ def applied_batches(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select("batch")
 
 
-def _current_versions(spark: SparkSession, root: str, upto: str | None = None) -> DataFrame | None:
+def _current_versions(
+    spark: SparkSession, root: str, upto: str | None = None, touched: DataFrame | None = None
+) -> DataFrame | None:
     path = f"{root}/versions"
     if not _exists(spark, path):
         return None
     versions = spark.read.parquet(path).join(applied_batches(spark, root), "batch", "left_semi")
     if upto is not None:
         versions = versions.where(F.col("batch") < upto)
+    if touched is not None:
+        versions = versions.join(touched, CANDLE_KEY, "left_semi")
     latest = versions.groupBy(*CANDLE_KEY).agg(
         F.max_by(F.struct("first", "last", "high", "low", "updated_at"), F.col("batch")).alias("c")
     )
@@ -179,9 +182,9 @@ def upsert_candles(
         return False
     bucketed = C.session_buckets(trades, spec)
     fresh = C.partial_candles(bucketed, ["symbol"], F.max("loaded_at").alias("updated_at"))
-    previous = _current_versions(spark, root, upto=batch)
+    previous = _current_versions(spark, root, upto=batch, touched=fresh.select(*CANDLE_KEY))
     if previous is not None:
-        before = previous.join(fresh.select(*CANDLE_KEY), CANDLE_KEY, "left_semi")
+        before = previous
         merged = C.merge_partials(
             fresh.select(*CANDLE_KEY, "first", "last", "high", "low").unionByName(
                 before.select(*CANDLE_KEY, "first", "last", "high", "low")
