@@ -229,6 +229,21 @@ def candles(trades: DataFrame, spec: CandleSpec = CandleSpec()) -> DataFrame:
     return finish(partial_candles(session_buckets(trades, spec), ["symbol"]), ["symbol"])
 
 
+def candles_of(
+    trades: DataFrame,
+    width_ms: int = HOUR_MS,
+    securities: str | None = None,
+    date_from: str | None = None,
+    date_to: str | None = None,
+    time_from: str = "1000",
+    time_to: str = "1800",
+    minute_resolution: bool = False,
+) -> DataFrame:
+    """Keyword form of :func:`candles`; the settings are checked first."""
+    spec = CandleSpec(width_ms, securities, date_from, date_to, time_from, time_to, minute_resolution)
+    return candles(trades, spec.validate(trades.sparkSession))
+
+
 def rollup(partials: DataFrame, keys: Sequence[str], from_ms: int, width_ms: int) -> DataFrame:
     """Coarser partial candles of width ``width_ms`` from finer ones with the same anchor.
 

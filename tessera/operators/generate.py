@@ -184,6 +184,27 @@ def generate(spark: SparkSession, req: MatrixRequest, partitions: int | None = N
     return rows.where(~is_zero).select("i", "j", value.alias("v"))
 
 
+def random_matrix(
+    spark: SparkSession,
+    rows: int,
+    cols: int,
+    sparsity: float = 0.0,
+    low: float = 0.0,
+    high: float = 1.0,
+    seed: int | None = None,
+    bands: int | None = None,
+) -> DataFrame:
+    """``i, j, v`` of a random ``rows × cols`` matrix with exact per-band sparsity.
+
+    Without ``bands`` the rows are cut into bands of about a million cells,
+    derived from the shape and never from the cluster, so the same ``seed``
+    gives the same matrix on any cluster.
+    """
+    if bands is None:
+        bands = max(1, min(rows, -(-(rows * cols) // CELLS_PER_PARTITION // 2)))
+    return generate(spark, MatrixRequest(rows, cols, sparsity=sparsity, low=low, high=high, bands=bands, draw_key=seed))
+
+
 def generate_many(spark: SparkSession, requests: list[MatrixRequest]) -> DataFrame:
     """``spec_id, i, j, v`` for every request (requests are job parameters)."""
     out = None

@@ -126,8 +126,14 @@ def _joined_terms(a: Matrix, b: Matrix) -> DataFrame:
     return left.join(right, "k")
 
 
-def multiply(a: Matrix, b: Matrix) -> Matrix:
-    """``C = A·B`` over the contraction indices present in both; zero sums are absent."""
+def multiply(a: Matrix, b: Matrix, groups: int | None = None) -> Matrix:
+    """``C = A·B`` over the contraction indices present in both; zero sums are absent.
+
+    ``groups`` selects the block-wise product with that many tiles per side;
+    None joins directly on the contraction index.
+    """
+    if groups is not None:
+        return multiply_blocked(a, b, groups)
     _check_conformable(a, b)
     terms = _joined_terms(a, b)
     c = terms.groupBy("i", "j").agg(F.sum(F.col("av") * F.col("bv")).alias("v")).where(F.col("v") != 0)

@@ -180,6 +180,6 @@ def heavy_hitters(lines: DataFrame, support: float = 0.001, text: str = "line")
     memory per task, partial counts before the shuffle); the total is one
     scalar aggregate. The reported counts are exact.
     """
-    counts = word_count(lines, text)
+    counts = cut_lineage(word_count(lines, text))  # tokenize once for the total and the filter
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(support * total)).select("word", F.col("n").cast("double").alias("n_est"))

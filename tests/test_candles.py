@@ -197,3 +197,13 @@ def test_quantiles_within_rank_error(spark, sf0001):
         for p, target in ((got.p50, 0.5 * n), (got.p90, 0.9 * n)):
             ranks = [k + 1 for k, x in enumerate(prices) if x == p]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+def test_keyword_form_and_bad_settings(raw):
+    usable = T.usable_trades(raw)
+    assert sorted(C.candles_of(usable, date_to="20200101").collect()) == sorted(
+        C.candles(usable, C.CandleSpec(date_to="20200101")).collect()
+    )
+    for bad in (dict(width_ms=0), dict(securities="("), dict(time_from="1800", time_to="1000"), dict(date_from="20250230")):
+        with pytest.raises(ValueError):
+            C.candles_of(usable, **bad)

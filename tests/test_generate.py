@@ -69,3 +69,11 @@ def test_standin_keeps_row_counts(spark):
     assert counts == {0: 7, 2: 2}
     assert len({(r.i, r.j) for r in out}) == len(out)
     assert all(0.25 <= r.v <= 0.75 and 0 <= r.j < 7 for r in out)
+
+
+def test_random_matrix_keyword_form(spark):
+    df = G.random_matrix(spark, 50, 40, sparsity=0.9, low=1.0, high=2.0, seed=5)
+    again = G.random_matrix(spark, 50, 40, sparsity=0.9, low=1.0, high=2.0, seed=5)
+    rows = sorted(tuple(r) for r in df.collect())
+    assert rows == sorted(tuple(r) for r in again.collect())
+    assert len(rows) == G.quota(2000, 0.9) == 199 and all(1.0 <= v < 2.0 for _, _, v in rows)
