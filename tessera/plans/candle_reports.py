@@ -92,16 +92,19 @@ def candle_config_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candles_for_each_config(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candles of every valid candle setting over all trades, in one scan of the trades.
+    """Candles of every valid candle setting over all trades, written per setting and read back.
 
     The settings table is a small parameter table: its valid rows are read on
-    the driver to build the per-setting filters and buckets.
+    the driver to build the per-setting filters and buckets; the trades are
+    scanned once for all of them.
     """
-    configs = read_table(spark, data_dir, "candle_configs")
-    checks = C.validate_configs(configs)
-    valid_rows = configs.join(checks.where("valid"), "config_id").collect()
-    settings = [(cid, spec) for cid, _, spec in C.config_rows_to_specs(valid_rows)]
-    return C.candles_for_configs(_timed(spark, data_dir), settings)
+    from tessera.plans.jobs import run_candles_per_config
+
+    out = scratch_path(spark, "candles-per-setting")
+    run_candles_per_config(read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "candle_configs"), out)
+    return spark.read.schema(
+        "symbol string, moment timestamp_ntz, open double, high double, low double, close double, config_id bigint"
+    ).parquet(out).select("config_id", "symbol", "moment", "open", "high", "low", "close")
 
 
 def trade_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,3 +183,32 @@ def ingest_matrix_cells(entries: DataFrame, sizes: DataFrame, out: str) -> DataF
     return spark.read.schema("i bigint, j bigint, v double, matrix string").parquet(f"{out}/cells").select(
         "matrix", "i", "j", "v"
     )
+
+
+@dataclass
+class SettingsRunReport:
+    """Settings that were refused (``config_id, reason``) and where candles were written."""
+
+    refused: DataFrame
+    out: str
+
+
+def run_candles_per_config(raw_trades: DataFrame, configs: DataFrame, out: str) -> SettingsRunReport:
+    """Candles for every valid setting row, each written to ``<out>/config_id=<id>``.
+
+    All settings are checked before the trades are read; refused ones are
+    reported with their reason. The trades are scanned once for all settings,
+    the candles are materialised in the shared checkpoint folder, and each
+    setting's candles are then written as ``num_reducers`` range-ordered parts.
+    """
+    from tessera.session import cut_lineage
+
+    checks = C.validate_configs(configs)
+    valid_rows = configs.join(checks.where("valid"), "config_id").collect()
+    settings = C.config_rows_to_specs(valid_rows)
+    usable = T.usable_trades(raw_trades, with_time=True)
+    every = cut_lineage(C.candles_for_configs(usable, [(cid, spec) for cid, _, spec in settings]))
+    for cid, parts, _ in settings:
+        one = every.where(F.col("config_id") == cid).drop("config_id")
+        C.sort_into_parts(one, parts).write.mode("overwrite").parquet(f"{out}/config_id={cid}")
+    return SettingsRunReport(refused=checks.where(~F.col("valid")).select("config_id", "reason"), out=out)

@@ -207,3 +207,26 @@ def test_keyword_form_and_bad_settings(raw):
     for bad in (dict(width_ms=0), dict(securities="("), dict(time_from="1800", time_to="1000"), dict(date_from="20250230")):
         with pytest.raises(ValueError):
             C.candles_of(usable, **bad)
+
+
+def test_per_setting_job_writes_ordered_parts(spark, sf0001):
+    import os
+
+    from tessera.plans.jobs import run_candles_per_config
+    from tessera.session import scratch_path
+
+    raw = spark.read.parquet(f"{sf0001}/trades.parquet")
+    configs = spark.read.parquet(f"{sf0001}/candle_configs.parquet")
+    out = scratch_path(spark, "test-per-setting")
+    report = run_candles_per_config(raw, configs, out)
+    refused = {r.config_id for r in report.refused.collect()}
+    valid = {r.config_id: r for r in configs.collect() if r.config_id not in refused}
+    folder = out.replace("file:", "")
+    for cid, row in valid.items():
+        parts = sorted(f for f in os.listdir(f"{folder}/config_id={cid}") if f.startswith("part-"))
+        assert len(parts) <= row.num_reducers
+        seen = []
+        for p in parts:
+            seen += [(r.symbol.encode(), r.moment) for r in spark.read.parquet(f"{folder}/config_id={cid}/{p}").collect()]
+        assert seen == sorted(seen)
+    assert refused == {r.config_id for r in C.validate_configs(configs).where("not valid").collect()}
