@@ -2,7 +2,7 @@
 
 All counts are ``groupBy`` aggregates, computed partially on each input split
 before the shuffle, so a very frequent word costs one partial count per split
-rather than a hot reducer. Tokenizing is a JVM regular expression followed by
+rather than one hot task. Tokenizing is a JVM regular expression followed by
 ``explode``; no Python runs per row.
 """
 

@@ -179,7 +179,7 @@ def candle_job_minute_resolution(spark: SparkSession, data_dir: str) -> DataFram
     return read_candle_job_output(spark, out)
 
 
-# DuckDB reference SQL over the same tables (views named after them), used by the tests.
+# DuckDB SQL stating the expected result over the same tables (views named after them); the tests compare.
 
 USABLE_TRADES_SQL = r"""
 SELECT symbol, board, moment, deal_id, price, volume, src_file, line_no, loaded_at,

@@ -219,7 +219,7 @@ def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_matrix_cells(_entries(spark, data_dir), _sizes(spark, data_dir), out)
 
 
-# DuckDB reference SQL over the same tables (views named after them), used by the tests.
+# DuckDB SQL stating the expected result over the same tables (views named after them); the tests compare.
 
 CLEAN_CELLS_SQL = r"""
 SELECT e.matrix, e.i, e.j, sum(DISTINCT e.v) AS v

@@ -122,7 +122,7 @@ def word_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_count_lines(spark, out, "word_length", "int")
 
 
-# DuckDB reference SQL over the same tables (views named after them), used by the tests.
+# DuckDB SQL stating the expected result over the same tables (views named after them); the tests compare.
 
 DELIMITER_WORD_RE = r"[^ \t\n\r.,:;!?*(){}\[\]]+"
 ASCII_WORD_RE = r"[A-Za-z0-9_]+"

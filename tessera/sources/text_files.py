@@ -1,6 +1,6 @@
 """Reader for folders of plain-text documents: one row per line with its file.
 
-Lines end at a line feed, a carriage return or CR LF (Hadoop's line reader),
+Lines end at a line feed, a carriage return or CR LF (Spark's text source),
 and a final terminator does not add an empty line. Large files are split
 across tasks by the text source, so a single huge document is still read in
 parallel.

@@ -1,4 +1,4 @@
-"""Queries against their DuckDB reference SQL, at scale 0.01 and on the odd tables."""
+"""Queries against DuckDB SQL stating their expected result, at scale 0.01 and on the odd tables."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_matches_expected_sql(spark, data_root, folder, query, sql):
     data_dir = os.path.join(data_root, folder)
     got = query(spark, data_dir).toPandas()
     want = duck(data_dir).execute(sql).df()
