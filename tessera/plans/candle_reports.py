@@ -308,3 +308,52 @@ WHERE NOT coalesce(symbol <> '' AND deal_id IS NOT NULL AND price IS NOT NULL AN
       AND regexp_full_match(moment, '[0-9]{17}') AND TRY_CAST(substr(moment, 13, 2) AS INT) < 60
       AND try_strptime(moment, '%Y%m%d%H%M%S%g') IS NOT NULL, false)
 """
+
+_TIMED_TRADES_SQL = (
+    "SELECT *, CAST(ts AS DATE) AS day, epoch_ms(ts) - epoch_ms(CAST(CAST(ts AS DATE) AS TIMESTAMP)) AS tod FROM ("
+    + USABLE_TRADES_SQL
+    + ") WHERE epoch_ms(ts) - epoch_ms(CAST(CAST(ts AS DATE) AS TIMESTAMP)) BETWEEN 36000000 AND 64799999"
+)
+
+SEVEN_MINUTE_BUCKETS_SQL = (
+    "SELECT symbol, ts, deal_id, price, CAST(day AS TIMESTAMP) + to_milliseconds(36000000 + (tod - 36000000) // 420000 * 420000) AS moment "
+    "FROM (" + _TIMED_TRADES_SQL + ")"
+)
+
+MULTI_WIDTH_CANDLES_SQL = (
+    "WITH t AS (" + _TIMED_TRADES_SQL + "), w AS (SELECT unnest([60000, 300000, 3600000, 28800000]) AS width_ms) "
+    "SELECT width_ms::BIGINT AS width_ms, symbol, "
+    "CAST(day AS TIMESTAMP) + to_milliseconds(36000000 + (tod - 36000000) // width_ms * width_ms) AS moment, "
+    "arg_min(price, (tod, deal_id, price)) AS open, max(price) AS high, min(price) AS low, "
+    "arg_max(price, (tod, deal_id, price)) AS close FROM t, w GROUP BY width_ms, symbol, day, (tod - 36000000) // width_ms"
+)
+
+PRICE_TEXT_SQL = (
+    "SELECT price, round(price::VARCHAR::DECIMAL(38,18), 1)::DECIMAL(38,1)::VARCHAR AS text "
+    "FROM (SELECT DISTINCT price FROM trades WHERE price IS NOT NULL AND NOT isnan(price))"
+)
+
+MOMENT_ROUNDTRIP_SQL = (
+    "SELECT moment, t AS ts, strftime(t, '%Y%m%d%H%M%S%g') AS back FROM (SELECT moment, "
+    "CASE WHEN regexp_full_match(moment, '[0-9]{17}') AND TRY_CAST(substr(moment, 13, 2) AS INT) < 60 "
+    "AND TRY_CAST(substr(moment, 1, 4) AS INT) >= 1 THEN try_strptime(moment, '%Y%m%d%H%M%S%g') END AS t "
+    "FROM (SELECT DISTINCT moment FROM trades WHERE moment IS NOT NULL))"
+)
+
+LANDED_TRADES_SQL = (
+    "SELECT deal_id, symbol, ts, price, arg_min_null(board, (loaded_at, src_file, line_no)) AS board, "
+    "arg_min_null(volume, (loaded_at, src_file, line_no)) AS volume, arg_min_null(src_file, (loaded_at, src_file, line_no)) AS first_file "
+    "FROM (" + USABLE_TRADES_SQL + ") GROUP BY deal_id, symbol, ts, price"
+)
+
+CANDLE_LINES_SQL = (
+    "SELECT symbol, concat_ws(',', symbol, strftime(moment, '%Y%m%d%H%M%S%g'), "
+    "round(open::VARCHAR::DECIMAL(38,18), 1)::DECIMAL(38,1)::VARCHAR, round(high::VARCHAR::DECIMAL(38,18), 1)::DECIMAL(38,1)::VARCHAR, "
+    "round(low::VARCHAR::DECIMAL(38,18), 1)::DECIMAL(38,1)::VARCHAR, round(close::VARCHAR::DECIMAL(38,18), 1)::DECIMAL(38,1)::VARCHAR) AS line "
+    "FROM (" + HOURLY_CANDLES_SQL + ")"
+)
+
+CANDLE_JOB_SQL = (
+    "SELECT symbol, split_part(line, ',', 2) AS moment, split_part(line, ',', 3) AS open, split_part(line, ',', 4) AS high, "
+    "split_part(line, ',', 5) AS low, split_part(line, ',', 6) AS close FROM (" + CANDLE_LINES_SQL + ")"
+)

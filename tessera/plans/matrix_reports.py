@@ -292,3 +292,36 @@ FROM matrix_entries e LEFT JOIN matrix_sizes s USING (matrix)
 WHERE s.matrix IS NULL OR e.v IS NULL OR isnan(e.v)
    OR e.i < 0 OR e.i >= s.n_rows OR e.j < 0 OR e.j >= s.n_cols
 """
+
+NONZERO_LINES_SQL = "SELECT matrix, tag, i, j, v FROM matrix_entries WHERE v <> 0"
+
+LINES_BY_SIDE_SQL = (
+    "SELECT matrix, tag, i, j, v, CASE WHEN tag IS NOT DISTINCT FROM 'A' THEN 'left' ELSE 'right' END AS side FROM matrix_entries"
+)
+
+OPERAND_UNION_SQL = (
+    "SELECT matrix, tag, i, j, v FROM matrix_entries WHERE matrix = 'a' "
+    "UNION ALL SELECT matrix, tag, i, j, v FROM matrix_entries WHERE matrix = 'b'"
+)
+
+TILE_PARTIALS_SQL = (
+    "WITH c AS (" + CLEAN_CELLS_SQL + "), s AS (SELECT n_cols FROM matrix_sizes WHERE matrix = 'a') "
+    "SELECT (a.j // ((s.n_cols + 9) // 10))::INT AS bk, a.i, b.j, sum(a.v * b.v) AS partial "
+    "FROM c a JOIN c b ON a.j = b.i, s WHERE a.matrix = 'a' AND b.matrix = 'b' GROUP BY 1, 2, 3 HAVING sum(a.v * b.v) <> 0"
+)
+
+REQUEST_CHECKS_SQL = r"""
+SELECT spec_id, reason IS NULL AS valid, reason FROM (
+  SELECT spec_id,
+    CASE WHEN n_rows < 1 OR n_cols < 1 THEN 'shape'
+         WHEN isnan(sparsity) OR sparsity < 0 OR sparsity > 1 THEN 'sparsity'
+         WHEN low >= high THEN 'range'
+         WHEN bands < 1 THEN 'bands'
+         WHEN NOT regexp_full_match(float_format, '%(\.[0-9]{1,2})?f') THEN 'format' END AS reason
+  FROM matrix_specs)
+"""
+
+MATRIX_A_LINES_SQL = (
+    "SELECT 'A' || chr(9) || i::VARCHAR || chr(9) || j::VARCHAR || chr(9) || "
+    "round(v::VARCHAR::DECIMAL(38,18), 3)::DECIMAL(38,3)::VARCHAR AS line FROM (" + CLEAN_CELLS_SQL + ") WHERE matrix = 'a'"
+)

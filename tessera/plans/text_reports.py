@@ -153,3 +153,40 @@ DOCUMENT_FREQUENCY_SQL = (
     + DELIMITER_WORD_RE
     + "')) AS word FROM text_lines) GROUP BY 1"
 )
+
+DELIMITER_TOKENS_SQL = (
+    "SELECT line_id, pos::INT AS pos, word FROM (SELECT line_id, unnest(w) AS word, generate_subscripts(w, 1) AS pos "
+    "FROM (SELECT line_id, regexp_extract_all(line, '" + DELIMITER_WORD_RE + "') AS w FROM text_lines))"
+)
+
+ASCII_TOKENS_SQL = (
+    "SELECT line_id, pos::INT AS pos, word, length(word)::INT AS word_length FROM (SELECT line_id, unnest(w) AS word, "
+    "generate_subscripts(w, 1) AS pos FROM (SELECT line_id, regexp_extract_all(line, '" + ASCII_WORD_RE + "') AS w FROM text_lines))"
+)
+
+BIGRAMS_SQL = (
+    "WITH t AS (" + DELIMITER_TOKENS_SQL + ") "
+    "SELECT a.word AS first, b.word AS second, count(*) AS n FROM t a JOIN t b ON a.line_id = b.line_id AND b.pos = a.pos + 1 "
+    "GROUP BY 1, 2"
+)
+
+TOP_100_WORDS_SQL = (
+    "SELECT row_number() OVER (ORDER BY n DESC, word)::INT AS rank, word, n FROM (" + WORD_COUNT_SQL + ") "
+    "ORDER BY n DESC, word LIMIT 100"
+)
+
+COUNTS_IN_BYTE_ORDER_SQL = "SELECT row_number() OVER (ORDER BY word) AS ord, word, n FROM (" + WORD_COUNT_SQL + ")"
+
+COUNT_LINES_SQL = "SELECT word || chr(9) || n::VARCHAR AS line FROM (" + WORD_COUNT_SQL + ")"
+
+COOCCURRENCE_SQL = (
+    "WITH x AS (SELECT line_id, word, count(*) AS c FROM (" + DELIMITER_TOKENS_SQL + ") GROUP BY 1, 2) "
+    "SELECT a.word AS word1, b.word AS word2, sum(a.c * b.c) AS n FROM x a JOIN x b USING (line_id) GROUP BY 1, 2"
+)
+
+TERM_DOCUMENT_SQL = (
+    "WITH c AS (" + WORD_COUNT_PER_PATH_SQL + "), "
+    "d AS (SELECT path, row_number() OVER (ORDER BY path) - 1 AS i FROM (SELECT DISTINCT path FROM text_lines)), "
+    "w AS (SELECT word, row_number() OVER (ORDER BY word) - 1 AS j FROM (SELECT DISTINCT word FROM c)) "
+    "SELECT d.i, w.j, c.path, c.word, c.n::DOUBLE AS v FROM c JOIN d USING (path) JOIN w USING (word)"
+)

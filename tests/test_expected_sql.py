@@ -67,3 +67,40 @@ def test_derived_reports_agree(spark, sf001):
     order = sorted(parts, key=lambda r: (r.symbol.encode(), r.moment))
     assert [r.part for r in order] == sorted(r.part for r in order)
     assert sorted(tuple(r)[:6] for r in parts) == direct
+
+
+MORE_CASES = [
+    (CR.seven_minute_buckets, CR.SEVEN_MINUTE_BUCKETS_SQL),
+    (CR.multi_width_candles, CR.MULTI_WIDTH_CANDLES_SQL),
+    (CR.hourly_candles_from_minutes, CR.HOURLY_CANDLES_SQL),
+    (CR.price_text, CR.PRICE_TEXT_SQL),
+    (CR.moment_roundtrip, CR.MOMENT_ROUNDTRIP_SQL),
+    (CR.trades_landing, CR.LANDED_TRADES_SQL),
+    (CR.candle_files_roundtrip, CR.CANDLE_LINES_SQL),
+    (CR.candle_job_hourly, CR.CANDLE_JOB_SQL),
+    (TR.delimiter_tokens, TR.DELIMITER_TOKENS_SQL),
+    (TR.ascii_tokens, TR.ASCII_TOKENS_SQL),
+    (TR.bigrams, TR.BIGRAMS_SQL),
+    (TR.top_100_words, TR.TOP_100_WORDS_SQL),
+    (TR.counts_in_byte_order, TR.COUNTS_IN_BYTE_ORDER_SQL),
+    (TR.count_lines_roundtrip, TR.COUNT_LINES_SQL),
+    (TR.cooccurrences, TR.COOCCURRENCE_SQL),
+    (TR.term_document_counts, TR.TERM_DOCUMENT_SQL),
+    (MR.ingest, MR.CLEAN_CELLS_SQL),
+    (MR.multiply_job, MR.PRODUCT_SQL),
+    (MR.nonzero_cell_lines, MR.NONZERO_LINES_SQL),
+    (MR.cell_lines_by_side, MR.LINES_BY_SIDE_SQL),
+    (MR.operand_lines_union, MR.OPERAND_UNION_SQL),
+    (MR.tile_partials, MR.TILE_PARTIALS_SQL),
+    (MR.request_checks, MR.REQUEST_CHECKS_SQL),
+    (MR.matrix_lines_roundtrip, MR.MATRIX_A_LINES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query,sql", MORE_CASES, ids=[q.__name__ for q, _ in MORE_CASES])
+def test_more_queries_match_expected_sql(spark, data_root, folder, query, sql):
+    data_dir = os.path.join(data_root, folder)
+    got = query(spark, data_dir).toPandas()
+    want = duck(data_dir).execute(sql).df()
+    assert_same_rows(got, want)
