@@ -357,3 +357,15 @@ CANDLE_JOB_SQL = (
     "SELECT symbol, split_part(line, ',', 2) AS moment, split_part(line, ',', 3) AS open, split_part(line, ',', 4) AS high, "
     "split_part(line, ',', 5) AS low, split_part(line, ',', 6) AS close FROM (" + CANDLE_LINES_SQL + ")"
 )
+
+UPSERTED_CANDLES_SQL = (
+    "WITH t AS (" + _TIMED_TRADES_SQL + ") SELECT symbol, "
+    "CAST(day AS TIMESTAMP) + to_milliseconds(36000000 + (tod - 36000000) // 3600000 * 3600000) AS moment, "
+    "arg_min(price, (tod, deal_id, price)) AS open, max(price) AS high, min(price) AS low, "
+    "arg_max(price, (tod, deal_id, price)) AS close, max(loaded_at) AS updated_at "
+    "FROM t GROUP BY symbol, day, (tod - 36000000) // 3600000"
+)
+
+TRADE_CSV_SQL = (
+    "SELECT nullif(symbol, '') AS symbol, nullif(board, '') AS board, nullif(moment, '') AS moment, deal_id, price FROM trades"
+)

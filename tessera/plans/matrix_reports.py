@@ -325,3 +325,17 @@ MATRIX_A_LINES_SQL = (
     "SELECT 'A' || chr(9) || i::VARCHAR || chr(9) || j::VARCHAR || chr(9) || "
     "round(v::VARCHAR::DECIMAL(38,18), 3)::DECIMAL(38,3)::VARCHAR AS line FROM (" + CLEAN_CELLS_SQL + ") WHERE matrix = 'a'"
 )
+
+TILE_ASSIGNMENT_SQL = (
+    "WITH c AS (" + CLEAN_CELLS_SQL + "), "
+    "w AS (SELECT (a.n_rows + 9) // 10 AS wi, (a.n_cols + 9) // 10 AS wk, (b.n_cols + 9) // 10 AS wj "
+    "FROM matrix_sizes a, matrix_sizes b WHERE a.matrix = 'a' AND b.matrix = 'b'), g AS (SELECT unnest(range(10)) AS t) "
+    "SELECT 'a' AS operand, i AS row, j AS col, v, (i // wi)::INT AS bi, t::INT AS bj, (j // wk)::INT AS bk "
+    "FROM c, w, g WHERE matrix = 'a' "
+    "UNION ALL SELECT 'b', i, j, v, t::INT, (j // wj)::INT, (i // wk)::INT FROM c, w, g WHERE matrix = 'b'"
+)
+
+STORED_MATRICES_SQL = (
+    "SELECT e.matrix, nullif(e.tag, '') AS tag, e.i, e.j, e.v, s.n_rows, s.n_cols "
+    "FROM matrix_entries e JOIN matrix_sizes s USING (matrix)"
+)

@@ -190,3 +190,13 @@ TERM_DOCUMENT_SQL = (
     "w AS (SELECT word, row_number() OVER (ORDER BY word) - 1 AS j FROM (SELECT DISTINCT word FROM c)) "
     "SELECT d.i, w.j, c.path, c.word, c.n::DOUBLE AS v FROM c JOIN d USING (path) JOIN w USING (word)"
 )
+
+FREQUENT_WORDS_SQL = (
+    "WITH c AS (" + WORD_COUNT_SQL + ") SELECT word, n::DOUBLE AS n_est FROM c "
+    "WHERE n >= 0.001 * (SELECT sum(n) FROM c)"
+)
+
+TEXT_LINES_AS_FILES_SQL = r"""
+SELECT path, unnest(s[1:len(s) - 1]) AS line FROM (
+  SELECT path, string_split_regex(coalesce(line, '') || chr(10), '\r\n|\r|\n') AS s FROM text_lines)
+"""

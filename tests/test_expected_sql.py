@@ -94,6 +94,9 @@ MORE_CASES = [
     (MR.tile_partials, MR.TILE_PARTIALS_SQL),
     (MR.request_checks, MR.REQUEST_CHECKS_SQL),
     (MR.matrix_lines_roundtrip, MR.MATRIX_A_LINES_SQL),
+    (MR.tile_assignment, MR.TILE_ASSIGNMENT_SQL),
+    (TR.frequent_words, TR.FREQUENT_WORDS_SQL),
+    (CR.incremental_hourly_candles, CR.UPSERTED_CANDLES_SQL),
 ]
 
 
