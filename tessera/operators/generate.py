@@ -216,26 +216,32 @@ def generate_many(spark: SparkSession, requests: list[MatrixRequest]) -> DataFra
     return out
 
 
+# Eight primes just above 2**32: each is coprime to any column count below 2**32, so
+# multiplying column numbers by one of them modulo the column count permutes the columns.
+_PERMUTATION_PRIMES = [4294967311, 4294967357, 4294967371, 4294967377, 4294967387, 4294967389, 4294967459, 4294967477]
+
+
 def standin_like(clean: DataFrame, sizes: DataFrame, draw_key: int = 42) -> DataFrame:
     """``matrix, i, j, v``: a random matrix per stored matrix with the same row counts.
 
-    Row ``i`` of the stand-in holds as many non-zeros as row ``i`` of ``clean``,
-    at columns drawn one per equal slice of the row, with values uniform in the
-    matrix's ``[min, max]`` value range and never zero.
+    Every clean cell ``(i, j)`` is moved to column ``(a_i·j + b_i) mod n_cols``,
+    where the multiplier ``a_i`` (coprime to the column count) and the shift
+    ``b_i`` are drawn per row from ``draw_key``. The map is a bijection of each
+    row's columns, so row ``i`` keeps exactly its number of non-zeros, no cell
+    appears twice and every column can be chosen, with no grouping of rows:
+    a row holding a third of all cells is handled like any other. Values are
+    uniform in the matrix's ``[min, max]`` value range and never zero.
     """
     key = F.lit(draw_key).cast("bigint")
-    per_row = clean.groupBy("matrix", "i").agg(F.count(F.lit(1)).alias("cnt"))
     ranges = clean.groupBy("matrix").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    rows = per_row.join(sizes.select("matrix", "n_cols"), "matrix").join(ranges, "matrix")
-    slots = rows.select("matrix", "i", "cnt", "n_cols", "lo", "hi", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("cnt") - 1)).alias("t"))
-    num = "decimal(38,0)"
-    c, q, t = F.col("n_cols").cast(num), F.col("cnt").cast(num), F.col("t").cast(num)
-    start = _idiv(t * c, q)
-    end = _idiv((t + 1) * c, q)
-    u = uniform01(key, F.lit("col"), F.col("matrix"), F.col("i"), F.col("t"))
-    j = F.least(start + F.floor(u * (end - start).cast("double")).cast("bigint"), end - 1)
-    cells = slots.select("matrix", "i", j.alias("j"), "lo", "hi")
+    cells = clean.select("matrix", "i", "j").join(sizes.select("matrix", "n_cols"), "matrix").join(ranges, "matrix")
+    n = F.col("n_cols").cast("bigint")
+    primes = F.array(*[F.lit(p).cast("bigint") for p in _PERMUTATION_PRIMES])
+    pick = F.pmod(F.xxhash64(key, F.lit("mul"), F.col("matrix"), F.col("i")), F.lit(len(_PERMUTATION_PRIMES)))
+    a = F.pmod(F.element_at(primes, (pick + 1).cast("int")), n)
+    b = F.pmod(F.xxhash64(key, F.lit("add"), F.col("matrix"), F.col("i")), n)
+    moved = cells.select("matrix", "i", F.pmod(a * F.col("j") + b, n).alias("j"), "lo", "hi")
     hi_open = F.when(F.col("hi") > F.col("lo"), F.col("hi")).otherwise(F.col("lo") + F.abs(F.col("lo")) * 1e-12 + 1e-300)
     v = nonzero_uniform(F.col("lo"), hi_open, key, F.col("matrix"), F.col("i"), F.col("j"))
     v = F.when(F.col("hi") == F.col("lo"), F.col("lo")).otherwise(v)
-    return cells.select("matrix", "i", "j", v.alias("v"))
+    return moved.select("matrix", "i", "j", v.alias("v"))

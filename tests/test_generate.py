@@ -77,3 +77,17 @@ def test_random_matrix_keyword_form(spark):
     rows = sorted(tuple(r) for r in df.collect())
     assert rows == sorted(tuple(r) for r in again.collect())
     assert len(rows) == G.quota(2000, 0.9) == 199 and all(1.0 <= v < 2.0 for _, _, v in rows)
+
+
+def test_standin_matches_stored_row_counts(spark, sf001):
+    from tessera.operators import matrix as M
+
+    entries = spark.read.parquet(f"{sf001}/matrix_entries.parquet")
+    sizes = spark.read.parquet(f"{sf001}/matrix_sizes.parquet")
+    clean = M.clean_cells(entries, sizes)
+    out = G.standin_like(clean, sizes).collect()
+    want = collections.Counter((r.matrix, r.i) for r in clean.collect())
+    assert collections.Counter((r.matrix, r.i) for r in out) == want
+    assert len({(r.matrix, r.i, r.j) for r in out}) == len(out)
+    shape = {r.matrix: r.n_cols for r in sizes.collect()}
+    assert all(0 <= r.j < shape[r.matrix] and r.v != 0 for r in out)
