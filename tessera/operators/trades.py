@@ -90,16 +90,23 @@ def filter_symbols(trades: DataFrame, securities: str | None) -> DataFrame:
 def filter_dates(trades: DataFrame, date_from: str | None, date_to: str | None) -> DataFrame:
     """Keep trades with ``date_from <= trade date < date_to`` (``yyyyMMdd``; None is open).
 
-    Expressed on ``ts`` itself so that the bound reaches a Parquet scan of a
-    typed table as a pushed filter.
+    The bound is put on ``ts`` (a pushed Parquet filter on typed tables) and,
+    when present, on the date columns too: ``trade_date``, the partition
+    column of landed trade tables, so whole date partitions are skipped, and
+    ``day``, which rows typed from raw lines carry.
     """
     out = trades
+    date_cols = [c for c in ("trade_date", "day") if c in trades.columns]
     if date_from is not None:
-        lo = yyyymmdd_to_date(F.lit(date_from)).cast("timestamp_ntz")
-        out = out.where(F.col("ts") >= lo)
+        lo = yyyymmdd_to_date(F.lit(date_from))
+        out = out.where(F.col("ts") >= lo.cast("timestamp_ntz"))
+        for c in date_cols:
+            out = out.where(F.col(c) >= lo)
     if date_to is not None:
-        hi = yyyymmdd_to_date(F.lit(date_to)).cast("timestamp_ntz")
-        out = out.where(F.col("ts") < hi)
+        hi = yyyymmdd_to_date(F.lit(date_to))
+        out = out.where(F.col("ts") < hi.cast("timestamp_ntz"))
+        for c in date_cols:
+            out = out.where(F.col(c) < hi)
     return out
 
 
