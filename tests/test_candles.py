@@ -230,3 +230,21 @@ def test_per_setting_job_writes_ordered_parts(spark, sf0001):
             seen += [(r.symbol.encode(), r.moment) for r in spark.read.parquet(f"{folder}/config_id={cid}/{p}").collect()]
         assert seen == sorted(seen)
     assert refused == {r.config_id for r in C.validate_configs(configs).where("not valid").collect()}
+
+
+def test_results_do_not_depend_on_session_zone(spark, sf0001):
+    from tessera.plans import candle_reports as CR
+
+    def run():
+        return (
+            sorted(tuple(r) for r in CR.hourly_candles(spark, sf0001).collect()),
+            sorted(tuple(r) for r in CR.events_hourly_candles(spark, sf0001).collect()),
+            sorted(tuple(r) for r in CR.moment_roundtrip(spark, sf0001).collect()),
+        )
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
