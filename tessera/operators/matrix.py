@@ -141,8 +141,38 @@ def multiply(a: Matrix, b: Matrix, groups: int | None = None) -> Matrix:
 
 
 def gram(m: Matrix) -> Matrix:
-    """``MᵀM``: a self-product joined on the row index of ``m``."""
-    return multiply(m.transpose(), m)
+    """``MᵀM``: a self-product joined on the row index of ``m``.
+
+    Both join sides are the same DataFrame, so its exchange by row is computed
+    once and reused (and stays eligible for adaptive skew splitting). The
+    result is symmetric: only pairs with ``i <= j`` are formed and summed,
+    half the join output, and the strict upper triangle is mirrored.
+    """
+    base = m.cells.select(F.col("i").alias("r"), F.col("j").alias("c"), "v")
+    x, y = base.alias("x"), base.alias("y")
+    upper = (
+        x.join(y, F.col("x.r") == F.col("y.r"))
+        .where(F.col("x.c") <= F.col("y.c"))
+        .groupBy(F.col("x.c").alias("i"), F.col("y.c").alias("j"))
+        .agg(F.sum(F.col("x.v") * F.col("y.v")).alias("v"))
+        .where(F.col("v") != 0)
+    )
+    return Matrix(mirror_upper(upper, "i", "j", "v"), m.n_cols, m.n_cols)
+
+
+def mirror_upper(upper: DataFrame, a: str, b: str, value: str) -> DataFrame:
+    """Both orientations of a symmetric result given its upper triangle (``a <= b``).
+
+    Off-diagonal rows are emitted twice by one ``explode`` in the same pass, so
+    the upper triangle is computed once (a ``union`` would compute it twice).
+    """
+    both = F.when(
+        F.col(a) < F.col(b),
+        F.array(F.struct(F.col(a).alias("x"), F.col(b).alias("y")), F.struct(F.col(b).alias("x"), F.col(a).alias("y"))),
+    ).otherwise(F.array(F.struct(F.col(a).alias("x"), F.col(b).alias("y"))))
+    return upper.select(F.explode(both).alias("p"), value).select(
+        F.col("p.x").alias(a), F.col("p.y").alias(b), value
+    )
 
 
 def tile_widths(a: Matrix, b: Matrix, groups: int) -> tuple[int, int, int]:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.tokenize import DELIMITER_RUN, ascii_words, delimiter_words
+from tessera.operators.matrix import mirror_upper
 from tessera.session import cut_lineage
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
@@ -82,7 +83,7 @@ def cooccurrence(lines: DataFrame, text: str = "line", line_id: str = "line_id")
 
     A sparse self-product joined on the line: only the pairs with
     ``word1 <= word2`` are multiplied and summed (half the join output), then
-    mirrored. Lines with thousands of words are split across tasks by
+    mirrored in the same pass. Lines with thousands of words are split across tasks by
     adaptive skew-join handling rather than handled by one task.
     """
     x = line_word_counts(lines, text, line_id)
@@ -94,10 +95,7 @@ def cooccurrence(lines: DataFrame, text: str = "line", line_id: str = "line_id")
         .groupBy("word1", "word2")
         .agg(F.sum(F.col("c1") * F.col("c2")).alias("n"))
     )
-    mirrored = upper.where(F.col("word1") < F.col("word2")).select(
-        F.col("word2").alias("word1"), F.col("word1").alias("word2"), "n"
-    )
-    return upper.unionByName(mirrored)
+    return mirror_upper(upper, "word1", "word2", "n")
 
 
 def word_count_by(lines: DataFrame, key: str, text: str = "line") -> DataFrame:
