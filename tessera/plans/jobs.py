@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.fixed_point import format_fixed, pattern_decimals
@@ -59,12 +59,14 @@ def run_candles(raw_trades: DataFrame, out: str, spec: C.CandleSpec = C.CandleSp
     spec.validate(raw_trades.sparkSession)
     if parts < 1:
         raise ValueError("parts must be at least 1")
-    checked = T.with_reject_reason(raw_trades)
-    rejected = checked.where(F.col("reason").isNotNull()).count()
-    usable = T.usable_trades(raw_trades, with_time=True)
-    candle_df = C.candles(usable, spec)
-    write_candle_folders(C.candle_text(candle_df), out, parts=parts)
-    symbols = C.session_buckets(usable, spec).select("symbol").distinct()
+    # the reject count is gathered while the candles are written: one scan of the input
+    seen = Observation("raw trade lines")
+    reason = T.reject_reason(F.col("symbol"), F.col("moment"), F.col("deal_id"), F.col("price"))
+    observed = raw_trades.observe(seen, F.count_if(reason.isNotNull()).alias("rejected"))
+    usable = T.usable_trades(observed, with_time=True)
+    write_candle_folders(C.candle_text(C.candles(usable, spec)), out, parts=parts)
+    rejected = int(seen.get["rejected"])
+    symbols = C.session_buckets(T.usable_trades(raw_trades, with_time=True), spec).select("symbol").distinct()
     return CandleJobReport(rejected=rejected, symbols=symbols, out=out)
 
 

@@ -248,3 +248,21 @@ def test_results_do_not_depend_on_session_zone(spark, sf0001):
         assert run() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_candle_job_counts_rejects_and_writes_lines(spark, raw):
+    from tessera.plans.jobs import read_candle_job_output, run_candles
+    from tessera.session import scratch_path
+
+    # made-up extra lines: an empty symbol and an impossible date
+    bad = spark.createDataFrame([("", "F", "20110111100000000", 11, 1.0), ("SVH1", "F", "20110230100000000", 12, 1.0)], RAW_SCHEMA)
+    out = scratch_path(spark, "test-candle-job")
+    report = run_candles(raw.unionByName(bad), out, C.CandleSpec(date_to="20200101"), parts=3)
+    assert report.rejected == 2
+    assert sorted(r.symbol for r in report.symbols.collect()) == ["GDH1", "SVH1"]
+    got = sorted(",".join(r) for r in read_candle_job_output(spark, out).collect())
+    assert got == [
+        "GDH1,20110111170000000,1400.2,1400.2,1400.2,1400.2",
+        "SVH1,20110111100000000,30.3,31.0,28.0,30.0",
+        "SVH1,20110111110000000,32.0,32.0,32.0,32.0",
+    ]
