@@ -5,7 +5,6 @@ from __future__ import annotations
 import collections
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators import generate as G
 
