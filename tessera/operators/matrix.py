@@ -263,6 +263,45 @@ def gram_of_rows(rows: DataFrame, row_id: str, values: Column) -> DataFrame:
     )
 
 
+def gram_of_rows_blocks(rows: DataFrame, values: Column, max_dim: int = 4096) -> DataFrame:
+    """``i, j, v`` of ``EᵀE`` for fixed-width row arrays, one dense product per Arrow batch.
+
+    Each task turns its Arrow batches into a dense ``n × d`` block (null
+    elements count as zero) and adds ``blockᵀ·block`` into a ``d × d``
+    accumulator; the per-task accumulators are summed by a partially
+    aggregated ``groupBy``. Only ``d²`` values per task cross the network.
+    Rows whose array length differs from the first row's are rejected, and
+    ``d`` is capped at ``max_dim`` so the accumulator stays small.
+    """
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    def partial_grams(batches):
+        acc = None
+        for batch in batches:
+            col = batch.column(0)
+            if len(col) == 0:
+                continue
+            col = col.filter(pc.is_valid(col))
+            if len(col) == 0:
+                continue
+            lengths = pc.list_value_length(col).to_numpy(zero_copy_only=False)
+            d = int(lengths[0])
+            if (lengths != d).any() or d > max_dim:
+                raise ValueError(f"rows must all hold {d} <= {max_dim} values")
+            block = pc.fill_null(pc.list_flatten(col), 0.0).to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, d)
+            acc = block.T @ block if acc is None else acc + block.T @ block
+        if acc is not None:
+            i, j = np.nonzero(acc)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(i.astype(np.int64)), pa.array(j.astype(np.int64)), pa.array(acc[i, j])], names=["i", "j", "v"]
+            )
+
+    partials = rows.select(values.cast("array<double>").alias("vals")).mapInArrow(partial_grams, "i bigint, j bigint, v double")
+    return partials.groupBy("i", "j").agg(F.sum("v").alias("v")).where(F.col("v") != 0)
+
+
 # ---------------------------------------------------------------------------
 # Reports
 

@@ -119,3 +119,17 @@ def test_matrix_files_roundtrip(spark):
     lines = sorted(r.value for r in spark.read.text(f"{out2}/data").collect())
     assert "\t1\t1\t0.000" in lines and "\t0\t0\t1.250" in lines
     assert read_matrix_folder(spark, out2).cells.where(F.col("tag").isNull()).count() == 4
+
+
+def test_dense_gram_blocks_equal_row_products(spark, sf001):
+    emb = spark.read.parquet(f"{sf001}/embeddings.parquet").where(F.col("embedding").isNotNull())
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1000).cast("double"))
+    by_rows = {(r.i, r.j): r.v for r in M.gram_of_rows(emb, "vec_id", scaled).collect()}
+    by_blocks = {(r.i, r.j): r.v for r in M.gram_of_rows_blocks(emb.repartition(5), scaled).collect()}
+    assert by_rows == by_blocks and len(by_rows) == 64 * 64
+    # made-up rows with a null element and a null row
+    small = spark.createDataFrame([([1.0, None, 2.0],), ([0.0, 3.0, 1.0],), (None,)], "vals array<double>")
+    got = {(r.i, r.j): r.v for r in M.gram_of_rows_blocks(small, F.col("vals")).collect()}
+    e = np.array([[1.0, 0.0, 2.0], [0.0, 3.0, 1.0]])
+    want = {(i, j): float(v) for (i, j), v in np.ndenumerate(e.T @ e) if v != 0}
+    assert got == want
