@@ -18,12 +18,16 @@ _RAW_SCHEMA = "symbol string, board string, moment string, deal_id_text string,
 def read_trade_csv(spark: SparkSession, folder: str) -> DataFrame:
     """``symbol, board, moment, deal_id, price, bad_number`` for every data line.
 
+    Files are found at any depth under ``folder`` (deliveries are usually
+    nested by date).
+
     Numbers are read as text and typed with ``try_cast`` so one malformed line
     never fails the scan; ``bad_number`` flags a non-empty field that is not a
     number.
     """
     raw = (
         spark.read.option("header", "true")
+        .option("recursiveFileLookup", "true")
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
