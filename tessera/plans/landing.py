@@ -92,14 +92,22 @@ def land_trade_batch(spark: SparkSession, rows: DataFrame, root: str, batch: str
         )
     )
     typed_path = f"{root}/typed"
-    if _exists(spark, typed_path):
-        earlier = (
-            spark.read.parquet(typed_path)
-            .where(F.col("batch") < batch)
-            .select(*KEY, "trade_date")
-        )
-        accepted = accepted.join(earlier, KEY + ["trade_date"], "left_anti")
-    write_batch_partition(accepted.withColumn("batch", F.lit(batch)), typed_path, "trade_date", "batch")
+    accepted = accepted.persist()
+    try:
+        if _exists(spark, typed_path):
+            # the batch's trade dates (at most one per day) select the partitions to compare with
+            dates = [r["trade_date"] for r in accepted.select("trade_date").distinct().collect()]
+            earlier = (
+                spark.read.parquet(typed_path)
+                .where(F.col("trade_date").isin(dates) & (F.col("batch") < batch))
+                .select(*KEY, "trade_date")
+            )
+            fresh = accepted.join(earlier, KEY + ["trade_date"], "left_anti")
+        else:
+            fresh = accepted
+        write_batch_partition(fresh.withColumn("batch", F.lit(batch)), typed_path, "trade_date", "batch")
+    finally:
+        accepted.unpersist()
     return LandingReport(batch=batch, files=0, accepted=-1, rejected=-1)
 
 
