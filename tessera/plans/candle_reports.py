@@ -269,21 +269,23 @@ def incremental_hourly_candles(spark: SparkSession, data_dir: str, rounds: int =
     from tessera.plans.landing import batch_key, current_candles, upsert_candles
 
     root = scratch_path(spark, "candle-upsert")
-    usable = T.usable_trades(read_table(spark, data_dir, "trades"), "loaded_at")
-    loads = [r["loaded_at"] for r in usable.select("loaded_at").distinct().orderBy("loaded_at").collect()]
-    if not loads:
-        return current_candles(spark, root)
-    size = max(1, -(-len(loads) // rounds))
-    lower = None
-    for start in range(0, len(loads), size):
-        upper = loads[min(start + size, len(loads)) - 1]
-        part = usable.where(F.col("loaded_at") <= F.lit(upper))
-        if lower is not None:
-            part = part.where(F.col("loaded_at") > F.lit(lower))
-        upsert_candles(spark, part, root, batch_key(upper), DEFAULT)
-        if lower is None:
+    # typed once for all rounds of the replay
+    usable = T.usable_trades(read_table(spark, data_dir, "trades"), "loaded_at", with_time=True).persist()
+    try:
+        loads = [r["loaded_at"] for r in usable.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+        size = max(1, -(-len(loads) // rounds))
+        lower = None
+        for start in range(0, len(loads), size):
+            upper = loads[min(start + size, len(loads)) - 1]
+            part = usable.where(F.col("loaded_at") <= F.lit(upper))
+            if lower is not None:
+                part = part.where(F.col("loaded_at") > F.lit(lower))
             upsert_candles(spark, part, root, batch_key(upper), DEFAULT)
-        lower = upper
+            if lower is None:
+                upsert_candles(spark, part, root, batch_key(upper), DEFAULT)
+            lower = upper
+    finally:
+        usable.unpersist()
     return current_candles(spark, root)
 
 
