@@ -148,17 +148,35 @@ class ProductJobReport:
 def run_multiply_from_lines(
     entries: DataFrame, sizes: DataFrame, left: str, right: str, out: str, groups: int | None = None
 ) -> ProductJobReport:
-    """The product job over raw cell lines: clean both operands, check shapes, multiply, write."""
-    a = M.clean_matrix(entries, sizes, left)
-    b = M.clean_matrix(entries, sizes, right)
-    if a.n_cols != b.n_rows:
-        raise ValueError(f"shapes do not agree: {a.n_rows}x{a.n_cols} times {b.n_rows}x{b.n_cols}")
-    rejected = (
-        M.with_reject_reason(entries.where(F.col("matrix").isin(left, right)), sizes)
-        .where(F.col("reason").isNotNull())
-        .count()
-    )
-    run_multiply(a, b, out, groups)
+    """The product job over raw cell lines: clean both operands, check shapes, multiply, write.
+
+    Shapes are checked before anything is read or written. Rejected lines of
+    each operand are counted by an observation while the product is written,
+    so the cell lines are read once.
+    """
+    shape = M.shapes(sizes.where(F.col("matrix").isin(left, right)))
+    for name in (left, right):
+        if name not in shape:
+            raise ValueError(f"no declared shape for matrix {name!r}")
+    if shape[left][1] != shape[right][0]:
+        raise ValueError(f"shapes do not agree: {shape[left]} times {shape[right]}")
+    operands, seen = [], []
+    for name in (left, right):
+        rows, cols = shape[name]
+        bad = (
+            F.col("v").isNull()
+            | F.isnan("v")
+            | (F.col("i") < 0)
+            | (F.col("i") >= rows)
+            | (F.col("j") < 0)
+            | (F.col("j") >= cols)
+        )
+        watch = Observation(f"cell lines of {name}")
+        observed = entries.where(F.col("matrix") == name).observe(watch, F.count_if(bad).alias("rejected"))
+        operands.append(M.clean_matrix(observed, sizes, name))
+        seen.append(watch)
+    run_multiply(operands[0], operands[1], out, groups)
+    rejected = sum(int(w.get["rejected"]) for w in seen)
     return ProductJobReport(rejected=rejected, out=out)
 
 

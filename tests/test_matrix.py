@@ -133,3 +133,18 @@ def test_dense_gram_blocks_equal_row_products(spark, sf001):
     e = np.array([[1.0, 0.0, 2.0], [0.0, 3.0, 1.0]])
     want = {(i, j): float(v) for (i, j), v in np.ndenumerate(e.T @ e) if v != 0}
     assert got == want
+
+
+def test_product_job_counts_rejected_lines(spark, sf001):
+    from tessera.plans.jobs import run_multiply_from_lines
+
+    entries = spark.read.parquet(f"{sf001}/matrix_entries.parquet")
+    sizes = spark.read.parquet(f"{sf001}/matrix_sizes.parquet")
+    out = scratch_path(spark, "test-product-job")
+    report = run_multiply_from_lines(entries, sizes, "a", "b", out)
+    want = M.with_reject_reason(entries.where(F.col("matrix").isin("a", "b")), sizes).where(F.col("reason").isNotNull()).count()
+    assert report.rejected == want
+    product = read_matrix_folder(spark, out)
+    assert (product.n_rows, product.n_cols) == (20, 20) and product.cells.count() > 0
+    with pytest.raises(ValueError):
+        run_multiply_from_lines(entries, sizes, "a", "a", scratch_path(spark, "test-product-bad"))
