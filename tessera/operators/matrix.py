@@ -66,7 +66,12 @@ def with_reject_reason(entries: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def clean_cells(entries: DataFrame, sizes: DataFrame) -> DataFrame:
     """``matrix, i, j, v``: accepted cells, exact repeats once, distinct values added, zeros dropped."""
-    ok = with_reject_reason(entries, sizes).where(F.col("reason").isNull())
+    return clean_checked(with_reject_reason(entries, sizes))
+
+
+def clean_checked(checked: DataFrame) -> DataFrame:
+    """:func:`clean_cells` from rows already carrying ``reason``."""
+    ok = checked.where(F.col("reason").isNull())
     summed = ok.groupBy("matrix", "i", "j").agg(F.sum_distinct("v").alias("v"))
     return summed.where(F.col("v") != 0)
 

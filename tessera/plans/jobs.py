@@ -192,13 +192,17 @@ def ingest_matrix_cells(entries: DataFrame, sizes: DataFrame, out: str) -> DataF
     cells as read back.
     """
     spark = entries.sparkSession
-    checked = M.with_reject_reason(entries, sizes)
-    checked.where(F.col("reason").isNotNull()).select("matrix", "tag", "i", "j", "v", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/quarantine")
-    M.clean_cells(entries, sizes).select("matrix", "i", "j", "v").write.mode("overwrite").partitionBy(
-        "matrix"
-    ).parquet(f"{out}/cells")
+    # validated once; the quarantine and the clean cells are both written from it
+    checked = M.with_reject_reason(entries, sizes).persist()
+    try:
+        checked.where(F.col("reason").isNotNull()).select("matrix", "tag", "i", "j", "v", "reason").write.mode(
+            "overwrite"
+        ).parquet(f"{out}/quarantine")
+        M.clean_checked(checked).select("matrix", "i", "j", "v").write.mode("overwrite").partitionBy(
+            "matrix"
+        ).parquet(f"{out}/cells")
+    finally:
+        checked.unpersist()
     sizes.select("matrix", "n_rows", "n_cols").write.mode("overwrite").parquet(f"{out}/shapes")
     return spark.read.schema("i bigint, j bigint, v double, matrix string").parquet(f"{out}/cells").select(
         "matrix", "i", "j", "v"
