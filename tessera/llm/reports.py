@@ -11,7 +11,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import bpe, decontaminate, exact_copies, fuzzy_lines, licences, secrets, simhash, surrogates, toxicity
+from tessera.llm import (
+    bpe,
+    decontaminate,
+    exact_copies,
+    fuzzy_lines,
+    licences,
+    repeated_passages,
+    secrets,
+    simhash,
+    surrogates,
+    toxicity,
+)
 from tessera.session import read_table
 
 #: Session setting with the secret key of surrogates. Without it every run draws its own.
@@ -69,3 +80,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copy_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the exact copies of every document stays."""
     return exact_copies.mark_exact_copies(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes or more that repeat."""
+    return repeated_passages.drop_repeated_passages(read_table(spark, data_dir, "documents"), keep_text=False)
