@@ -215,7 +215,7 @@ def find_repeated_passages(texts: DataFrame, length: int = 200) -> DataFrame:
     """Where strings of ``length`` bytes start that also start elsewhere: ``key``, ``start`` and ``count``.
 
     ``texts`` has a binary ``key`` that equal texts share, and the UTF-8 bytes ``text``. Equal texts
-    repeat each other; their places are listed once.
+    repeat each other, and their places are listed for each of them.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be {2 * GRAM} or more")
@@ -261,7 +261,7 @@ def find_repeated_passages(texts: DataFrame, length: int = 200) -> DataFrame:
     sorted_out = places.join(unsettled.where("copies = 1").select("anchor", "digest", "one"), ["anchor", "digest"]).select(
         F.col("one.key").alias("key"), (F.col("one.start") + F.col("start")).alias("start"), places["count"]
     )
-    return whole.unionByName(sorted_out).distinct()
+    return whole.unionByName(sorted_out)
 
 
 def drop_repeated_passages(
@@ -277,8 +277,8 @@ def drop_repeated_passages(
     text repeat each other. Other columns are ignored, whatever their names.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8").alias("text"))
-    rows = rows.select("doc_id", "text", F.unhex(F.sha2("text", 256)).alias("key"))
-    spans = find_repeated_passages(rows, length).groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+    rows = rows.select("doc_id", "text", F.substring(F.unhex(F.sha2("text", 256)), 1, 16).alias("key"))
+    spans = find_repeated_passages(rows, length).groupBy("key").agg(F.collect_set(F.struct("start", "count")).alias("spans"))
     # Stored, so that adaptive execution can split the copies of a very common text.
     spans = cut_lineage(spans)
 
