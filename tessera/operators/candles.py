@@ -197,13 +197,14 @@ def partial_candles(bucketed: DataFrame, keys: Sequence[str], *extra: Column) ->
     )
 
 
-def merge_partials(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge partial candles sharing ``keys + (day, bucket)`` into one each."""
+def merge_partials(partials: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+    """Merge partial candles sharing ``keys + (day, bucket)`` into one each. ``extra`` adds more aggregates."""
     return partials.groupBy(*keys, "day", "bucket").agg(
         F.min("first").alias("first"),
         F.max("last").alias("last"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
+        *extra,
     )
 
 

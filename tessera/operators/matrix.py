@@ -422,7 +422,7 @@ def density_report(entries: DataFrame, sizes: DataFrame) -> DataFrame:
             "n_rows",
             "n_cols",
             F.coalesce("nnz", F.lit(0)).cast("bigint").alias("nnz"),
-            (F.coalesce("nnz", F.lit(0)) / (F.col("n_rows") * F.col("n_cols"))).cast("double").alias("density"),
+            (F.coalesce("nnz", F.lit(0)) / (F.col("n_rows").cast("double") * F.col("n_cols"))).cast("double").alias("density"),
             "min_v",
             "max_v",
             F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),

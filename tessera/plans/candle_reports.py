@@ -256,36 +256,17 @@ def trades_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_trades(spark, root)
 
 
-def incremental_hourly_candles(spark: SparkSession, data_dir: str, rounds: int = 6) -> DataFrame:
-    """Hourly candles kept current by merging trade batches in load order.
-
-    The distinct load times (one per delivered file) are replayed in
-    ``rounds`` consecutive runs; each run merges its files into the candle
-    table. Merging consecutive batches together gives the same table as
-    merging them one by one, because candle merges are associative and
-    ``updated_at`` is the latest load time touching a candle. The first run
-    is applied twice to show that a re-applied batch changes nothing.
+def incremental_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly candles kept current by merging trades in the batches in which they were loaded.
+
+    Every load time is a batch of its own and is recorded when it was applied, so a run that
+    begins anew skips what the table has.
     """
-    from tessera.plans.landing import batch_key, current_candles, upsert_candles
+    from tessera.plans.landing import current_candles, upsert_candles
 
     root = scratch_path(spark, "candle-upsert")
-    # typed once for all rounds of the replay
-    usable = T.usable_trades(read_table(spark, data_dir, "trades"), "loaded_at", with_time=True).persist()
-    try:
-        loads = [r["loaded_at"] for r in usable.select("loaded_at").distinct().orderBy("loaded_at").collect()]
-        size = max(1, -(-len(loads) // rounds))
-        lower = None
-        for start in range(0, len(loads), size):
-            upper = loads[min(start + size, len(loads)) - 1]
-            part = usable.where(F.col("loaded_at") <= F.lit(upper))
-            if lower is not None:
-                part = part.where(F.col("loaded_at") > F.lit(lower))
-            upsert_candles(spark, part, root, batch_key(upper), DEFAULT)
-            if lower is None:
-                upsert_candles(spark, part, root, batch_key(upper), DEFAULT)
-            lower = upper
-    finally:
-        usable.unpersist()
+    usable = T.usable_trades(read_table(spark, data_dir, "trades"), "loaded_at", with_time=True)
+    upsert_candles(spark, usable, root, DEFAULT)
     return current_candles(spark, root)
 
 

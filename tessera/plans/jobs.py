@@ -230,6 +230,10 @@ def run_candles_per_config(raw_trades: DataFrame, configs: DataFrame, out: str)
     checks = C.validate_configs(configs)
     valid_rows = configs.join(checks.where("valid"), "config_id").collect()
     settings = C.config_rows_to_specs(valid_rows)
+    if not settings:
+        columns = "config_id bigint, symbol string, moment timestamp_ntz, open double, high double, low double, close double"
+        configs.sparkSession.createDataFrame([], columns).write.mode("overwrite").parquet(out)
+        return SettingsRunReport(refused=checks.select("config_id", "reason"), out=out)
     usable = T.usable_trades(raw_trades, with_time=True)
     every = cut_lineage(C.candles_for_configs(usable, [(cid, spec) for cid, _, spec in settings]))
     for cid, parts, _ in settings:

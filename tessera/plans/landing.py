@@ -1,26 +1,26 @@
 """Incremental landing: raw trade files into a typed table, and an upserted candle table.
 
-Both tables are append-only logs of batch partitions written with dynamic
-partition overwrite, so a batch that is applied again rewrites exactly its own
-partitions and changes nothing. A small progress table, written after the
-data, records the applied batches: a restart after a failure re-applies the
-unfinished batch and skips the finished ones.
+Both tables are append-only logs of batch partitions, written with dynamic partition
+overwrite and merged when they are read. What a batch adds does not depend on the other
+batches, so they may come in any order, and a batch that is applied again rewrites exactly
+its own partitions.
 
 Typed trades
-    ``<root>/typed/trade_date=…/batch=…`` (one row per distinct
-    ``deal_id, symbol, ts, price``), ``<root>/quarantine/batch=…`` (rejected
-    lines with their reason) and ``<root>/manifest/batch=…`` (the files each
-    batch loaded).
+    ``<root>/plans/batch=…`` lists the files of each batch and is written first;
+    ``<root>/typed/trade_date=…/batch=…`` holds one row per distinct
+    ``deal_id, symbol, ts, price`` of the batch, ``<root>/quarantine/batch=…`` the rejected
+    lines with their reason. ``<root>/finished/batch=…`` is written last: a restart after a
+    stop repeats the planned batch that has none.
 Candles
-    ``<root>/versions/batch=…`` holds, per touched candle, its merged partial
-    state after the batch; the current table takes the latest version of each
-    candle. ``<root>/progress/batch=…`` marks applied batches.
+    ``<root>/changes/batch=…`` holds a partial candle for each one that the trades of one
+    load time touch; ``<root>/progress`` lists the load times that were applied.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,189 +28,141 @@ from tessera.operators import candles as C
 from tessera.operators import trades as T
 
 KEY = ["deal_id", "symbol", "ts", "price"]
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a table, asked of the file system without running a job."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+TYPED = (
+    "deal_id bigint, symbol string, ts timestamp_ntz, price double, board string, volume bigint, first_file string,"
+    " first_loaded_at timestamp_ntz, first_line_no bigint, trade_date date, batch string"
+)
+REJECTED = (
+    "src_file string, line_no bigint, reason string, symbol string, board string, moment string, deal_id bigint,"
+    " price double, volume bigint, loaded_at timestamp_ntz, batch string"
+)
+PLANS = "src_file string, loaded_at timestamp_ntz, batch string"
+
+
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def write_batch_partition(df: DataFrame, path: str, *partitions: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
-def batch_key(loaded_at) -> str:
-    """Sortable batch name for a load time (``yyyyMMddHHmmssSSSSSS``)."""
-    return loaded_at.strftime("%Y%m%d%H%M%S%f")
-
-
 # ---------------------------------------------------------------------------
 # Typed trades
 
 
 @dataclass
 class LandingReport:
+    """The batch that was landed, if any, and how many files it had."""
+
     batch: str | None
     files: int
-    accepted: int
-    rejected: int
 
 
-def land_trade_batch(spark: SparkSession, rows: DataFrame, root: str, batch: str) -> LandingReport:
-    """Land raw rows of one batch of files (all newer than the ones already landed).
+def _first_of_each_key(rows: DataFrame) -> DataFrame:
+    """One row per ``KEY``: board, volume and file of the earliest-loaded of its rows."""
+    order = F.struct("first_loaded_at", "first_file", "first_line_no")
+    details = F.struct("board", "volume", "first_file", "first_loaded_at", "first_line_no")
+    return rows.groupBy(*KEY).agg(F.min_by(details, order).alias("f")).select(*KEY, "f.*")
+
+
+def land_trade_batch(spark: SparkSession, rows: DataFrame, root: str, batch: str) -> None:
+    """Write the raw rows of one batch of files to the typed table and the quarantine.
 
-    Rejected rows go to the quarantine with ``src_file, line_no`` and the
-    first failing reason. Accepted rows collapse to one row per distinct
-    ``deal_id, symbol, ts, price``, taking board, volume and ``first_file`` from
-    the earliest-loaded row; keys already landed by an earlier batch keep
-    their row.
+    Rejected rows keep ``src_file, line_no`` and get the first failing reason. Accepted rows
+    collapse to one row per distinct ``deal_id, symbol, ts, price``.
     """
     checked = T.with_reject_reason(rows)
-    rejected = checked.where(F.col("reason").isNotNull()).select(
-        "src_file", "line_no", "reason", "symbol", "board", "moment", "deal_id", "price", "volume", "loaded_at",
-        F.lit(batch).alias("batch"),
+    rejected = checked.where(F.col("reason").isNotNull()).withColumn("batch", F.lit(batch))
+    columns = [part.split()[0] for part in REJECTED.split(",")]
+    write_batch_partition(rejected.select(*columns), f"{root}/quarantine", "batch")
+    renamed = checked.where(F.col("reason").isNull()).withColumnsRenamed(
+        {"src_file": "first_file", "loaded_at": "first_loaded_at", "line_no": "first_line_no"}
     )
-    write_batch_partition(rejected, f"{root}/quarantine", "batch")
-
-    order = F.struct("loaded_at", "src_file", "line_no")
-    first = F.min_by(F.struct("board", "volume", "src_file", "loaded_at", "line_no"), order)
-    accepted = (
-        checked.where(F.col("reason").isNull())
-        .groupBy(*KEY)
-        .agg(first.alias("f"))
-        .select(
-            *KEY,
-            F.col("f.board").alias("board"),
-            F.col("f.volume").alias("volume"),
-            F.col("f.src_file").alias("first_file"),
-            F.col("f.loaded_at").alias("first_loaded_at"),
-            F.col("f.line_no").alias("first_line_no"),
-            F.to_date("ts").alias("trade_date"),
-        )
-    )
-    typed_path = f"{root}/typed"
-    accepted = accepted.persist()
-    try:
-        if _exists(spark, typed_path):
-            # the batch's trade dates (at most one per day) select the partitions to compare with
-            dates = [r["trade_date"] for r in accepted.select("trade_date").distinct().collect()]
-            earlier = (
-                spark.read.parquet(typed_path)
-                .where(F.col("trade_date").isin(dates) & (F.col("batch") < batch))
-                .select(*KEY, "trade_date")
-            )
-            fresh = accepted.join(earlier, KEY + ["trade_date"], "left_anti")
-        else:
-            fresh = accepted
-        write_batch_partition(fresh.withColumn("batch", F.lit(batch)), typed_path, "trade_date", "batch")
-    finally:
-        accepted.unpersist()
-    return LandingReport(batch=batch, files=0, accepted=-1, rejected=-1)
+    typed = _first_of_each_key(renamed).withColumns({"trade_date": F.to_date("ts"), "batch": F.lit(batch)})
+    write_batch_partition(typed, f"{root}/typed", "trade_date", "batch")
 
 
 def land_trades(spark: SparkSession, raw: DataFrame, root: str) -> LandingReport:
-    """Land every delivered file of ``raw`` not landed before, as one batch.
+    """Land every delivered file of ``raw`` that was not landed before, as one batch.
 
-    The pending file list (file names and load times, one row per delivered
-    file) is read on the driver to name the batch; rows stay distributed.
+    Batches are numbered in the order of their runs. The list of files is stored before any
+    of their rows, so a run that was stopped is repeated with the same files, whatever else
+    has been delivered since; the next run then takes the new ones.
     """
-    manifest_path = f"{root}/manifest"
-    files = raw.select("src_file", "loaded_at").distinct()
-    if _exists(spark, manifest_path):
-        done = spark.read.parquet(manifest_path).select("src_file")
-        files = files.join(done, "src_file", "left_anti")
-    pending = files.orderBy("loaded_at", "src_file").collect()
-    if not pending:
-        return LandingReport(batch=None, files=0, accepted=0, rejected=0)
-    batch = batch_key(pending[-1]["loaded_at"])
-    todo = spark.createDataFrame([(r["src_file"],) for r in pending], "src_file string")
-    rows = raw.join(todo, "src_file", "left_semi")
-    land_trade_batch(spark, rows, root, batch)
-    manifest = spark.createDataFrame(
-        [(r["src_file"], r["loaded_at"], batch) for r in pending], "src_file string, loaded_at timestamp_ntz, batch string"
-    )
-    write_batch_partition(manifest, manifest_path, "batch")
-    return LandingReport(batch=batch, files=len(pending), accepted=-1, rejected=-1)
+    plans = _stored(spark, f"{root}/plans", PLANS)
+    finished = _stored(spark, f"{root}/finished", "files bigint, batch string")
+    batch = plans.join(finished, "batch", "left_anti").agg(F.min("batch")).first()[0]
+    if batch is None:
+        files = raw.select("src_file", "loaded_at").distinct().join(plans.select("src_file"), "src_file", "left_anti")
+        last = plans.agg(F.max("batch")).first()[0]
+        batch = f"{int(last or 0) + 1:012d}"
+        write_batch_partition(files.withColumn("batch", F.lit(batch)), f"{root}/plans", "batch")
+        plans = _stored(spark, f"{root}/plans", PLANS)
+    planned = plans.where(F.col("batch") == batch).select("src_file").distinct()
+    count = planned.count()
+    if not count:
+        return LandingReport(batch=None, files=0)
+    land_trade_batch(spark, raw.join(planned, "src_file", "left_semi"), root, batch)
+    done = spark.createDataFrame([(count, batch)], "files bigint, batch string")
+    write_batch_partition(done, f"{root}/finished", "batch")
+    return LandingReport(batch=batch, files=count)
 
 
 def landed_trades(spark: SparkSession, root: str) -> DataFrame:
-    """The typed trade table: ``deal_id, symbol, ts, price, board, volume, first_file``."""
-    return spark.read.parquet(f"{root}/typed").select(*KEY, "board", "volume", "first_file")
+    """The typed trade table: ``deal_id, symbol, ts, price, board, volume, first_file``.
+
+    A key that several batches brought keeps its earliest-loaded row, even if that came last.
+    """
+    typed = _stored(spark, f"{root}/typed", TYPED)
+    return _first_of_each_key(typed).select(*KEY, "board", "volume", "first_file")
 
 
 def quarantined_trades(spark: SparkSession, root: str) -> DataFrame:
     """Rejected raw lines with their reason."""
-    return spark.read.parquet(f"{root}/quarantine")
+    return _stored(spark, f"{root}/quarantine", REJECTED)
 
 
 # ---------------------------------------------------------------------------
 # Upserted candles
 
 
-CANDLE_KEY = ["symbol", "day", "bucket"]
-
-
-def applied_batches(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{root}/progress"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], "batch string")
-    return spark.read.parquet(path).select("batch")
+def applied_loads(spark: SparkSession, root: str) -> DataFrame:
+    """``loaded_at`` of every batch that the candle table has."""
+    return _stored(spark, f"{root}/progress", "loaded_at timestamp_ntz")
 
 
-def _current_versions(
-    spark: SparkSession, root: str, upto: str | None = None, touched: DataFrame | None = None
-) -> DataFrame | None:
-    path = f"{root}/versions"
-    if not _exists(spark, path):
-        return None
-    versions = spark.read.parquet(path).join(applied_batches(spark, root), "batch", "left_semi")
-    if upto is not None:
-        versions = versions.where(F.col("batch") < upto)
-    if touched is not None:
-        versions = versions.join(touched, CANDLE_KEY, "left_semi")
-    latest = versions.groupBy(*CANDLE_KEY).agg(
-        F.max_by(F.struct("first", "last", "high", "low", "updated_at"), F.col("batch")).alias("c")
-    )
-    return latest.select(*CANDLE_KEY, "c.first", "c.last", "c.high", "c.low", "c.updated_at")
-
-
-def upsert_candles(
-    spark: SparkSession, trades: DataFrame, root: str, batch: str, spec: C.CandleSpec = C.CandleSpec()
-) -> bool:
-    """Merge the usable trades of one batch (with ``loaded_at``) into the candle table.
+def upsert_candles(spark: SparkSession, trades: DataFrame, root: str, spec: C.CandleSpec = C.CandleSpec()) -> int:
+    """Merge usable trades (with ``loaded_at``) into the candle table, and return the number of new batches.
 
-    Every candle the batch touches is replaced by the merge of its previous
-    state and the batch's trades; ``updated_at`` is the latest load time that
-    touched it. Returns False when ``batch`` was applied before (nothing changes).
+    Each distinct load time is a batch of its own. Those applied before are skipped, older
+    ones that come late are not: their trades change the candles they belong to.
     """
-    if applied_batches(spark, root).where(F.col("batch") >= batch).limit(1).count() > 0:
-        return False
-    bucketed = C.session_buckets(trades, spec)
-    fresh = C.partial_candles(bucketed, ["symbol"], F.max("loaded_at").alias("updated_at"))
-    previous = _current_versions(spark, root, upto=batch, touched=fresh.select(*CANDLE_KEY))
-    if previous is not None:
-        before = previous
-        merged = C.merge_partials(
-            fresh.select(*CANDLE_KEY, "first", "last", "high", "low").unionByName(
-                before.select(*CANDLE_KEY, "first", "last", "high", "low")
-            ),
-            ["symbol"],
-        ).join(fresh.select(*CANDLE_KEY, "updated_at"), CANDLE_KEY)
-    else:
-        merged = fresh
-    write_batch_partition(merged.withColumn("batch", F.lit(batch)), f"{root}/versions", "batch")
-    write_batch_partition(spark.createDataFrame([(batch, True)], "batch string, applied boolean"), f"{root}/progress", "batch")
-    return True
+    applied = applied_loads(spark, root)
+    loads = trades.select("loaded_at").distinct().join(applied, "loaded_at", "left_anti")
+    count = loads.count()
+    if count:
+        fresh = C.session_buckets(trades.join(loads, "loaded_at", "left_semi"), spec)
+        changes = C.partial_candles(fresh, ["symbol", "loaded_at"])
+        batch = F.date_format("loaded_at", "yyyyMMddHHmmssSSSSSS")
+        write_batch_partition(changes.withColumn("batch", batch).repartition("batch"), f"{root}/changes", "batch")
+        loads.write.mode("append").parquet(f"{root}/progress")
+    return count
 
 
 def current_candles(spark: SparkSession, root: str) -> DataFrame:
-    """The candle table now: ``symbol, moment, open, high, low, close, updated_at``."""
-    latest = _current_versions(spark, root)
-    if latest is None:
-        return spark.createDataFrame(
-            [], "symbol string, moment timestamp_ntz, open double, high double, low double, close double, updated_at timestamp_ntz"
-        )
-    return C.finish(latest, ["symbol"], "updated_at")
+    """The candle table now: ``symbol, moment, open, high, low, close, updated_at``.
+
+    ``updated_at`` is the latest load time that touched the candle.
+    """
+    end = "struct<tod:bigint,deal_id:bigint,price:double>"
+    schema = f"symbol string, loaded_at timestamp_ntz, day date, bucket bigint, first {end}, last {end}, high double, low double"
+    changes = _stored(spark, f"{root}/changes", schema)
+    merged = C.merge_partials(changes, ["symbol"], F.max("loaded_at").alias("updated_at"))
+    return C.finish(merged, ["symbol"], "updated_at")

@@ -34,7 +34,8 @@ def write_candle_folders(candle_text_df: DataFrame, out: str, parts: int) -> Non
     """
     lines = candle_text_df.select("symbol", "moment", candle_line(candle_text_df).alias("value"))
     ordered = lines.repartitionByRange(parts, "symbol", "moment").sortWithinPartitions("symbol", "moment")
-    ordered.select("symbol", "value").write.mode("overwrite").partitionBy("symbol").text(out)
+    writer = ordered.select("symbol", "value").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("symbol").text(out)
 
 
 def read_candle_folders(spark: SparkSession, path: str) -> DataFrame:

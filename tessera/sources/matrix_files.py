@@ -38,6 +38,7 @@ def read_cells(spark: SparkSession, folder: str) -> DataFrame:
     return (
         spark.read.option("sep", "\t")
         .option("mode", "PERMISSIVE")
+        .option("quote", "")
         .option("nanValue", "NaN")
         .schema(CELL_SCHEMA)
         .csv(f"{folder}/data")

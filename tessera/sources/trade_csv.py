@@ -2,7 +2,7 @@
 
 Each file starts with a header line that is skipped unread; the first five
 fields are ``symbol, board, moment, deal_id, price`` and later fields are
-ignored. Empty fields read as null and ``NaN`` as NaN. Numbers that cannot be
+ignored. Quote marks are ordinary characters. Empty fields read as null and ``NaN`` as NaN. Numbers that cannot be
 read are not dropped silently: the line is kept with a null in that field and
 reported through :func:`unreadable_lines`.
 """
@@ -29,6 +29,7 @@ def read_trade_csv(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.option("header", "true")
         .option("recursiveFileLookup", "true")
         .option("mode", "PERMISSIVE")
+        .option("quote", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("enforceSchema", "true")

@@ -9,10 +9,9 @@ every file is applied once across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.plans.landing import write_batch_partition, land_trade_batch
+from tessera.plans.landing import land_trade_batch
 
 
 def start_trade_landing_stream(raw_stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
@@ -20,12 +19,10 @@ def start_trade_landing_stream(raw_stream: DataFrame, root: str, checkpoint: str
 
     def land(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        batch = f"{int(batch_id):012d}"
+        batch = f"stream-{int(batch_id):012d}"
         rows = batch_df.persist()
         try:
             land_trade_batch(spark, rows, root, batch)
-            files = rows.select("src_file", "loaded_at").distinct().withColumn("batch", F.lit(batch))
-            write_batch_partition(files, f"{root}/manifest", "batch")
         finally:
             rows.unpersist()
 

@@ -266,3 +266,12 @@ def test_candle_job_counts_rejects_and_writes_lines(spark, raw):
         "SVH1,20110111100000000,30.3,31.0,28.0,30.0",
         "SVH1,20110111110000000,32.0,32.0,32.0,32.0",
     ]
+
+
+def test_no_valid_setting_gives_no_candles(spark, sf0001, tmp_path):
+    from tessera.plans.jobs import run_candles_per_config
+
+    configs = spark.read.parquet(f"{sf0001}/candle_configs.parquet").withColumn("width_ms", F.lit(0).cast("bigint"))
+    report = run_candles_per_config(spark.read.parquet(f"{sf0001}/trades.parquet"), configs, str(tmp_path / "out"))
+    assert report.refused.count() == configs.count()
+    assert spark.read.parquet(report.out).count() == 0

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import candles as C
 from tessera.operators import trades as T
+from tessera.plans import landing
 from tessera.plans.landing import (
-    batch_key,
+    applied_loads,
     current_candles,
     land_trades,
     landed_trades,
@@ -52,15 +54,60 @@ def test_land_each_file_once(spark):
     assert reasons == [("f1.csv", 4, T.REJECT_SYMBOL), ("f2.csv", 4, T.REJECT_MOMENT)]
 
 
+def test_equal_load_times_and_late_files_lose_nothing(spark):
+    raw = spark.createDataFrame(
+        [
+            ("AB1", "F", "20250203100000000", 1, 10.0, 5, "f2.csv", 2, T2),
+            ("AB1", "F", "20250203110000000", 2, 11.0, 1, "f3.csv", 2, T2),
+            ("AB1", "S", "20250203100000000", 1, 10.0, 7, "f1.csv", 2, T1),
+        ],
+        SCHEMA,
+    )
+    root = scratch_path(spark, "test-late")
+    for files in (["f2.csv"], ["f2.csv", "f3.csv"], ["f1.csv", "f2.csv", "f3.csv"]):
+        assert land_trades(spark, raw.where(F.col("src_file").isin(files)), root).files == 1
+    got = {r.deal_id: (r.board, r.volume, r.first_file) for r in landed_trades(spark, root).collect()}
+    assert got == {1: ("S", 7, "f1.csv"), 2: ("F", 1, "f3.csv")}
+
+
+def test_landing_resumes_a_stopped_batch(spark, monkeypatch):
+    raw = spark.createDataFrame(ROWS, SCHEMA)
+    root = scratch_path(spark, "test-stopped")
+    whole = landing.write_batch_partition
+
+    def stopped(df, path, *partitions):
+        if path.endswith("/finished"):
+            raise InterruptedError
+        whole(df, path, *partitions)
+
+    monkeypatch.setattr(landing, "write_batch_partition", stopped)
+    with pytest.raises(InterruptedError):
+        land_trades(spark, raw.where(F.col("loaded_at") <= T1), root)
+    monkeypatch.setattr(landing, "write_batch_partition", whole)
+    assert [land_trades(spark, raw, root).files for _ in range(3)] == [1, 2, 0]
+    assert landed_trades(spark, root).count() == 4
+    assert quarantined_trades(spark, root).count() == 2
+
+
+def test_late_trades_change_their_candle(spark):
+    usable = T.usable_trades(spark.createDataFrame(ROWS, SCHEMA), "loaded_at")
+    root = scratch_path(spark, "test-late-candle")
+    assert upsert_candles(spark, usable.where(F.col("loaded_at") != T2), root) == 2
+    assert upsert_candles(spark, usable, root) == 1
+    assert upsert_candles(spark, usable, root) == 0
+    assert sorted(r.loaded_at for r in applied_loads(spark, root).collect()) == [T1, T2, T3]
+    ten = min(current_candles(spark, root).collect(), key=lambda r: r.moment)
+    assert (ten.open, ten.high, ten.low, ten.close, ten.updated_at) == (10.0, 12.5, 10.0, 12.5, T2)
+
+
 def test_upsert_equals_batch_candles(spark, sf0001):
     usable = T.usable_trades(spark.read.parquet(f"{sf0001}/trades.parquet"), "loaded_at")
     loads = sorted(r.loaded_at for r in usable.select("loaded_at").distinct().collect())
     cut = loads[len(loads) // 2]
     root = scratch_path(spark, "test-upsert")
     early = usable.where(F.col("loaded_at") <= cut)
-    assert upsert_candles(spark, early, root, batch_key(cut))
-    assert not upsert_candles(spark, early, root, batch_key(cut))
-    assert upsert_candles(spark, usable.where(F.col("loaded_at") > cut), root, batch_key(loads[-1]))
+    assert upsert_candles(spark, usable.where(F.col("loaded_at") > cut), root) + upsert_candles(spark, early, root) == len(loads)
+    assert upsert_candles(spark, usable, root) == 0
     got = current_candles(spark, root)
     want = C.candles(usable)
     assert sorted(tuple(r)[:6] for r in got.collect()) == sorted(tuple(r) for r in want.collect())

@@ -42,3 +42,9 @@ def test_text_folder_line_endings(spark):
     rows = read_text_folder(spark, folder).collect()
     assert sorted(r.line for r in rows) == sorted(["first", "second", "", "third", "tab\there"])
     assert all(r.path.endswith(".txt") for r in rows)
+
+
+def test_trade_csv_reads_quote_marks_and_flags_bad_numbers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('symbol,board,moment,deal_id,price\n"AB,F,20250203100000000,1,10.5\nCD,F,20250203100000000,x2,11\n')
+    got = {r.symbol: (r.deal_id, r.price, r.bad_number) for r in read_trade_csv(spark, str(tmp_path)).collect()}
+    assert got == {'"AB': (1, 10.5, False), "CD": (None, 11.0, True)}
