@@ -8,10 +8,14 @@ recomputation after a lost executor produce identical output.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TWO_POW_53 = float(2**53)
+#: Steps of a shuffle; each exchanges half of all places at random.
+SHUFFLE_STEPS = 32
 
 
 def uniform01(*parts: Column) -> Column:
@@ -42,3 +46,33 @@ def nonzero_uniform(low: Column, high: Column, *parts: Column) -> Column:
         .when(mid != 0, mid)
         .otherwise(low + span * 0.75)
     )
+
+
+def _mixed(bits: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers with their bits mixed well (the SplitMix64 finaliser)."""
+    bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return bits ^ (bits >> np.uint64(31))
+
+
+def shuffled_places(place: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Where each place of ``0 .. size - 1`` goes in the random order that ``key`` fixes.
+
+    A swap-or-not shuffle: every step pairs up all places and a random bit says whether a
+    pair changes places. It is one-to-one for any size and needs no memory.
+    """
+    for step in range(SHUFFLE_STEPS):
+        step_key = _mixed(key.astype(np.uint64) + np.uint64((step + 1) * 0x9E3779B97F4A7C15 % 2**64))
+        partner = ((step_key >> np.uint64(1)).astype(np.int64) % size - place) % size
+        swap = _mixed(np.maximum(place, partner).astype(np.uint64) ^ step_key) >> np.uint64(63)
+        place = np.where(swap == 1, partner, place)
+    return place
+
+
+def shuffled(place: Column, size: Column, key: Column) -> Column:
+    """:func:`shuffled_places` of columns; all three are whole numbers, and ``size`` is at least 1."""
+
+    def places(place: pd.Series, size: pd.Series, key: pd.Series) -> pd.Series:
+        return pd.Series(shuffled_places(place.to_numpy(), size.to_numpy(), key.to_numpy()))
+
+    return F.pandas_udf(places, "bigint")(*[c.cast("bigint") for c in (place, size, key)])

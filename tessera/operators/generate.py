@@ -5,12 +5,11 @@ band taking the rest. A band of ``c`` cells holds exactly ``c - floor(c·s)``
 non-zeros when the sparsity ``s`` is at most one half, else ``floor(c·(1 - s))``,
 computed in double precision.
 
-Exact counts without a sort: a band's ``q`` chosen cells (non-zeros of a sparse
-request, zeros of a dense one) are drawn one per equal slice of the band's
-cell range, at a hashed offset inside the slice. Every cell can be chosen, the
-count is exact, no cell is chosen twice, and each row is decided on its own:
+Exact counts without a sort: a keyed shuffle puts a band's cells in a random order
+that can be worked out for each cell alone. The first cells in it are the chosen ones
+(non-zeros of a sparse request, zeros of a dense one):
 
-* sparse requests generate only the ``q`` chosen cells (``spark.range(nnz)``),
+* sparse requests generate only the chosen cells (``spark.range(nnz)``),
 * dense requests enumerate the cells and drop the chosen zeros,
 
 so neither needs a shuffle and the draws do not depend on partitioning.
@@ -25,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.draws import nonzero_uniform, uniform01
+from tessera.functions.draws import nonzero_uniform, shuffled
 from tessera.functions.fixed_point import FIXED_PATTERN
 
 CELLS_PER_PARTITION = 2_000_000
@@ -118,19 +117,6 @@ def _idiv(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
 
-def _int_type(largest_product: int) -> str:
-    """``bigint`` when every intermediate product fits in 63 bits, else an exact decimal."""
-    return "bigint" if largest_product < 2**62 else "decimal(38,0)"
-
-
-def _slice_pick(t: Column, c: Column, q: Column, key: Column, band: Column, num: str) -> Column:
-    """Offset in ``[0, c)`` picked in slice ``t`` of ``q`` equal slices of ``c`` cells."""
-    start = _idiv(t.cast(num) * c.cast(num), q.cast(num))
-    end = _idiv((t.cast(num) + 1) * c.cast(num), q.cast(num))
-    u = uniform01(key, F.lit("pos"), band, t)
-    return F.least(start + F.floor(u * (end - start).cast("double")).cast("bigint"), end - 1)
-
-
 def generate(spark: SparkSession, req: MatrixRequest, partitions: int | None = None) -> DataFrame:
     """``i, j, v``: the non-zero cells of one valid request."""
     problem = req.problem()
@@ -148,16 +134,14 @@ def generate(spark: SparkSession, req: MatrixRequest, partitions: int | None = N
         total = (bands - 1) * q0 + q_last
         if total == 0:
             return spark.createDataFrame([], "i bigint, j bigint, v double")
-        parts = partitions or max(1, min(10_000, total // CELLS_PER_PARTITION + 1))
+        parts = partitions or total // CELLS_PER_PARTITION + 1
         ids = spark.range(0, total, numPartitions=parts)
         band = F.least(_idiv(F.col("id"), F.lit(q0)), F.lit(bands - 1)) if q0 > 0 else F.lit(bands - 1).cast("bigint")
         rows = ids.withColumn("band", band)
         last = F.col("band") == bands - 1
         rows = rows.withColumn("t", F.col("id") - F.col("band") * q0)
         c = F.when(last, F.lit(c_last)).otherwise(F.lit(c0)).cast("bigint")
-        q = F.when(last, F.lit(q_last)).otherwise(F.lit(q0)).cast("bigint")
-        num = _int_type((max(c0, c_last) + 1) * (max(q0, q_last) + 1))
-        pos = _slice_pick(F.col("t"), c, q, key, F.col("band"), num)
+        pos = shuffled(F.col("t"), c, F.xxhash64(key, F.lit("pos"), F.col("band")))
         rows = rows.withColumn("pos", pos).withColumn("start_row", F.col("band") * per)
         cells = rows.select(
             (F.col("start_row") + _idiv(F.col("pos"), F.lit(n_cols))).alias("i"),
@@ -166,21 +150,19 @@ def generate(spark: SparkSession, req: MatrixRequest, partitions: int | None = N
         return cells.select("i", "j", value.alias("v"))
 
     total_cells = req.n_rows * n_cols
-    parts = partitions or max(1, min(10_000, total_cells // CELLS_PER_PARTITION + 1))
+    parts = partitions or total_cells // CELLS_PER_PARTITION + 1
     ids = spark.range(0, total_cells, numPartitions=parts)
     i = _idiv(F.col("id"), F.lit(n_cols))
     rows = ids.withColumn("i", i).withColumn("j", (F.col("id") % n_cols).cast("bigint"))
     band = F.least(_idiv(F.col("i"), F.lit(per)), F.lit(bands - 1)) if per > 0 else F.lit(bands - 1).cast("bigint")
     rows = rows.withColumn("band", band)
     last = F.col("band") == bands - 1
-    num = _int_type((max(c0, c_last) + 1) * (max(c0 - q0, c_last - q_last) + 1))
     c = F.when(last, F.lit(c_last)).otherwise(F.lit(c0)).cast("bigint")
     z = F.when(last, F.lit(c_last - q_last)).otherwise(F.lit(c0 - q0)).cast("bigint")
     pos = F.col("id") - F.col("band") * (per * n_cols)
-    # slice of this cell among the z zero slices: the t with floor(t*c/z) <= pos < floor((t+1)*c/z)
-    t = _idiv((pos.cast(num) + 1) * z.cast(num) - 1, c.cast(num))
-    chosen = F.when(z > 0, _slice_pick(t, c, z, key, F.col("band"), num))
-    is_zero = F.coalesce((z > 0) & (pos == chosen), F.lit(False))
+    if q0 == c0 and q_last == c_last:
+        return rows.select("i", "j", value.alias("v"))
+    is_zero = shuffled(pos, c, F.xxhash64(key, F.lit("pos"), F.col("band"))) < z
     return rows.where(~is_zero).select("i", "j", value.alias("v"))
 
 
@@ -192,16 +174,12 @@ def random_matrix(
     low: float = 0.0,
     high: float = 1.0,
     seed: int | None = None,
-    bands: int | None = None,
+    bands: int = 1,
 ) -> DataFrame:
     """``i, j, v`` of a random ``rows × cols`` matrix with exact per-band sparsity.
 
-    Without ``bands`` the rows are cut into bands of about a million cells,
-    derived from the shape and never from the cluster, so the same ``seed``
-    gives the same matrix on any cluster.
+    The same ``seed`` gives the same matrix on any cluster.
     """
-    if bands is None:
-        bands = max(1, min(rows, -(-(rows * cols) // CELLS_PER_PARTITION // 2)))
     return generate(spark, MatrixRequest(rows, cols, sparsity=sparsity, low=low, high=high, bands=bands, draw_key=seed))
 
 
@@ -216,18 +194,11 @@ def generate_many(spark: SparkSession, requests: list[MatrixRequest]) -> DataFra
     return out
 
 
-# Eight primes just above 2**32: each is coprime to any column count below 2**32, so
-# multiplying column numbers by one of them modulo the column count permutes the columns.
-_PERMUTATION_PRIMES = [4294967311, 4294967357, 4294967371, 4294967377, 4294967387, 4294967389, 4294967459, 4294967477]
-
-
 def standin_like(clean: DataFrame, sizes: DataFrame, draw_key: int = 42) -> DataFrame:
     """``matrix, i, j, v``: a random matrix per stored matrix with the same row counts.
 
-    Every clean cell ``(i, j)`` is moved to column ``(a_i·j + b_i) mod n_cols``,
-    where the multiplier ``a_i`` (coprime to the column count) and the shift
-    ``b_i`` are drawn per row from ``draw_key``. The map is a bijection of each
-    row's columns, so row ``i`` keeps exactly its number of non-zeros, no cell
+    Every clean cell is moved to another column of its row, by a shuffle of the row's
+    columns that ``draw_key`` and the row fix. Row ``i`` so keeps exactly its number of non-zeros, no cell
     appears twice and every column can be chosen, with no grouping of rows:
     a row holding a third of all cells is handled like any other. Values are
     uniform in the matrix's ``[min, max]`` value range and never zero.
@@ -236,11 +207,8 @@ def standin_like(clean: DataFrame, sizes: DataFrame, draw_key: int = 42) -> Data
     ranges = clean.groupBy("matrix").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     cells = clean.select("matrix", "i", "j").join(sizes.select("matrix", "n_cols"), "matrix").join(ranges, "matrix")
     n = F.col("n_cols").cast("bigint")
-    primes = F.array(*[F.lit(p).cast("bigint") for p in _PERMUTATION_PRIMES])
-    pick = F.pmod(F.xxhash64(key, F.lit("mul"), F.col("matrix"), F.col("i")), F.lit(len(_PERMUTATION_PRIMES)))
-    a = F.pmod(F.element_at(primes, (pick + 1).cast("int")), n)
-    b = F.pmod(F.xxhash64(key, F.lit("add"), F.col("matrix"), F.col("i")), n)
-    moved = cells.select("matrix", "i", F.pmod(a * F.col("j") + b, n).alias("j"), "lo", "hi")
+    column = shuffled(F.col("j"), n, F.xxhash64(key, F.lit("column"), F.col("matrix"), F.col("i")))
+    moved = cells.select("matrix", "i", column.alias("j"), "lo", "hi")
     hi_open = F.when(F.col("hi") > F.col("lo"), F.col("hi")).otherwise(F.col("lo") + F.abs(F.col("lo")) * 1e-12 + 1e-300)
     v = nonzero_uniform(F.col("lo"), hi_open, key, F.col("matrix"), F.col("i"), F.col("j"))
     v = F.when(F.col("hi") == F.col("lo"), F.col("lo")).otherwise(v)

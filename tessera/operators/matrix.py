@@ -15,6 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.draws import uniform01
+from tessera.operators.joins import spread_join
+from tessera.session import cut_lineage
+
 # Reasons a raw cell line is rejected, in the order they are checked.
 REJECT_UNKNOWN = "unknown_matrix"
 REJECT_VALUE = "bad_value"
@@ -128,7 +132,7 @@ def _check_conformable(a: Matrix, b: Matrix) -> None:
 def _joined_terms(a: Matrix, b: Matrix) -> DataFrame:
     left = a.cells.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("av"))
     right = b.cells.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("bv"))
-    return left.join(right, "k")
+    return spread_join(left, right, "k")
 
 
 def multiply(a: Matrix, b: Matrix, groups: int | None = None) -> Matrix:
@@ -148,18 +152,16 @@ def multiply(a: Matrix, b: Matrix, groups: int | None = None) -> Matrix:
 def gram(m: Matrix) -> Matrix:
     """``MᵀM``: a self-product joined on the row index of ``m``.
 
-    Both join sides are the same DataFrame, so its exchange by row is computed
-    once and reused (and stays eligible for adaptive skew splitting). The
-    result is symmetric: only pairs with ``i <= j`` are formed and summed,
-    half the join output, and the strict upper triangle is mirrored.
+    The result is symmetric: only pairs with ``i <= j`` are summed, and the
+    strict upper triangle is mirrored. A row with very many cells is split over tasks.
     """
-    base = m.cells.select(F.col("i").alias("r"), F.col("j").alias("c"), "v")
-    x, y = base.alias("x"), base.alias("y")
+    left = m.cells.select(F.col("i").alias("r"), F.col("j").alias("i"), F.col("v").alias("x"))
+    right = m.cells.select(F.col("i").alias("r"), "j", F.col("v").alias("y"))
     upper = (
-        x.join(y, F.col("x.r") == F.col("y.r"))
-        .where(F.col("x.c") <= F.col("y.c"))
-        .groupBy(F.col("x.c").alias("i"), F.col("y.c").alias("j"))
-        .agg(F.sum(F.col("x.v") * F.col("y.v")).alias("v"))
+        spread_join(left, right, "r")
+        .where(F.col("i") <= F.col("j"))
+        .groupBy("i", "j")
+        .agg(F.sum(F.col("x") * F.col("y")).alias("v"))
         .where(F.col("v") != 0)
     )
     return Matrix(mirror_upper(upper, "i", "j", "v"), m.n_cols, m.n_cols)
@@ -268,40 +270,32 @@ def gram_of_rows(rows: DataFrame, row_id: str, values: Column) -> DataFrame:
     )
 
 
-def gram_of_rows_blocks(rows: DataFrame, values: Column, max_dim: int = 4096) -> DataFrame:
-    """``i, j, v`` of ``EᵀE`` for fixed-width row arrays, one dense product per Arrow batch.
+def gram_of_rows_blocks(rows: DataFrame, values: Column) -> DataFrame:
+    """``i, j, v`` of ``EᵀE`` for a matrix stored as arrays, one dense product per Arrow batch.
 
-    Each task turns its Arrow batches into a dense ``n × d`` block (null
-    elements count as zero) and adds ``blockᵀ·block`` into a ``d × d``
-    accumulator; the per-task accumulators are summed by a partially
-    aggregated ``groupBy``. Only ``d²`` values per task cross the network.
-    Rows whose array length differs from the first row's are rejected, and
-    ``d`` is capped at ``max_dim`` so the accumulator stays small.
+    Each task turns its batches into dense blocks and adds ``blockᵀ·block`` into one
+    ``d × d`` table, ``d`` being the longest array; the tables of all tasks are summed by a
+    partially aggregated ``groupBy``. Missing and null elements count as zero.
     """
     import numpy as np
     import pyarrow as pa
     import pyarrow.compute as pc
 
     def partial_grams(batches):
-        acc = None
+        total = np.zeros((0, 0))
         for batch in batches:
-            col = batch.column(0)
-            if len(col) == 0:
-                continue
-            col = col.filter(pc.is_valid(col))
-            if len(col) == 0:
+            arrays = batch.column(0).drop_null()
+            if not len(arrays):
                 continue
-            lengths = pc.list_value_length(col).to_numpy(zero_copy_only=False)
-            d = int(lengths[0])
-            if (lengths != d).any() or d > max_dim:
-                raise ValueError(f"rows must all hold {d} <= {max_dim} values")
-            block = pc.fill_null(pc.list_flatten(col), 0.0).to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, d)
-            acc = block.T @ block if acc is None else acc + block.T @ block
-        if acc is not None:
-            i, j = np.nonzero(acc)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(i.astype(np.int64)), pa.array(j.astype(np.int64)), pa.array(acc[i, j])], names=["i", "j", "v"]
-            )
+            lengths = pc.list_value_length(arrays).to_numpy(zero_copy_only=False)
+            block = np.zeros((len(arrays), max(lengths.max(), len(total))))
+            filled = np.arange(block.shape[1]) < lengths[:, None]
+            block[filled] = pc.fill_null(pc.list_flatten(arrays), 0.0).to_numpy(zero_copy_only=False)
+            grown = block.T @ block
+            grown[: len(total), : len(total)] += total
+            total = grown
+        i, j = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(i), pa.array(j), pa.array(total[i, j])], names=["i", "j", "v"])
 
     partials = rows.select(values.cast("array<double>").alias("vals")).mapInArrow(partial_grams, "i bigint, j bigint, v double")
     return partials.groupBy("i", "j").agg(F.sum("v").alias("v")).where(F.col("v") != 0)
@@ -311,72 +305,42 @@ def gram_of_rows_blocks(rows: DataFrame, values: Column, max_dim: int = 4096) ->
 # Reports
 
 
-def dominant_eigenvalue_of_gram(m: Matrix, dense_limit: int = 2048, tol: float = 1e-10, max_iter: int = 2000) -> float:
+def dominant_eigenvalue_of_gram(m: Matrix, precision: float = 1e-8, most_steps: int = 1000) -> float:
     """Largest eigenvalue of ``MᵀM`` (the squared largest singular value of ``M``).
 
-    The Gram matrix is computed as a distributed sparse product. When its side
-    (``m.n_cols``, from the declared shape) is at most ``dense_limit``, the
-    Gram has at most ``dense_limit²`` cells and is solved exactly with a
-    symmetric eigen-solver; larger ones use distributed power iteration.
-    """
-    g = gram(m)
-    n = m.n_cols
-    if n <= dense_limit:
-        import numpy as np
-
-        dense = np.zeros((n, n))
-        for r in g.cells.collect():
-            dense[int(r["i"]), int(r["j"])] = float(r["v"])
-        if not dense.any():
-            return 0.0
-        return float(np.linalg.eigvalsh(dense)[-1])
-    return _power_iteration(g, tol, max_iter)
-
-
-def _power_iteration(g: Matrix, tol: float, max_iter: int, checkpoint_every: int = 10) -> float:
-    """Rayleigh quotient of power iteration on the distributed Gram cells.
-
-    Each step is one sparse matrix-vector product (a join on the column and a
-    sum per row) and one scalar action; iterates are cached and checkpointed
-    every ``checkpoint_every`` steps so the lineage stays short.
+    The Lanczos method from a hashed random start: a step applies ``M`` and its transpose to
+    a distributed vector, so ``MᵀM`` is never formed. Only two numbers a step reach the Spark
+    driver, where they make up a small tridiagonal matrix whose largest eigenvalue
+    approaches the wanted one. The steps end when its estimated error is at most
+    ``precision`` of it. Raises ``ArithmeticError`` if ``most_steps`` do not suffice. A
+    matrix without cells gives 0.
     """
-    from tessera.session import cut_lineage
+    import numpy as np
 
-    cells = cut_lineage(g.cells)
-    vec = cut_lineage(cells.groupBy("i").agg(F.sum(F.abs("v")).alias("x")))
-    norm = vec.agg(F.sqrt(F.sum(F.col("x") * F.col("x")))).first()[0] or 0.0
-    if norm == 0.0:
+    cells = cut_lineage(m.cells.select("i", "j", F.col("v").cast("double").alias("v")))
+    start = cells.select("j").distinct().select("j", (uniform01(F.lit("start"), F.col("j")) - 0.5).alias("x"))
+    length = start.agg(F.sqrt(F.sum(F.col("x") * F.col("x")))).first()[0]
+    if not length:
         return 0.0
-    vec = vec.withColumn("x", F.col("x") / norm)
-    prev, cached = 0.0, []
-    for step in range(max_iter):
-        w = (
-            cells.join(vec.select(F.col("i").alias("j"), "x"), "j")
-            .groupBy("i")
-            .agg(F.sum(F.col("v") * F.col("x")).alias("x"))
-            .persist()
-        )
-        stats = w.join(vec.select("i", F.col("x").alias("x0")), "i", "left").agg(
-            F.sum(F.col("x") * F.coalesce(F.col("x0"), F.lit(0.0))).alias("rq"),
-            F.sum(F.col("x") * F.col("x")).alias("ss"),
-        ).first()
-        rq, ss = float(stats["rq"] or 0.0), float(stats["ss"] or 0.0)
-        cached.append(w)
-        if ss == 0.0:
-            break
-        vec = w.withColumn("x", F.col("x") / math.sqrt(ss))
-        if step % checkpoint_every == checkpoint_every - 1:
-            vec = cut_lineage(vec)
-            for old in cached:
-                old.unpersist()
-            cached = []
-        if step > 0 and abs(rq - prev) <= tol * abs(rq):
-            prev = rq
-            break
-        prev = rq
-    for old in cached:
-        old.unpersist()
-    return prev
+    state = start.select("j", (F.col("x") / length).alias("now"), F.lit(0.0).alias("before"))
+    diagonal: list[float] = []
+    beside: list[float] = []
+    for _ in range(most_steps):
+        turned = cells.join(state.select("j", "now"), "j").groupBy("i").agg(F.sum(F.col("v") * F.col("now")).alias("y"))
+        back = cells.join(turned, "i").groupBy("j").agg(F.sum(F.col("v") * F.col("y")).alias("next"))
+        state = cut_lineage(state.join(back, "j"))
+        diagonal.append(state.agg(F.sum(F.col("next") * F.col("now"))).first()[0])
+        rest = F.col("next") - diagonal[-1] * F.col("now") - (beside[-1] if beside else 0.0) * F.col("before")
+        length = state.agg(F.sqrt(F.sum(rest * rest))).first()[0]
+        values, vectors = np.linalg.eigh(np.diag(diagonal) + np.diag(beside, 1) + np.diag(beside, -1))
+        top, error = float(values[-1]), length * abs(vectors[-1, -1])
+        if len(values) > 1 and values[-1] > values[-2]:
+            error = min(error, error**2 / (values[-1] - values[-2]))
+        if error <= precision * top:
+            return top
+        beside.append(length)
+        state = state.select("j", (rest / length).alias("now"), F.col("now").alias("before"))
+    raise ArithmeticError(f"no eigenvalue to a precision of {precision} after {most_steps} steps")
 
 
 def product_nnz_estimate(a: Matrix, b: Matrix, lg_k: int = 12) -> DataFrame:

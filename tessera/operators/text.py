@@ -8,10 +8,13 @@ rather than one hot task. Tokenizing is a JVM regular expression followed by
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.tokenize import DELIMITER_RUN, ascii_words, delimiter_words
+from tessera.operators.joins import spread_join
 from tessera.operators.matrix import mirror_upper
 from tessera.session import cut_lineage
 
@@ -83,14 +86,13 @@ def cooccurrence(lines: DataFrame, text: str = "line", line_id: str = "line_id")
 
     A sparse self-product joined on the line: only the pairs with
     ``word1 <= word2`` are multiplied and summed (half the join output), then
-    mirrored in the same pass. Lines with thousands of words are split across tasks by
-    adaptive skew-join handling rather than handled by one task.
+    mirrored in the same pass. A line with thousands of words is split over tasks.
     """
     x = line_word_counts(lines, text, line_id)
     left = x.select(F.col(line_id).alias("l"), F.col("word").alias("word1"), F.col("c").alias("c1"))
     right = x.select(F.col(line_id).alias("l"), F.col("word").alias("word2"), F.col("c").alias("c2"))
     upper = (
-        left.join(right, "l")
+        spread_join(left, right, "l")
         .where(F.col("word1") <= F.col("word2"))
         .groupBy("word1", "word2")
         .agg(F.sum(F.col("c1") * F.col("c2")).alias("n"))
@@ -174,10 +176,18 @@ def distinct_words_estimate(lines: DataFrame, text: str = "line", rsd: float = 0
 def heavy_hitters(lines: DataFrame, support: float = 0.001, text: str = "line") -> DataFrame:
     """``word, n_est`` for words making up at least ``support`` of all occurrences.
 
-    Counts come from the distributed, spilling word-count aggregate (bounded
-    memory per task, partial counts before the shuffle); the total is one
-    scalar aggregate. The reported counts are exact.
+    One pass with a frequent-items sketch of fixed size, whatever the vocabulary. Estimates
+    are never too low, and too high by at most a tenth of ``support`` of all occurrences; so no
+    word with that share is missing, and none below nine tenths of it is reported. They are
+    exact while the distinct words fit the sketch.
     """
-    counts = cut_lineage(word_count(lines, text))  # tokenize once for the total and the filter
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.where(F.col("n") >= F.lit(support * total)).select("word", F.col("n").cast("double").alias("n_est"))
+    tracked = math.ceil(35 / support)  # the error is at most 3.5 / size of the sketch
+    most = math.ceil(2 / support)  # more words cannot reach nine tenths of the support
+    found = tokens(lines, text).agg(
+        F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count("*").alias("total")
+    )
+    return (
+        found.select("total", F.inline("top"))
+        .where(F.col("count") >= support * F.col("total"))
+        .select(F.col("item").alias("word"), F.col("count").cast("double").alias("n_est"))
+    )

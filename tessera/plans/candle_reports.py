@@ -82,7 +82,7 @@ def candles_in_ordered_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def candle_files_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly candles written as text lines in one folder per symbol, read back."""
     out = scratch_path(spark, "candle-lines")
-    write_candle_folders(C.candle_text(hourly_candles(spark, data_dir)), out, parts=8)
+    write_candle_folders(C.candle_text(hourly_candles(spark, data_dir)), out)
     return read_candle_folders(spark, out).select("symbol", "line")
 
 
@@ -165,7 +165,7 @@ def candle_job_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     from tessera.plans.jobs import read_candle_job_output, run_candles
 
     out = scratch_path(spark, "candle-job")
-    run_candles(read_table(spark, data_dir, "trades"), out, DEFAULT, parts=8)
+    run_candles(read_table(spark, data_dir, "trades"), out, DEFAULT)
     return read_candle_job_output(spark, out)
 
 

@@ -50,14 +50,14 @@ class CandleJobReport:
     out: str
 
 
-def run_candles(raw_trades: DataFrame, out: str, spec: C.CandleSpec = C.CandleSpec(), parts: int = 1) -> CandleJobReport:
+def run_candles(raw_trades: DataFrame, out: str, spec: C.CandleSpec = C.CandleSpec(), parts: int | None = None) -> CandleJobReport:
     """Candles of raw trade lines written as ``symbol,moment,o,h,l,c`` lines per symbol folder.
 
     Settings are checked first. Lines are ordered by symbol then moment across
-    ``parts`` ordered parts; ``out`` is replaced.
+    ``parts`` ordered parts (None: as many as the session's shuffles have); ``out`` is replaced.
     """
     spec.validate(raw_trades.sparkSession)
-    if parts < 1:
+    if parts is not None and parts < 1:
         raise ValueError("parts must be at least 1")
     # the reject count is gathered while the candles are written: one scan of the input
     seen = Observation("raw trade lines")

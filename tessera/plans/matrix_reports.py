@@ -121,7 +121,7 @@ def embeddings_gram(spark: SparkSession, data_dir: str) -> DataFrame:
     """``EᵀE`` of the integer-scaled embedding matrix (64 columns)."""
     emb = read_table(spark, data_dir, "embeddings").where(F.col("embedding").isNotNull())
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1000).cast("double"))
-    return M.gram_of_rows(emb, "vec_id", scaled)
+    return M.gram_of_rows_blocks(emb, scaled)
 
 
 # ---------------------------------------------------------------------------

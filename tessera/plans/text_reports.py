@@ -97,7 +97,7 @@ def document_word_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_lines_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts written as ``word<TAB>n`` lines to a new folder, read back as lines."""
     out = scratch_path(spark, "word-count-lines")
-    write_count_lines(word_counts(spark, data_dir), "word", out, parts=8)
+    write_count_lines(word_counts(spark, data_dir), "word", out)
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 

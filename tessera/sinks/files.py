@@ -25,15 +25,16 @@ def write_ordered_candles(candle_df: DataFrame, out: str, parts: int) -> None:
     sort_into_parts(candle_df, parts).write.mode("overwrite").parquet(out)
 
 
-def write_candle_folders(candle_text_df: DataFrame, out: str, parts: int) -> None:
+def write_candle_folders(candle_text_df: DataFrame, out: str, parts: int | None = None) -> None:
     """Write text candles as lines in ``out/symbol=<symbol>/``, replacing ``out``.
 
-    Lines are ordered by symbol then moment across the ``parts`` ordered
-    parts, so within each symbol folder the files in name order list the
+    Lines are ordered by symbol then moment across ``parts`` ordered parts (None:
+    as many as the session's shuffles have), so within each symbol folder the files in name order list the
     candles by moment. A busy symbol spans several parts instead of one.
     """
     lines = candle_text_df.select("symbol", "moment", candle_line(candle_text_df).alias("value"))
-    ordered = lines.repartitionByRange(parts, "symbol", "moment").sortWithinPartitions("symbol", "moment")
+    keys = ["symbol", "moment"]
+    ordered = lines.repartitionByRange(*([parts] if parts else []), *keys).sortWithinPartitions("symbol", "moment")
     writer = ordered.select("symbol", "value").write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("symbol").text(out)
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import collections
 
+import numpy as np
 import pytest
 
+from tessera.functions.draws import shuffled_places
 from tessera.operators import generate as G
 
 
@@ -90,3 +92,21 @@ def test_standin_matches_stored_row_counts(spark, sf001):
     assert len({(r.matrix, r.i, r.j) for r in out}) == len(out)
     shape = {r.matrix: r.n_cols for r in sizes.collect()}
     assert all(0 <= r.j < shape[r.matrix] and r.v != 0 for r in out)
+
+
+def test_positions_are_random(spark):
+    half = G.MatrixRequest(200, 200, sparsity=0.5, draw_key=3)
+    zeros = {(i, j) for i in range(200) for j in range(200)} - {(r.i, r.j) for r in G.generate(spark, half).collect()}
+    both = sum((i, j) in zeros and (i, j + 1) in zeros for i in range(200) for j in range(0, 200, 2))
+    assert 4700 <= both <= 5300  # of 20,000 pairs of neighbours, a quarter
+    row = spark.createDataFrame([("a", 0, j, float(j + 1)) for j in range(5)], "matrix string, i bigint, j bigint, v double")
+    sizes = spark.createDataFrame([("a", 1, 1000)], "matrix string, n_rows bigint, n_cols bigint")
+    columns = [r.j for r in sorted(G.standin_like(row, sizes).collect(), key=lambda r: r.j)]
+    assert len({b - a for a, b in zip(columns, columns[1:])}) > 2
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 10, 1001])
+def test_shuffle_is_one_to_one(size):
+    places = np.arange(size)
+    out = shuffled_places(places, np.full(size, size), np.full(size, -5))
+    assert sorted(out) == list(places)

@@ -75,8 +75,10 @@ def test_gram_eigen_and_nnz_estimate(spark):
     assert np.array_equal(dense_of(g), b.T @ b)
     lam = M.dominant_eigenvalue_of_gram(mat(spark, b))
     assert abs(lam - np.linalg.eigvalsh(b.T @ b)[-1]) <= 1e-6 * lam
-    lam_iter = M.dominant_eigenvalue_of_gram(mat(spark, b), dense_limit=0)
-    assert abs(lam_iter - lam) <= 1e-6 * lam
+    # its leading vector is at right angles to the vector of ones
+    assert abs(M.dominant_eigenvalue_of_gram(mat(spark, np.array([[1, -1], [1, 0], [0, 1]]))) - 3) <= 1e-6
+    with pytest.raises(ArithmeticError):
+        M.dominant_eigenvalue_of_gram(mat(spark, b), most_steps=1)
     a = rng.integers(1, 3, size=(40, 60)) * (rng.random((40, 60)) < 0.1)
     est = M.product_nnz_estimate(mat(spark, a), mat(spark, b)).first()
     exact = int(np.count_nonzero((a != 0).astype(int) @ (b != 0).astype(int)))
@@ -148,3 +150,12 @@ def test_product_job_counts_rejected_lines(spark, sf001):
     assert (product.n_rows, product.n_cols) == (20, 20) and product.cells.count() > 0
     with pytest.raises(ValueError):
         run_multiply_from_lines(entries, sizes, "a", "a", scratch_path(spark, "test-product-bad"))
+
+
+def test_unequal_rows_multiply_as_if_padded_with_zeros(spark):
+    rows = [([1.0],), ([2.0, None, 3.0],), (None,), ([],), ([4.0, 5.0],)]
+    df = spark.createDataFrame(rows, "vals array<double>").coalesce(1)
+    padded = np.array([[1, 0, 0], [2, 0, 3], [4, 5, 0]])
+    got = {(r.i, r.j): r.v for r in M.gram_of_rows_blocks(df, F.col("vals")).collect()}
+    want = padded.T @ padded
+    assert got == {(i, j): want[i, j] for i in range(3) for j in range(3) if want[i, j]}
