@@ -21,6 +21,7 @@ from tessera.operators import generate as G
 from tessera.operators import matrix as M
 from tessera.operators import text as X
 from tessera.operators import trades as T
+from tessera.session import cut_lineage
 from tessera.sinks.files import write_candle_folders, write_count_lines, write_matrix
 
 # ---------------------------------------------------------------------------
@@ -151,7 +152,7 @@ def run_multiply_from_lines(
     """The product job over raw cell lines: clean both operands, check shapes, multiply, write.
 
     Shapes are checked before anything is read or written. Rejected lines of
-    each operand are counted by an observation while the product is written,
+    each operand are counted by an observation while its clean cells are stored,
     so the cell lines are read once.
     """
     shape = M.shapes(sizes.where(F.col("matrix").isin(left, right)))
@@ -173,7 +174,9 @@ def run_multiply_from_lines(
         )
         watch = Observation(f"cell lines of {name}")
         observed = entries.where(F.col("matrix") == name).observe(watch, F.count_if(bad).alias("rejected"))
-        operands.append(M.clean_matrix(observed, sizes, name))
+        clean = M.clean_matrix(observed, sizes, name)
+        # Stored, for the product reads its operands twice and an observation counts every reading.
+        operands.append(M.Matrix(cut_lineage(clean.cells), clean.n_rows, clean.n_cols))
         seen.append(watch)
     run_multiply(operands[0], operands[1], out, groups)
     rejected = sum(int(w.get["rejected"]) for w in seen)
@@ -225,7 +228,6 @@ def run_candles_per_config(raw_trades: DataFrame, configs: DataFrame, out: str)
     the candles are materialised in the shared checkpoint folder, and each
     setting's candles are then written as ``num_reducers`` range-ordered parts.
     """
-    from tessera.session import cut_lineage
 
     checks = C.validate_configs(configs)
     valid_rows = configs.join(checks.where("valid"), "config_id").collect()
