@@ -228,7 +228,6 @@ def run_candles_per_config(raw_trades: DataFrame, configs: DataFrame, out: str)
     the candles are materialised in the shared checkpoint folder, and each
     setting's candles are then written as ``num_reducers`` range-ordered parts.
     """
-
     checks = C.validate_configs(configs)
     valid_rows = configs.join(checks.where("valid"), "config_id").collect()
     settings = C.config_rows_to_specs(valid_rows)
