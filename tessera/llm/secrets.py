@@ -8,7 +8,6 @@ parsed: private keys by their nested lengths, signed tokens by their header.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 from collections.abc import Iterator
@@ -24,8 +23,12 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 #: Three base64 parts: a header and claims, both JSON objects and so beginning with ``{"``, and a signature.
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]{5,}\.eyJ[A-Za-z0-9_-]*\.[A-Za-z0-9_-]*")
-#: Base64, which may be broken into lines, or hex in capitals.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/_-]{32,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+#: Lines of base64 or hex, the first of some length. Five hyphens are a frame around a key, not a part of it.
+ENCODED = re.compile(
+    r"(?<![A-Za-z0-9+/_])(?<!(?<!----)-)(?=[A-Za-z0-9+/_-]{32})"
+    r"(?:[A-Za-z0-9+/_]|-(?!----))+(?:\r?\n(?:[A-Za-z0-9+/_]|-(?!----))+)*={0,2}"
+)
+LINE = re.compile(r"\S+")
 
 #: Kinds of spans in the order in which those with the same start are listed.
 KINDS = ("assign", "access", "hex", "private_key", "signed_token")
@@ -65,25 +68,71 @@ def _is_der_key(data: bytes) -> bool:
     return (len(tags) >= 6 and set(tags) == {INTEGER}) or OCTETS in tags[1:3]
 
 
-def _is_ssh_key(data: bytes) -> bool:
-    """Whether ``data`` is a private key as OpenSSH stores it: its mark, then fields that each begin with their length."""
+def _ssh_size(data: bytes) -> int | None:
+    """The size of the private key that ``data`` begins with, if OpenSSH stored one there.
+
+    After its mark come fields that each begin with their length: three on how it is
+    encrypted, and after the number of keys their public parts and one private part.
+    """
     if not data.startswith(SSH_MAGIC):
-        return False
+        return None
     at = len(SSH_MAGIC)
-    for _ in range(3):  # cipher, key derivation and its options
+    for _ in range(3):
         at += 4 + int.from_bytes(data[at : at + 4], "big")
-    return at + 4 <= len(data) and 1 <= int.from_bytes(data[at : at + 4], "big") <= 1000
-
-
-def _decoded(text: str) -> Iterator[bytes]:
-    """What a run of characters may stand for, as hex and as base64 of either alphabet."""
-    plain = "".join(text.split()).rstrip("=")
-    if len(plain) % 2 == 0 and re.fullmatch(r"[0-9A-Fa-f]+", plain):
-        yield bytes.fromhex(plain)
-    try:
-        yield base64.b64decode(plain + "=" * (-len(plain) % 4), altchars=b"-_" if re.search("[-_]", plain) else None)
-    except binascii.Error:
-        return
+    keys = int.from_bytes(data[at : at + 4], "big")
+    if at + 4 > len(data) or not 1 <= keys <= 1000:
+        return None
+    at += 4
+    for _ in range(keys + 1):
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+    return at
+
+
+def _decoded(text: str, width: int) -> bytes:
+    """The bytes of ``text``, in which ``width`` characters stand for three: 6 in hex, 4 in base64 of either alphabet."""
+    if width == 6:
+        return bytes.fromhex(text[: len(text) // 2 * 2]) if re.fullmatch(r"[0-9A-Fa-f]+", text) else b""
+    text = text[: len(text) - (len(text) % 4 == 1)]
+    return base64.b64decode(text + "=" * (-len(text) % 4), altchars=b"-_")
+
+
+def _last_line(lines: list[str], first: int) -> int | None:
+    """The number of the line with which the private key that begins with line ``first`` ends, if there is one."""
+    for width in (6, 4):
+        head = _decoded(lines[first][:32], width)
+        if head.startswith(SSH_MAGIC):
+            size = _ssh_size(_decoded("".join(lines[first:]), width))
+        elif head[:1] == bytes([SEQUENCE]):
+            # The outer length says how long the key is, whatever follows it.
+            more = head[1] & 0x7F if head[1] >= 0x80 else 0
+            size = 2 + more + int.from_bytes(head[2 : 2 + more], "big") if more else 2 + head[1]
+            if more > 4:
+                continue
+        else:
+            continue
+        if size is None:
+            continue
+        last, length = first, len(lines[first])
+        while length < -(-size * width // 3) and last + 1 < len(lines):
+            last += 1
+            length += len(lines[last])
+        if head.startswith(SSH_MAGIC) or _is_der_key(_decoded("".join(lines[first : last + 1]), width)):
+            return last
+    return None
+
+
+def private_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every private key in ``text``. A key begins and ends with a line of its encoding."""
+    for run in ENCODED.finditer(text):
+        places = [m.span() for m in LINE.finditer(text, *run.span())]
+        lines = [text[start:end].rstrip("=") for start, end in places]
+        k = 0
+        while k < len(lines):
+            last = _last_line(lines, k) if len(lines[k]) >= 32 else None
+            if last is not None:
+                yield places[k][0], places[last][1]
+                k = last
+            k += 1
 
 
 def _is_signed_token(text: str) -> bool:
@@ -101,9 +150,7 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     spans = [("assign", *m.span()) for m in ASSIGNED.finditer(text) if m.end(2) - m.start(2) >= 12]
     spans += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    for m in ENCODED.finditer(text):
-        if any(_is_der_key(data) or _is_ssh_key(data) for data in _decoded(m[0])):
-            spans.append(("private_key", *m.span()))
+    spans += [("private_key", *span) for span in private_keys(text)]
     spans += [("signed_token", *m.span()) for m in SIGNED_TOKEN.finditer(text) if _is_signed_token(m[0])]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
