@@ -39,6 +39,9 @@ SCRIPTS = {
     "greek": ("βγδκλμνπρστφ", "αειου", "ος", "α"),
 }
 
+#: Attempts at a name before it gets another syllable.
+ATTEMPTS = 3
+
 
 def _draw(seed: Column, at: Column, size: Column) -> Column:
     """A number below ``size`` from the hex digits of ``seed`` and a position."""
@@ -64,12 +67,15 @@ def _scrambled(text: Column, seed: Column) -> Column:
 
 
 def _name(value: Column, kind: Column, seed: Column) -> Column:
-    """A name of the same script and about the same length, with the ending of its gender."""
+    """A name of the same script and about the same length, with the ending of its gender.
+
+    It gets a syllable longer with every few attempts, so that free names never run out.
+    """
 
     def of(script: str) -> Column:
         consonants, vowels, male, female = SCRIPTS[script]
         syllables = F.transform(
-            F.sequence(F.lit(1), F.greatest(F.lit(2), F.floor(F.length(value) / 2).cast("int"))),
+            F.sequence(F.lit(1), F.greatest(F.lit(2), F.floor(F.length(value) / 2).cast("int")) + F.floor(F.col("attempt") / ATTEMPTS).cast("int")),
             lambda at: F.concat(_one_of(consonants, seed, at), _one_of(vowels, seed, at + 1000)),
         )
         stem = F.initcap(F.array_join(syllables, ""))
