@@ -1,7 +1,8 @@
 """Personal data replaced by made-up data of the same kind.
 
 E-mail addresses, phone and card numbers, network addresses and names after a title get
-surrogates that a secret key determines. The same person or number gets the same
+surrogates that a secret key determines, and a name also where the same text repeats it
+without a title. The same person or number gets the same
 surrogate everywhere, different ones never share one, and script, gender, length and
 punctuation stay as they were. All of it is DataFrame code.
 """
@@ -23,7 +24,7 @@ NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
 PATTERNS: dict[str, str] = {
     "email": r"[\w.+-]{1,64}+@[\w-]++(?:\.[\w-]++)+",
     "address": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)",
+    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d|[.-]\d)",
     "card": r"[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?!\w)",
     "male": rf"(?=\p{{Lu}})(?<=\b(?:{MALE_TITLES})\.? ){NAME}(?= {NAME})",
     "female": rf"(?=\p{{Lu}})(?<=\b(?:{FEMALE_TITLES})\.? ){NAME}(?= {NAME})",
@@ -31,6 +32,11 @@ PATTERNS: dict[str, str] = {
 }
 #: Nothing begins within a word or number, which most places in a text rule out at once.
 ANY = r"(?<![\p{L}\p{N}_.+-])(?:" + "|".join(f"({pattern})" for pattern in PATTERNS.values()) + ")"
+#: The same, and last any capitalised word, which may repeat a name of the text.
+ANY_OR_WORD = f"{ANY[:-1]}|({NAME}))"
+NAMES = ("male", "female", "family")
+#: What may follow a name within its pattern.
+ENDING = "(?:['’]s|['’-]+)$"
 
 #: Letters for made-up names by script: consonants, vowels, and the endings of male and female given names.
 SCRIPTS = {
@@ -158,6 +164,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     the same surrogate in all documents, however it is punctuated; the same ``key`` gives the
     same surrogates again unless new values collide with old ones.
 
+    A name after a title is replaced wherever the text has it as a capitalised word.
+
     A null text stays null with nothing replaced. Repeated rows are treated alike, ids may be
     null, and other columns are ignored, whatever their names. An empty table stays empty.
     """
@@ -165,11 +173,12 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     affected = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
     dirty = rows.where(affected).withColumn("digest", F.sha2("text", 256))
 
-    groups = F.arrays_zip(*[F.regexp_extract_all("text", F.lit(ANY), F.lit(k + 1)).alias(kind) for k, kind in enumerate(PATTERNS)])
+    kinds = [*PATTERNS, "word"]
+    groups = F.arrays_zip(*[F.regexp_extract_all("text", F.lit(ANY_OR_WORD), F.lit(k + 1)).alias(kind) for k, kind in enumerate(kinds)])
 
     def recognised(found: Column) -> Column:
-        kind = F.coalesce(*[F.when(found[name] != "", F.lit(name)) for name in PATTERNS])
-        return F.struct(kind.alias("kind"), F.concat(*[found[name] for name in PATTERNS]).alias("original"))
+        kind = F.coalesce(*[F.when(found[name] != "", F.lit(name)) for name in kinds])
+        return F.struct(kind.alias("kind"), F.concat(*[found[name] for name in kinds]).alias("original"))
 
     entities = (
         dirty.dropDuplicates(["digest"])
@@ -179,18 +188,30 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     plain = (
         F.when(F.col("kind").isin("phone", "card"), F.regexp_replace("original", "[^0-9]", ""))
         .when(F.col("kind") == "email", F.lower("original"))
+        .when(F.col("kind").isin(*NAMES, "word"), F.regexp_replace("original", ENDING, ""))
         .otherwise(F.col("original"))
     )
     entities = cut_lineage(entities.withColumn("value", plain))
+    words, entities = entities.where("kind = 'word'").drop("kind"), entities.where("kind <> 'word'")
+    # A word that is both is taken for the family name.
+    names = entities.where(F.col("kind").isin(*NAMES)).groupBy("digest", "value").agg(F.min("kind").alias("kind"))
+    words = words.join(names, ["digest", "value"], "left")
     surrogates = _distinct_surrogates(entities.select("kind", "value").distinct(), key)
-    shown = F.when(F.col("kind").isin("phone", "card"), _in_format(F.col("original"), F.col("surrogate"))).otherwise(F.col("surrogate"))
+    shown = (
+        F.when(F.col("kind").isin("phone", "card"), _in_format(F.col("original"), F.col("surrogate")))
+        .when(F.col("kind").isin(*NAMES), F.concat("surrogate", F.regexp_extract("original", ENDING, 0)))
+        .otherwise(F.col("surrogate"))
+    )
+    replaced = entities.unionByName(words.where("kind is not null")).join(surrogates, ["kind", "value"])
+    other = words.where("kind is null").select("digest", "at", F.col("original").alias("shown"), F.lit(0).alias("new"))
     by_text = (
-        entities.join(surrogates, ["kind", "value"])
+        replaced.select("digest", "at", shown.alias("shown"), F.lit(1).alias("new"))
+        .unionByName(other)
         .groupBy("digest")
-        .agg(F.sort_array(F.collect_list(F.struct("at", shown.alias("shown")))).alias("found"))
+        .agg(F.sort_array(F.collect_list(F.struct("at", "shown"))).alias("found"), F.sum("new").cast("int").alias("n_replaced"))
     )
     # Stored, so that adaptive execution can split the copies of a very common text.
-    by_text = cut_lineage(by_text.select("digest", F.col("found.shown").alias("shown")))
-    pieces = F.zip_with(F.split("text", ANY, -1), "shown", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
-    replaced = dirty.join(by_text, "digest").select("doc_id", F.array_join(pieces, "").alias("text"), F.size("shown").alias("n_replaced"))
+    by_text = cut_lineage(by_text.select("digest", F.col("found.shown").alias("shown"), "n_replaced"))
+    pieces = F.zip_with(F.split("text", ANY_OR_WORD, -1), "shown", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
+    replaced = dirty.join(by_text, "digest").select("doc_id", F.array_join(pieces, "").alias("text"), "n_replaced")
     return rows.where(~affected).select("doc_id", "text", F.lit(0).alias("n_replaced")).unionByName(replaced)
