@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 from tessera.llm.licence_texts import LICENCES
 
 WORD = re.compile(r"[^\W_]+")
-COPYRIGHT_LINE = re.compile(r"\W*(copyright\b|\(c\)|©)")
+COPYRIGHT = re.compile(r"\W*(?:copyright\b|\(c\)|©)[\s:]*", re.IGNORECASE)
+#: What follows in a copyright line: the mark again, a year or a place for one, or "by".
+MARKED = re.compile(r"copyright\b|\(c\)|©|\d{4}|[<\[{]|by\b", re.IGNORECASE)
+#: Words that follow where a sentence about copyright, or an item (c) of a list, was wrapped; else a capital begins a holder.
+SENTENCE = re.compile(
+    r"(?:and|or|notices?|holders?|owners?|licen[sc]es?|laws?|statements?|interests?|treaty|treaties|rights?|protection|"
+    r"in|is|to|of|on|for|as|you|if|any|disclaimers?|permission|infringement|status)\b",
+    re.IGNORECASE,
+)
+RESERVED = "all rights reserved"
 #: Spellings that count as one, as in the public matching guidelines for licence lists.
 EQUIVALENT = {
     "acknowledgement": "acknowledgment",
@@ -62,14 +71,32 @@ EQUIVALENT = {
 }
 
 
+def is_copyright_line(line: str) -> bool:
+    """Whether a line names a holder or year of copyright, and is not part of a sentence about it."""
+    found = COPYRIGHT.match(line)
+    if not found:
+        return False
+    rest = line[found.end() :]
+    return "©" in found[0] or bool(MARKED.match(rest)) or (rest[:1].isupper() and not SENTENCE.match(rest))
+
+
 def canonical_lines(text: str) -> list[str]:
     """The canonical form of every line of a text; lines without words and copyright lines are empty."""
     return [
-        "" if COPYRIGHT_LINE.match(line) else " ".join([EQUIVALENT.get(w, w) for w in WORD.findall(line)])
-        for line in text.lower().split("\n")
+        "" if is_copyright_line(line) else " ".join([EQUIVALENT.get(w, w) for w in WORD.findall(line.lower())])
+        for line in text.split("\n")
     ]
 
 
+def canonical_text(text: str, lines: list[str]) -> str:
+    """The canonical form of a whole text, given that of its lines: without "All rights reserved" below a copyright line."""
+    if RESERVED in lines:
+        raw = text.split("\n")
+        kept = [line for k, line in enumerate(lines) if line != RESERVED or k == 0 or not is_copyright_line(raw[k - 1])]
+        lines = kept if any(kept) else lines
+    return " ".join([line for line in lines if line])
+
+
 def _digests(texts: DataFrame) -> DataFrame:
     """``id``, ``digest`` (128 bits, as text) and ``whole`` of every text and of each of its lines."""
 
@@ -77,9 +104,10 @@ def _digests(texts: DataFrame) -> DataFrame:
         for batch in batches:
             rows, digests, whole = [], [], []
             for row, text in enumerate(batch.column(1)):
-                lines = [line for line in canonical_lines(text.as_py()) if line]
+                canonical = canonical_lines(text.as_py())
+                lines = [line for line in canonical if line]
                 if lines:
-                    parts = [" ".join(lines), *lines]
+                    parts = [canonical_text(text.as_py(), canonical), *lines]
                     digests += map(xxhash.xxh3_128_hexdigest, parts)
                     rows += [row] * len(parts)
                     whole += [True] + [False] * len(lines)
