@@ -1,4 +1,9 @@
-"""Texts of short public licences and of the usual one-line notices, for looking up by digest."""
+"""Texts of public licences and of the usual one-line notices, for looking up by digest.
+
+Long licences are files of the folder ``full_licences``, named by their identifiers.
+"""
+
+import pkgutil
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -20,6 +25,37 @@ BSD_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names o
 
 BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+#: Licences with a file of their own.
+LONG = (
+    "Apache-2.0",
+    "Artistic-1.0-Perl",
+    "BSD-3-Clause",
+    "CC0-1.0",
+    "GFDL-1.2",
+    "GFDL-1.3",
+    "GPL-1.0",
+    "GPL-2.0",
+    "GPL-3.0",
+    "LGPL-2.0",
+    "LGPL-2.1",
+    "LGPL-3.0",
+    "MPL-1.1",
+    "MPL-2.0",
+)
+#: What follows this line says how to apply the licence, and is often left out.
+END = "END OF TERMS AND CONDITIONS"
+
+
+def long_licences() -> list[tuple[str, str]]:
+    """Identifier and text of the long licences, also without what follows their terms."""
+    found = []
+    for name in LONG:
+        text = pkgutil.get_data("tessera.llm", f"full_licences/{name}.txt").decode()
+        terms, end, _ = text.partition(END)
+        found += [(name, text), (name, terms + end), (name, terms)] if end else [(name, text)]
+    return found
+
+
 #: Licence identifier and text.
 LICENCES: tuple[tuple[str, str], ...] = (
     ("MIT", MIT),

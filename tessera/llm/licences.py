@@ -15,16 +15,16 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.licence_texts import LICENCES
+from tessera.llm.licence_texts import LICENCES, long_licences
 
 WORD = re.compile(r"[^\W_]+")
 COPYRIGHT = re.compile(r"\W*(?:copyright\b|\(c\)|©)[\s:]*", re.IGNORECASE)
 #: What follows in a copyright line: the mark again, a year or a place for one, or "by".
 MARKED = re.compile(r"copyright\b|\(c\)|©|\d{4}|[<\[{]|by\b", re.IGNORECASE)
-#: Words that follow where a sentence about copyright, or an item (c) of a list, was wrapped; else a capital begins a holder.
+#: Words that follow where a sentence about copyright was wrapped; else a capital begins a holder.
 SENTENCE = re.compile(
     r"(?:and|or|notices?|holders?|owners?|licen[sc]es?|laws?|statements?|interests?|treaty|treaties|rights?|protection|"
-    r"in|is|to|of|on|for|as|you|if|any|disclaimers?|permission|infringement|status)\b",
+    r"in|is|to|of|on|for|as|disclaimers?|permission|infringement|status)\b",
     re.IGNORECASE,
 )
 RESERVED = "all rights reserved"
@@ -45,6 +45,7 @@ EQUIVALENT = {
     "favourite": "favorite",
     "fulfil": "fulfill",
     "fulfilment": "fulfillment",
+    "https": "http",
     "initialise": "initialize",
     "judgement": "judgment",
     "labelling": "labeling",
@@ -77,7 +78,10 @@ def is_copyright_line(line: str) -> bool:
     if not found:
         return False
     rest = line[found.end() :]
-    return "©" in found[0] or bool(MARKED.match(rest)) or (rest[:1].isupper() and not SENTENCE.match(rest))
+    if "©" in found[0] or MARKED.match(rest):
+        return True
+    # Without a year, (c) is an item of a list; in a line of capitals only, they do not show a holder.
+    return "copyright" in found[0].lower() and rest[:1].isupper() and not line.isupper() and not SENTENCE.match(rest)
 
 
 def canonical_lines(text: str) -> list[str]:
@@ -121,7 +125,7 @@ def _digests(texts: DataFrame) -> DataFrame:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """``licence`` and ``text`` of the licences that come with the library."""
-    return spark.createDataFrame(list(LICENCES), "licence string, text string")
+    return spark.createDataFrame([*LICENCES, *long_licences()], "licence string, text string")
 
 
 def find_licences(
