@@ -107,7 +107,8 @@ def tiled_words(item: list[str], fragments: list[list[str]], least: int) -> int:
 def _stretches(texts: DataFrame, width: int, known_bits: np.ndarray | None) -> DataFrame:
     """For every text with a seed in the filter: its ``seeds`` and the ``fragments`` they span.
 
-    ``texts`` has the columns id and text; without a filter, every seed counts.
+    ``texts`` has the columns id and text; without a filter, every seed counts,
+    as often as the text has it.
     """
     shared = None if known_bits is None else texts.sparkSession.sparkContext.broadcast(known_bits)
 
@@ -130,7 +131,7 @@ def _stretches(texts: DataFrame, width: int, known_bits: np.ndarray | None) -> D
                 breaks = np.flatnonzero(np.diff(at) > width) + 1
                 starts, ends = at[np.append(0, breaks)], at[np.append(breaks - 1, len(at) - 1)] + width
                 ids.append(row)
-                hashes.append(np.unique(rolled[at]).view(np.int64))
+                hashes.append((rolled if shared is None else np.unique(rolled[at])).view(np.int64))
                 fragments.append([tokens[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
             columns = [
                 pa.array(ids, batch.column(0).type),
@@ -174,12 +175,13 @@ def find_benchmark_leaks(
     hits = cut_lineage(hits)
 
     wanted = items.select("item_key", F.size("item").alias("n_words"), F.explode("seeds").alias("seed"))
-    # A seed covers as many words as it is long, so pairs with too few shared seeds need no tiling.
+    wanted = wanted.groupBy("item_key", "n_words", "seed").agg(F.count("*").alias("places"))
+    # A seed covers as many words as it is long at each of its places, so pairs with too few shared seeds need no tiling.
     pairs = (
         hits.select("key", F.explode("seeds").alias("seed"))
         .join(wanted, "seed")
         .groupBy("key", "item_key")
-        .agg(F.count("*").alias("shared"), F.first("n_words").alias("n_words"))
+        .agg(F.sum("places").alias("shared"), F.first("n_words").alias("n_words"))
         .where(F.col("shared") * least_words >= F.col("n_words") * coverage)
         .select("key", "item_key")
     )
