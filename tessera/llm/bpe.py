@@ -187,7 +187,7 @@ def encode_documents(
     ``vocabulary`` is the path of the vocabulary file on the machine that starts the job;
     its content, a few megabytes, travels with the tasks. Returns ``doc_id``, ``n_tokens``,
     ``ids_sha256`` (of the decimal ids joined by spaces) and ``decoded_sha256`` (of the
-    tokens joined by spaces), and with ``keep_ids`` the ids themselves as ``token_ids``.
+    tokens that the ids stand for, joined by spaces), and with ``keep_ids`` the ids themselves as ``token_ids``.
 
     A null text counts as empty, and an empty text has no tokens. Repeated rows give
     repeated results; other columns of ``docs`` are ignored, whatever their names.
@@ -203,7 +203,10 @@ def encode_documents(
                 ids = " ".join([piece[1] for piece in found])
                 counts.append(sum([piece[0] for piece in found]))
                 ids_digests.append(hashlib.sha256(ids.encode()).hexdigest())
-                text_digests.append(hashlib.sha256(" ".join([piece[2] for piece in found]).encode()).hexdigest())
+                decoded = hashlib.sha256()
+                for piece in bpe.spaced(map(int, ids.split())):
+                    decoded.update(piece.encode())
+                text_digests.append(decoded.hexdigest())
                 if keep_ids:
                     all_ids.append([int(i) for i in ids.split()])
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string())]
