@@ -10,11 +10,13 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.llm import (
     bpe,
     decontaminate,
     exact_copies,
+    fill_in_middle,
     fuzzy_lines,
     licences,
     repeated_passages,
@@ -85,3 +87,11 @@ def exact_copy_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of 200 bytes or more that repeat."""
     return repeated_passages.drop_repeated_passages(read_table(spark, data_dir, "documents"), keep_text=False)
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for training on its middle, with digests of the new and the restored text."""
+    moved = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), "restored_sha256"
+    )
