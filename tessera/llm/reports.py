@@ -19,6 +19,7 @@ from tessera.llm import (
     fill_in_middle,
     fuzzy_lines,
     licences,
+    ngram_join,
     repeated_passages,
     secrets,
     simhash,
@@ -95,3 +96,8 @@ def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return moved.select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), "restored_sha256"
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of shingles and group of similar documents of every document."""
+    return ngram_join.similar_groups(read_table(spark, data_dir, "documents"))
