@@ -20,6 +20,7 @@ from tessera.llm import (
     fuzzy_lines,
     licences,
     ngram_join,
+    phrases,
     repeated_passages,
     secrets,
     simhash,
@@ -101,3 +102,8 @@ def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of shingles and group of similar documents of every document."""
     return ngram_join.similar_groups(read_table(spark, data_dir, "documents"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language in the documents whose words belong together."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
