@@ -24,6 +24,10 @@ from tessera.session import cut_lineage
 FREQUENT = 50
 #: Frequent tokens of a set that form pairs with each other, about: it bounds the pairs of a long text.
 GROUP_TOKENS = 64
+#: One of so many hashes is counted to find the sets that can have a similar one at all.
+SAMPLED = 4
+#: Tables of ids with so many rows, about 20 MB, are sent to all tasks instead of shuffling token lists to them.
+SENT_ROWS = 1 << 20
 #: An odd number that spreads hashes over all bits.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -35,9 +39,13 @@ def shingle_set(text: bytes, words: int) -> np.ndarray:
     words than ``words`` is one shingle; a text without words has none.
     """
     found = text.lower().split()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
     width = min(words, len(found))
-    shingles = {b" ".join(found[k : k + width]) for k in range(len(found) - width + 1)} if found else ()
-    return np.unique(np.fromiter(map(xxhash.xxh3_64_intdigest, shingles), np.uint64, len(shingles)))
+    shingles = np.zeros(len(found) - width + 1 if found else 0, np.uint64)
+    for k in range(width):
+        shingles = (shingles ^ hashes[k : k + len(shingles)]) * SPREAD
+        shingles ^= shingles >> np.uint64(32)
+    return np.unique(shingles)
 
 
 def _spare(size: int, percent: int) -> int:
@@ -95,13 +103,15 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64)))
 
 
-def _sets(texts: DataFrame, words: int, percent: int, whole: bool) -> DataFrame:
+def _sets(texts: DataFrame, words: int, whole: bool) -> DataFrame:
     """``doc_id``, ``size``, ``digest`` and ``tokens`` of every text's set.
 
-    The tokens are the set, or without ``whole`` only those that decide whether a similar
-    set can exist at all. The digest, of 128 bits, is null for an empty set.
+    The tokens are the set, or without ``whole`` those with the lowest hashes, one in
+    ``SAMPLED``. The digest, of 128 bits, is null for an empty set.
     """
 
+    lowest = np.uint64((1 << 64) // SAMPLED)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start, held = 0, 0
@@ -110,7 +120,7 @@ def _sets(texts: DataFrame, words: int, percent: int, whole: bool) -> DataFrame:
                 found = shingle_set(text.as_py(), words)
                 sizes.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                tokens.append(found if whole else found[: _spare(len(found), percent) + 1].copy())
+                tokens.append(found if whole else found[: np.searchsorted(found, lowest)].copy())
                 held += len(tokens[-1])
                 if held < 1 << 20 and row < batch.num_rows - 1:
                     continue
@@ -148,18 +158,20 @@ def _keyed(sets: DataFrame, percent: int, frequent: int) -> DataFrame:
     return rows.mapInArrow(keyed, f"key bigint, node {kind}, size bigint, own bigint")
 
 
+def _sent_if_small(ids: DataFrame) -> DataFrame:
+    """The stored table ``ids``, to be broadcast if it is small."""
+    return F.broadcast(ids) if ids.limit(SENT_ROWS + 1).count() <= SENT_ROWS else ids
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``node`` and ``other`` whose whole sets are similar enough."""
-    first = sets.select("node", "size", "tokens")
+    pairs = cut_lineage(pairs.distinct())
+    first = sets.select("node", "size", "tokens").join(_sent_if_small(pairs), "node")
     second = sets.select(F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("tokens").alias("other_tokens"))
+    second = second.join(_sent_if_small(cut_lineage(pairs.select("other").distinct())), "other", "left_semi")
     common = F.size(F.array_intersect("tokens", "other_tokens"))
-    return (
-        cut_lineage(pairs.distinct())
-        .join(first, "node")
-        .join(second, "other")
-        .where(100 * common >= percent * (F.col("size") + F.col("other_size") - common))
-        .select("node", "other")
-    )
+    similar = 100 * common >= percent * (F.col("size") + F.col("other_size") - common)
+    return first.join(second, "other").where(similar).select("node", "other")
 
 
 def _linked(keyed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -220,19 +232,23 @@ def similar_groups(
     whatever their names. Shingles are compared by 64-bit hashes.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    prefixes = cut_lineage(_sets(texts, words, percent, whole=False))
-    with_words = prefixes.where("doc_id is not null and digest is not null")
+    samples = cut_lineage(_sets(texts, words, whole=False))
+    with_words = samples.where("doc_id is not null and digest is not null")
     # Equal sets are one node, named by its smallest id.
-    nodes = cut_lineage(with_words.groupBy("digest").agg(F.min("doc_id").alias("node")))
-    tokens = with_words.join(nodes, "digest").where("doc_id = node").select("node", F.explode("tokens").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    # Only these can have a partner; all others drop out before their whole sets are shuffled.
-    hopeful = tokens.join(shared.select("token"), "token", "left_semi").select(F.col("node").alias("doc_id")).distinct()
-    again = texts.join(cut_lineage(hopeful), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = cut_lineage(_sets(again, words, percent, whole=True).withColumnRenamed("doc_id", "node"))
+    nodes = cut_lineage(with_words.groupBy("digest").agg(F.min("doc_id").alias("node"), F.min("size").alias("size")))
+    # A set with more tokens of its own than a similar one can lack has no partner. Most drop
+    # out here, before whole sets are shuffled.
+    tokens = with_words.select(F.xxhash64("digest").alias("mark"), F.explode("tokens").alias("token"))
+    single = tokens.groupBy("token").agg(F.min("mark").alias("mark"), F.max("mark").alias("last")).where("mark = last")
+    own = single.groupBy("mark").agg(F.count("*").alias("own"))
+    spare = F.floor(F.col("size") * (100 - percent) / 100)
+    hopeful = nodes.withColumn("mark", F.xxhash64("digest")).join(own, "mark", "left").where(F.coalesce("own", F.lit(0)) <= spare)
+    hopeful = cut_lineage(hopeful.select(F.col("node").alias("doc_id")))
+    again = texts.join(_sent_if_small(hopeful), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = cut_lineage(_sets(again, words, whole=True).withColumnRenamed("doc_id", "node"))
     components = connected_components(_linked(_keyed(sets, percent, frequent), sets, percent))
     labels = nodes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
-    return prefixes.join(labels, "digest", "left").select(
+    return samples.join(labels, "digest", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),

@@ -15,6 +15,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,9 +25,11 @@ from tessera.operators.text import dense_rank_by
 from tessera.session import scratch_path
 
 #: Words of a shard, about: a shard ends with the text that reaches it.
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 1 << 22
 #: Words of the corpus for each range of merged n-grams, which bounds the memory of a merge.
 RANGE_WORDS = 1 << 22
+#: Frequent words of so many bytes are sent to all tasks; more are joined with the words of each shard.
+SENT_BYTES = 1 << 25
 #: Marks a position at which a frequent n-gram of the last length starts.
 STARTS = np.uint32(1 << 31)
 #: Ends a piece. No UTF-8 text has this byte.
@@ -43,11 +46,13 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def _packed(codes: np.ndarray) -> bytes:
-    return pa.compress(codes.tobytes(), "zstd", asbytes=True)
+    """Compressed, with the low bytes of all codes first, then the next ones."""
+    return pa.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(row: dict) -> np.ndarray:
-    return np.frombuffer(pa.decompress(row["codes"], 4 * row["size"], "zstd"), np.uint32)
+    planes = np.frombuffer(pa.decompress(row["codes"], 4 * row["size"], "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
 
 
 SHARD = "shard bigint, size bigint, codes binary"
@@ -93,21 +98,36 @@ def _shard_row(shard: int, codes: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(row, pa.schema([("shard", pa.int64()), ("size", pa.int64()), ("codes", pa.binary())]))
 
 
-def _with_word_ids(shards: DataFrame, entries: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _with_word_ids(shards: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Shards with the ids of frequent words; all others end a piece, for no frequent phrase has them."""
-    ids = entries.join(vocabulary, (entries["lang"] == vocabulary["lang"]) & (entries["word"] == vocabulary["word"]))
-    ids = ids.groupBy("shard").agg(F.collect_list(F.struct("number", "id")).alias("ids"))
+    word = F.concat_ws("\t", "lang", "word")
+    size = vocabulary.agg(F.sum(F.octet_length(word) + 16)).first()[0]
+    if size <= SENT_BYTES:
+        # Sent in order of their ids, which are then their places.
+        known = vocabulary.orderBy("id").select(word.alias("word")).toArrow()["word"].combine_chunks()
+        sent = shards.sparkSession.sparkContext.broadcast(known)
+        words = F.transform("words", lambda w: F.concat_ws("\t", w["lang"], w["word"]))
+        rows = shards.select("shard", "size", "codes", words.alias("words"))
+    else:
+        sent = None
+        entries = shards.select("shard", F.posexplode("words").alias("number", "entry")).select("shard", "number", "entry.lang", "entry.word")
+        ids = entries.join(vocabulary, ["lang", "word"]).groupBy("shard").agg(F.collect_list(F.struct("number", "id")))
+        rows = shards.select("shard", "size", "codes").join(ids, "shard")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                row = batch.slice(k, 1).select([0, 1, 2]).to_pylist()[0]
-                codes, pairs = _unpacked(row), batch.column(3)[k].values
-                new = np.zeros(int(codes.max()) + 1, np.uint32)
-                new[pairs.field("number").to_numpy()] = pairs.field("id").to_numpy().astype(np.uint32) | STARTS
-                yield _shard_row(row["shard"], new[codes])
+                row, words = batch.slice(k, 1).select([0, 1, 2]).to_pylist()[0], batch.column(3)[k].values
+                codes = _unpacked(row)
+                ids = np.zeros(int(codes.max()) + 1, np.uint32)
+                if sent is None:
+                    ids[words.field(0).to_numpy() + 1] = words.field(1).to_numpy().astype(np.uint32) | STARTS
+                else:
+                    places = pc.fill_null(pc.index_in(words, value_set=sent.value), -1).to_numpy()
+                    ids[1:] = np.where(places < 0, 0, places + 1).astype(np.uint32) | np.where(places < 0, np.uint32(0), STARTS)
+                yield _shard_row(row["shard"], ids[codes])
 
-    return shards.select("shard", "size", "codes").join(ids, "shard").mapInArrow(read, SHARD)
+    return rows.mapInArrow(read, SHARD)
 
 
 def _windows(codes: np.ndarray, packing: Packing) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -210,9 +230,7 @@ def frequent_phrases(texts: DataFrame, longest: int, min_count: int) -> tuple[Da
     words and more (``ids``, ``n``).
     """
     shards = _stored(_shards(texts), "phrase-shards")
-    entries = shards.select("shard", F.posexplode("words").alias("number", "entry")).select(
-        "shard", (F.col("number") + 1).alias("number"), "entry.*"
-    )
+    entries = shards.select(F.explode("words").alias("entry")).select("entry.*")
     totals = entries.groupBy("lang").agg(F.sum("n").alias("n"))
     counts = entries.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     vocabulary = _stored(
@@ -224,7 +242,7 @@ def frequent_phrases(texts: DataFrame, longest: int, min_count: int) -> tuple[Da
     if not words:
         return totals, vocabulary, phrases
     range_bits = (words // RANGE_WORDS).bit_length()
-    state = _stored(_with_word_ids(shards, entries.drop("n"), vocabulary.select("id", "lang", "word")), "phrase-codes")
+    state = _stored(_with_word_ids(shards, vocabulary.select("id", "lang", "word")), "phrase-codes")
     for length in range(2, longest + 1):
         packing = Packing(length, int(size).bit_length())
         merged = _stored(_merged_filters(state, packing, range_bits, min_count), "phrase-counts")

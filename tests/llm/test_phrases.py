@@ -51,7 +51,8 @@ def test_phrases_match_plain_counting(spark, monkeypatch, shard_words):
     ]
     rows += [("en", "new york city hall is in new york city hall. " * 9), ("en", "a a a a a a " * 20), ("en", None), ("en", " .")]
     table = spark.createDataFrame([(lang, text, 1, "n") for lang, text in rows], "lang string, text string, id int, phrase string")
-    # Also with many ranges of n-grams.
+    # Also with many ranges of n-grams, and with a vocabulary too large to be sent to all tasks.
+    monkeypatch.setattr(phrases, "SENT_BYTES", shard_words)
     monkeypatch.setattr(phrases, "RANGE_WORDS", shard_words * 4)
     found = phrases.collocations(table.repartition(3), min_count=6, most=300).collect()
     assert sorted(map(tuple, found)) == brute_force(rows, 6, 300)
