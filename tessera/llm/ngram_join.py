@@ -28,6 +28,8 @@ GROUP_TOKENS = 64
 SAMPLED = 4
 #: Tables of ids with so many rows, about 20 MB, are sent to all tasks instead of shuffling token lists to them.
 SENT_ROWS = 1 << 20
+#: Columns of a set, and their names for the one that it is compared with.
+OTHER = {"node": "other", "size": "other_size", "before": "other_before"}
 #: An odd number that spreads hashes over all bits.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -53,19 +55,25 @@ def _spare(size: int, percent: int) -> int:
     return size * (100 - percent) // 100
 
 
-def lookup_keys(size: int, counts: np.ndarray, tokens: np.ndarray, percent: int, frequent: int = FREQUENT) -> np.ndarray:
-    """Keys of which two similar sets have at least one in common.
+def lookup_keys(
+    size: int, counts: np.ndarray, tokens: np.ndarray, percent: int, frequent: int = FREQUENT
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which two similar sets have at least one in common, and how many tokens come before each.
 
     ``tokens`` are the unsigned hashes of a set of ``size`` that other sets have too, and
     ``counts`` the number of sets with each. Similar sets miss few of each other's tokens, so
     one more token than that, by itself, must be common to both. A group of frequent tokens
     of which all pairs are keys counts for one token less than it has. Which group a token
     is in depends on the size of the set; near a border, the keys of both sides are given.
+
+    Two sets first meet in a key before which neither has a token of the other. So what comes
+    before it limits how much they can have in common. Pairs only count the set's own tokens.
     """
     # Tokens of no other set come first in the order and take up the prefix without a key.
-    need = _spare(size, percent) + 1 - (size - len(tokens))
+    own = size - len(tokens)
+    need = _spare(size, percent) + 1 - own
     if need <= 0:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     order = np.lexsort((tokens, counts))
     tokens = tokens[order]
     rare = int(np.searchsorted(counts[order], frequent, side="right"))
@@ -75,7 +83,9 @@ def lookup_keys(size: int, counts: np.ndarray, tokens: np.ndarray, percent: int,
         smallest, largest = size * percent // 100, -(-size * 100 // percent)
         for level in range((smallest // GROUP_TOKENS).bit_length(), (largest // GROUP_TOKENS).bit_length() + 1):
             keys.append(_pair_keys(tokens[rare:], need, level))
-    return np.concatenate(keys)
+    before = np.full(sum(map(len, keys)), own)
+    before[: len(keys[0])] += np.arange(len(keys[0]))
+    return np.concatenate(keys), before
 
 
 def _pair_keys(tokens: np.ndarray, need: int, level: int) -> np.ndarray:
@@ -135,7 +145,7 @@ def _sets(texts: DataFrame, words: int, whole: bool) -> DataFrame:
 
 
 def _keyed(sets: DataFrame, percent: int, frequent: int) -> DataFrame:
-    """``key``, ``node``, ``size`` and ``own`` (tokens that no other set has) for every lookup key of a set."""
+    """``key``, ``node``, ``size`` and ``before`` (tokens before the key) for every lookup key of a set."""
     tokens = sets.select("node", F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     held = tokens.join(counts, "token").groupBy("node").agg(F.collect_list("n").alias("counts"), F.collect_list("token").alias("tokens"))
@@ -147,15 +157,15 @@ def _keyed(sets: DataFrame, percent: int, frequent: int) -> DataFrame:
                 size = batch.column(1)[row].as_py()
                 counts = batch.column(2)[row].values.to_numpy()
                 tokens = batch.column(3)[row].values.to_numpy().view(np.uint64)
-                keys = np.unique(lookup_keys(size, counts, tokens, percent, frequent))
+                keys, before = lookup_keys(size, counts, tokens, percent, frequent)
                 if len(keys):
+                    keys, first = np.unique(keys, return_index=True)
                     same = pa.array(np.full(len(keys), row))
-                    own = pa.array(np.full(len(keys), size - len(tokens)))
-                    columns = [pa.array(keys.view(np.int64)), batch.column(0).take(same), batch.column(1).take(same), own]
-                    yield pa.RecordBatch.from_arrays(columns, ["key", "node", "size", "own"])
+                    columns = [pa.array(keys.view(np.int64)), batch.column(0).take(same), batch.column(1).take(same)]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(before[first])], ["key", "node", "size", "before"])
 
     kind = sets.schema["node"].dataType.simpleString()
-    return rows.mapInArrow(keyed, f"key bigint, node {kind}, size bigint, own bigint")
+    return rows.mapInArrow(keyed, f"key bigint, node {kind}, size bigint, before bigint")
 
 
 def _sent_if_small(ids: DataFrame) -> DataFrame:
@@ -177,8 +187,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _linked(keyed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between similar sets that connect all sets which similarity connects.
 
-    Every key first compares its sets with one of them, the one with the fewest tokens of
-    its own, which is the likeliest original of a group of copies. A second time, keys whose
+    Every key first compares its sets with one of them, the one with the fewest tokens
+    before the key, which is the likeliest original of a group of copies. A second time, keys whose
     sets are still in several components compare them with one drawn at random. Then the
     sets outside the largest component of a key are compared with all others that they are
     not connected to. So every pair is either compared or connected already, and a group of
@@ -186,11 +196,12 @@ def _linked(keyed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     shared = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = cut_lineage(keyed.join(shared.select("key"), "key", "left_semi"))
-    close = (100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")) & (F.col("node") != F.col("other"))
+    most = F.least(F.col("size") - F.col("before"), F.col("other_size") - F.col("other_before"))
+    close = (100 * most >= percent * (F.col("size") + F.col("other_size") - most)) & (F.col("node") != F.col("other"))
     links = None
-    for choice in (F.struct("own", "node", "size"), F.struct(F.xxhash64("node").alias("draw"), "node", "size")):
+    for choice in (F.struct("before", "node", "size"), F.struct(F.xxhash64("node").alias("draw"), "node", "size", "before")):
         best = members.groupBy("key").agg(F.min(choice).alias("best"))
-        hubs = best.select("key", F.col("best.node").alias("other"), F.col("best.size").alias("other_size"))
+        hubs = best.select("key", *[F.col(f"best.{c}").alias(n) for c, n in OTHER.items()])
         found = _similar(members.join(hubs, "key").where(close).select("node", "other"), sets, percent)
         links = cut_lineage(found if links is None else links.unionByName(found))
         components = connected_components(links)
@@ -201,9 +212,9 @@ def _linked(keyed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sizes = members.groupBy("key", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"))
     dealt = members.join(largest, "key").withColumn("outside", F.col("component") != F.col("most.component"))
-    dealt = cut_lineage(dealt.select("key", "node", "size", "component", "outside"))
+    dealt = cut_lineage(dealt.select("key", "component", "outside", *OTHER))
     outside = dealt.where("outside").drop("outside")
-    others = dealt.select("key", *[F.col(c).alias(f"other_{c}") for c in ("size", "component", "outside")], F.col("node").alias("other"))
+    others = dealt.select("key", *[F.col(c).alias(n) for c, n in {**OTHER, "component": "other_component", "outside": "other_outside"}.items()])
     apart = (F.col("component") != F.col("other_component")) & (~F.col("other_outside") | (F.col("node") < F.col("other")))
     pairs = spread_join(outside, others, "key").where(close & apart).select("node", "other")
     return links.unionByName(_similar(pairs, sets, percent))

@@ -79,10 +79,12 @@ def test_similar_sets_share_a_key(frequent):
             first, second = np.unique(common), np.unique(np.concatenate([common[spare:], added]))
             assert 100 * len(np.intersect1d(first, second)) >= 85 * len(np.union1d(first, second))
             # Every token is in other sets as well, and its count is the same for both.
-            keys = [
+            (keys, before), (others, others_before) = [
                 ngram_join.lookup_keys(len(s), (s % np.uint64(9)).astype(np.int64) + 2, s, 85, frequent) for s in (first, second)
             ]
-            assert len(np.intersect1d(*keys))
+            _, at, other_at = np.intersect1d(keys, others, return_indices=True)
+            most = np.minimum(len(first) - before[at], len(second) - others_before[other_at])
+            assert (100 * most >= 85 * (len(first) + len(second) - most)).any()
 
 
 def test_repeated_rows_and_missing_ids(spark):
