@@ -12,7 +12,7 @@ import codecs
 import hashlib
 import json
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 REMEMBERED_WORDS = 200_000
 #: Longer words are not remembered.
 REMEMBERED_LENGTH = 64
+#: Decoded tokens that are hashed at once.
+PIECE_TOKENS = 4_096
 
 
 def byte_symbols() -> list[str]:
@@ -148,12 +150,10 @@ class WordBpe:
         """Token ids of a text."""
         return [int(i) for _, ids, _ in self.pieces(text) for i in ids.split()]
 
-    def spaced(self, ids: Iterable[int]) -> Iterator[str]:
-        """The tokens of ``ids`` with a space between them, in pieces."""
-        gap = ""
-        for i in ids:
-            yield gap + self.tokens[i]
-            gap = " "
+    def spaced(self, ids: Sequence[int]) -> Iterator[str]:
+        """The tokens of ``ids`` with a space between them, some thousand at a time."""
+        for start in range(0, len(ids), PIECE_TOKENS):
+            yield " " * (start > 0) + " ".join(map(self.tokens.__getitem__, ids[start : start + PIECE_TOKENS]))
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         """Readable text of ``ids``, in pieces: word ends become spaces.
@@ -203,12 +203,13 @@ def encode_documents(
                 ids = " ".join([piece[1] for piece in found])
                 counts.append(sum([piece[0] for piece in found]))
                 ids_digests.append(hashlib.sha256(ids.encode()).hexdigest())
+                numbers = list(map(int, ids.split()))
                 decoded = hashlib.sha256()
-                for piece in bpe.spaced(map(int, ids.split())):
+                for piece in bpe.spaced(numbers):
                     decoded.update(piece.encode())
                 text_digests.append(decoded.hexdigest())
                 if keep_ids:
-                    all_ids.append([int(i) for i in ids.split()])
+                    all_ids.append(numbers)
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string())]
             columns.append(pa.array(text_digests, pa.string()))
             names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
