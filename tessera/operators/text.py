@@ -105,6 +105,19 @@ def word_count_by(lines: DataFrame, key: str, text: str = "line") -> DataFrame:
     return tokens(lines, text, key).groupBy(key, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def word_count_by_shelf(lines: DataFrame, path: str = "path", text: str = "line") -> DataFrame:
+    """``shelf, word, n, share``: word frequency within each folder that holds documents.
+
+    The shelf is the name of the folder directly above a document, and empty without one.
+    ``share`` is the part of all word occurrences of the shelf, which makes shelves of unequal
+    size comparable.
+    """
+    shelf = F.regexp_extract(path, r"([^/]*)/[^/]*\z", 1)
+    counts = word_count_by(lines.select(shelf.alias("shelf"), text), "shelf", text)
+    totals = counts.groupBy("shelf").agg(F.sum("n").alias("total"))
+    return counts.join(totals, "shelf").select("shelf", "word", "n", (F.col("n") / F.col("total")).alias("share"))
+
+
 def document_frequency(lines: DataFrame, doc: str = "path", text: str = "line") -> DataFrame:
     """``word, docs, n``: distinct documents containing each word, and total occurrences."""
     per_doc = word_count_by(lines, doc, text)

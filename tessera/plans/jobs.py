@@ -22,7 +22,9 @@ from tessera.operators import matrix as M
 from tessera.operators import text as X
 from tessera.operators import trades as T
 from tessera.session import cut_lineage
-from tessera.sinks.files import write_candle_folders, write_count_lines, write_matrix
+from tessera.sinks.files import refuse_existing, write_candle_folders, write_count_lines, write_matrix
+from tessera.sources.text_files import read_text_folder
+from tessera.sources.trade_csv import read_trade_csv, unreadable_lines
 
 # ---------------------------------------------------------------------------
 # Text jobs
@@ -38,6 +40,17 @@ def run_word_length(lines: DataFrame, out: str, text: str = "line") -> None:
     write_count_lines(X.word_length_histogram(lines, text), "word_length", out)
 
 
+def run_word_files(spark: SparkSession, folder: str, words_out: str, lengths_out: str) -> None:
+    """Both text jobs over all files under ``folder``, each into its own new folder.
+
+    Nothing is written if either output folder exists.
+    """
+    refuse_existing(spark, words_out, lengths_out)
+    lines = read_text_folder(spark, folder)
+    run_word_count(lines, words_out)
+    run_word_length(lines, lengths_out)
+
+
 # ---------------------------------------------------------------------------
 # Candle job
 
@@ -71,6 +84,21 @@ def run_candles(raw_trades: DataFrame, out: str, spec: C.CandleSpec = C.CandleSp
     return CandleJobReport(rejected=rejected, symbols=symbols, out=out)
 
 
+def run_candle_files(
+    spark: SparkSession, folder: str, out: str, unreadable_out: str, spec: C.CandleSpec = C.CandleSpec(), parts: int | None = None
+) -> CandleJobReport:
+    """The candle job over all delivered trade CSV files under ``folder``.
+
+    Lines whose deal id or price is not a number are left out, and written to ``unreadable_out``
+    as ``file<TAB>fields``. Both output folders are replaced; settings are checked first.
+    """
+    spec.validate(spark)
+    scanned = read_trade_csv(spark, folder)
+    report = unreadable_lines(scanned).select(F.concat_ws("\t", "file", "fields").alias("value"))
+    report.write.mode("overwrite").text(unreadable_out)
+    return run_candles(scanned.where(~F.col("bad_number")), out, spec, parts)
+
+
 def read_candle_job_output(spark: SparkSession, out: str) -> DataFrame:
     """Written candle lines as ``symbol, moment, open, high, low, close`` strings."""
     from tessera.sinks.files import read_candle_folders, split_candle_line

@@ -1,7 +1,8 @@
 """Sparse matrix and generator reports over a folder of Parquet tables.
 
 Each function takes ``(spark, data_dir)``. ``data_dir`` holds ``matrix_entries``
-(raw cell lines of matrices ``a`` and ``b``), ``matrix_sizes`` (declared shapes),
+(raw cell lines of matrices ``a`` and ``b``), ``matrix_sizes`` (declared shapes), ``tile_entries``
+and ``tile_sizes`` (the same for ``p`` and ``q``, which are mostly full),
 ``matrix_specs`` (generation requests), ``lineitem`` or ``embeddings``.
 """
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from tessera.functions.fixed_point import format_fixed, pattern_decimals
 from tessera.operators import generate as G
 from tessera.operators import matrix as M
+from tessera.operators.least_squares import least_squares_rows
+from tessera.operators.tiles import multiply_dense_tiles
 from tessera.session import read_table, scratch_path
 from tessera.sinks.files import write_matrix
 from tessera.sources.matrix_files import read_matrix_folder
@@ -78,6 +81,17 @@ def blocked_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.multiply_blocked(_operand(spark, data_dir, "a"), _operand(spark, data_dir, "b"), GROUPS).cells
 
 
+def dense_tile_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``p·q`` by dense products of whole tiles."""
+    entries, sizes = read_table(spark, data_dir, "tile_entries"), read_table(spark, data_dir, "tile_sizes")
+    return multiply_dense_tiles(M.clean_matrix(entries, sizes, "p"), M.clean_matrix(entries, sizes, "q")).cells
+
+
+def rows_explained_by_b(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of ``a`` as a combination of the columns of ``b``, by regularised least squares."""
+    return least_squares_rows(_operand(spark, data_dir, "a"), _operand(spark, data_dir, "b"))
+
+
 def gram_of_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gram matrix ``bᵀb``."""
     return M.gram(_operand(spark, data_dir, "b")).cells
@@ -234,6 +248,12 @@ PRODUCT_SQL = (
     "WHERE a.matrix = 'a' AND b.matrix = 'b' GROUP BY 1, 2 HAVING sum(a.v * b.v) <> 0"
 )
 
+DENSE_TILE_PRODUCT_SQL = (
+    "WITH c AS (" + CLEAN_CELLS_SQL.replace("matrix_entries", "tile_entries").replace("matrix_sizes", "tile_sizes") + ") "
+    "SELECT p.i, q.j, sum(p.v * q.v) AS v FROM c p JOIN c q ON p.j = q.i "
+    "WHERE p.matrix = 'p' AND q.matrix = 'q' GROUP BY 1, 2 HAVING sum(p.v * q.v) <> 0"
+)
+
 GRAM_OF_B_SQL = (
     "WITH c AS (" + CLEAN_CELLS_SQL + ") "
     "SELECT x.j AS i, y.j AS j, sum(x.v * y.v) AS v FROM c x JOIN c y ON x.i = y.i "

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import text as X
+from tessera.plans.word_index import read_index, write_index
 from tessera.session import read_table, scratch_path
 from tessera.sinks.files import read_count_lines, write_count_lines
 
@@ -53,6 +54,18 @@ def word_counts_per_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.word_count_by(_lines(spark, data_dir), "path")
 
 
+def word_counts_per_shelf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency and share of every word within each shelf, the folder above a document."""
+    return X.word_count_by_shelf(_lines(spark, data_dir))
+
+
+def indexed_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index of all words, written in its layout for lookups and read back."""
+    out = scratch_path(spark, "word-index")
+    write_index(_lines(spark, data_dir), out)
+    return read_index(spark, out)
+
+
 def document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct documents containing each word, and its total occurrences."""
     return X.document_frequency(_lines(spark, data_dir), "path")
@@ -200,3 +213,15 @@ TEXT_LINES_AS_FILES_SQL = r"""
 SELECT path, unnest(s[1:len(s) - 1]) AS line FROM (
   SELECT path, string_split_regex(coalesce(line, '') || chr(10), '\r\n|\r|\n') AS s FROM text_lines)
 """
+
+WORD_COUNT_PER_SHELF_SQL = (
+    "WITH c AS (SELECT regexp_extract(path, '([^/]*)/[^/]*$', 1) AS shelf, word, sum(n)::BIGINT AS n FROM ("
+    + WORD_COUNT_PER_PATH_SQL
+    + ") GROUP BY 1, 2) SELECT shelf, word, n, n / sum(n) OVER (PARTITION BY shelf) AS share FROM c"
+)
+
+WORD_INDEX_SQL = (
+    "SELECT word, path, list_sort(list(DISTINCT line_no)) AS lines FROM (SELECT path, line_no, unnest(regexp_extract_all(line, '"
+    + DELIMITER_WORD_RE
+    + "')) AS word FROM text_lines) GROUP BY 1, 2"
+)

@@ -51,6 +51,15 @@ def split_candle_line(line: Column) -> list[Column]:
     return [F.element_at(parts, k) for k in (-5, -4, -3, -2, -1)]
 
 
+def refuse_existing(spark: SparkSession, *paths: str) -> None:
+    """Raise ``FileExistsError`` if any of the paths exists, whatever file system it is on."""
+    jvm = spark.sparkContext._jvm
+    for path in paths:
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
+            raise FileExistsError(f"output folder exists: {path}")
+
+
 def write_count_lines(counts: DataFrame, key: str, out: str, parts: int | None = None) -> None:
     """Write ``key<TAB>n`` lines in ascending key order into the new folder ``out``.
 

@@ -3,8 +3,8 @@
 Each file starts with a header line that is skipped unread; the first five
 fields are ``symbol, board, moment, deal_id, price`` and later fields are
 ignored. Quote marks are ordinary characters. Empty fields read as null and ``NaN`` as NaN. Numbers that cannot be
-read are not dropped silently: the line is kept with a null in that field and
-reported through :func:`unreadable_lines`.
+read are not dropped silently: the line is kept with a null in that field, and
+:func:`unreadable_lines` reports it with its file.
 """
 
 from __future__ import annotations
@@ -16,14 +16,15 @@ _RAW_SCHEMA = "symbol string, board string, moment string, deal_id_text string,
 
 
 def read_trade_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """``symbol, board, moment, deal_id, price, bad_number`` for every data line.
+    """``symbol, board, moment, deal_id, price, bad_number, file, fields`` for every data line.
 
     Files are found at any depth under ``folder`` (deliveries are usually
     nested by date).
 
     Numbers are read as text and typed with ``try_cast`` so one malformed line
     never fails the scan; ``bad_number`` flags a non-empty field that is not a
-    number.
+    number. ``file`` is the URI of the line's file and ``fields`` the five fields as they
+    stand there, joined by commas.
     """
     raw = (
         spark.read.option("header", "true")
@@ -46,6 +47,8 @@ def read_trade_csv(spark: SparkSession, folder: str) -> DataFrame:
         deal.alias("deal_id"),
         price.alias("price"),
         bad.alias("bad_number"),
+        F.col("_metadata.file_path").alias("file"),
+        F.array_join(F.array(*raw.columns), ",", "").alias("fields"),
     )
 
 

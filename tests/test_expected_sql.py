@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 
 from tessera.plans import candle_reports as CR
@@ -27,10 +28,13 @@ CASES = [
     (TR.document_word_lengths, TR.DOCUMENT_WORD_LENGTHS_SQL),
     (TR.word_counts_per_path, TR.WORD_COUNT_PER_PATH_SQL),
     (TR.document_frequencies, TR.DOCUMENT_FREQUENCY_SQL),
+    (TR.word_counts_per_shelf, TR.WORD_COUNT_PER_SHELF_SQL),
+    (TR.indexed_words, TR.WORD_INDEX_SQL),
     (MR.lineitem_gram, MR.LINEITEM_GRAM_SQL),
     (MR.embeddings_gram, MR.EMBEDDINGS_GRAM_SQL),
     (MR.product, MR.PRODUCT_SQL),
     (MR.blocked_product, MR.PRODUCT_SQL),
+    (MR.dense_tile_product, MR.DENSE_TILE_PRODUCT_SQL),
     (MR.gram_of_b, MR.GRAM_OF_B_SQL),
     (MR.density, MR.DENSITY_SQL),
     (MR.summed_repeats, MR.SUMMED_REPEATS_SQL),
@@ -46,6 +50,9 @@ def test_matches_expected_sql(spark, data_root, folder, query, sql):
     data_dir = os.path.join(data_root, folder)
     got = query(spark, data_dir).toPandas()
     want = duck(data_dir).execute(sql).df()
+    for column in got:  # arrays compare as lists
+        if len(got) and isinstance(got[column].iloc[0], np.ndarray | list):
+            got[column], want[column] = (df[column].map(lambda v: str(np.asarray(v).tolist())) for df in (got, want))
     assert_same_rows(got, want)
 
 
@@ -106,4 +113,7 @@ def test_more_queries_match_expected_sql(spark, data_root, folder, query, sql):
     data_dir = os.path.join(data_root, folder)
     got = query(spark, data_dir).toPandas()
     want = duck(data_dir).execute(sql).df()
+    for column in got:  # arrays compare as lists
+        if len(got) and isinstance(got[column].iloc[0], np.ndarray | list):
+            got[column], want[column] = (df[column].map(lambda v: str(np.asarray(v).tolist())) for df in (got, want))
     assert_same_rows(got, want)

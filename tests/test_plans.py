@@ -31,12 +31,18 @@ def test_no_python_in_hot_paths(spark, sf0001):
         TR.word_counts(spark, sf0001),
         TR.cooccurrences(spark, sf0001),
         MR.product(spark, sf0001),
-        MR.embeddings_gram(spark, sf0001),
     ):
         text = plan(df)
         assert not any(node in text for node in PYTHON_NODES), text
 
 
+def test_only_partial_sums_leave_the_dense_gram(spark, sf0001):
+    text = plan(MR.embeddings_gram(spark, sf0001))
+    # Read from the bottom: one Python stage adds up its rows, then its sums are combined and shuffled once.
+    assert text.count("MapInArrow") == 1 and text.count("Exchange") == 1
+    assert text.index("Exchange") < text.index("partial_sum") < text.index("MapInArrow")
+
+
 def test_word_count_reads_one_column_and_combines_before_the_shuffle(spark, sf0001):
     text = plan(TR.word_counts(spark, sf0001))
     assert "ReadSchema: struct<line:string>" in text
