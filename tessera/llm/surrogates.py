@@ -106,6 +106,16 @@ def _card(value: Column, seed: Column) -> Column:
     return F.concat(body, F.filter(digits, lambda d: F.call_function("luhn_check", F.concat(body, d)))[0])
 
 
+def _phone(value: Column, seed: Column, attempt: Column) -> Column:
+    """Digits of the same number, with the same first one.
+
+    Where such numbers run out, the first digit is free after a few attempts, and the number gets longer.
+    """
+    longer = F.concat(value, F.repeat(F.lit("0"), F.floor(attempt / ATTEMPTS).cast("int")))
+    kept = F.when(attempt < ATTEMPTS, F.substring(value, 1, 1)).otherwise(F.lit(""))
+    return F.concat(kept, _scrambled(F.substring(longer, F.length(kept) + 1, F.length(longer)), seed))
+
+
 def _surrogate(key: str) -> Column:
     """The surrogate of the columns ``kind``, ``value`` and ``attempt`` under a secret key."""
     kind, value = F.col("kind"), F.col("value")
@@ -118,7 +128,7 @@ def _surrogate(key: str) -> Column:
         F.when(kind == "email", F.concat(_scrambled(F.substring_index(value, "@", 1), seed), F.lit("@"), provider, F.lit(".example")))
         .when(kind == "address", F.concat_ws(".", *octets))
         .when(kind == "card", _card(value, seed))
-        .when(kind == "phone", F.concat(F.substring(value, 1, 1), _scrambled(F.substring(value, F.lit(2), F.length(value)), seed)))
+        .when(kind == "phone", _phone(value, seed, F.col("attempt")))
         .otherwise(_name(value, kind, seed))
     )
 
@@ -145,7 +155,7 @@ def _distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
 
 
 def _in_format(original: Column, digits: Column) -> Column:
-    """``digits`` with the punctuation of ``original``."""
+    """``digits`` with the punctuation of ``original``; what it has no place for follows at the end."""
     place = F.aggregate(
         F.split(original, ""),
         F.struct(F.lit("").alias("text"), F.lit(1).alias("next")),
@@ -154,7 +164,7 @@ def _in_format(original: Column, digits: Column) -> Column:
             F.struct(F.concat(done["text"], F.substring(digits, done["next"], F.lit(1))).alias("text"), (done["next"] + 1).alias("next")),
         ).otherwise(F.struct(F.concat(done["text"], char).alias("text"), done["next"].alias("next"))),
     )
-    return place["text"]
+    return F.concat(place["text"], F.substring(digits, place["next"], F.length(digits)))
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
