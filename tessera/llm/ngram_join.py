@@ -28,6 +28,8 @@ GROUP_TOKENS = 64
 SAMPLED = 4
 #: Tables of ids with so many rows, about 20 MB, are sent to all tasks instead of shuffling token lists to them.
 SENT_ROWS = 1 << 20
+#: Words of 64 bits in the mark of a set: each token flips one of their bits.
+MARK_WORDS = 8
 #: Columns of a set, and their names for the one that it is compared with.
 OTHER = {"node": "other", "size": "other_size", "before": "other_before"}
 #: An odd number that spreads hashes over all bits.
@@ -114,10 +116,11 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _sets(texts: DataFrame, words: int, whole: bool) -> DataFrame:
-    """``doc_id``, ``size``, ``digest`` and ``tokens`` of every text's set.
+    """``doc_id``, ``size``, ``digest``, ``tokens`` and ``mark`` of every text's set.
 
     The tokens are the set, or without ``whole`` those with the lowest hashes, one in
-    ``SAMPLED``. The digest, of 128 bits, is null for an empty set.
+    ``SAMPLED``. The digest, of 128 bits, is null for an empty set. The marks of two sets differ
+    in at most as many bits as there are tokens in only one of the sets.
     """
 
     lowest = np.uint64((1 << 64) // SAMPLED)
@@ -125,23 +128,25 @@ def _sets(texts: DataFrame, words: int, whole: bool) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start, held = 0, 0
-            sizes, digests, tokens = [], [], []
+            sizes, digests, tokens, marks = [], [], [], []
             for row, text in enumerate(batch.column(1).cast(pa.binary())):
                 found = shingle_set(text.as_py(), words)
                 sizes.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
                 tokens.append(found if whole else found[: np.searchsorted(found, lowest)].copy())
+                flips = np.bincount((tokens[-1] % np.uint64(64 * MARK_WORDS)).astype(np.int64), minlength=64 * MARK_WORDS)
+                marks.append(np.packbits(flips.astype(np.uint8) & 1).view(np.uint64))
                 held += len(tokens[-1])
                 if held < 1 << 20 and row < batch.num_rows - 1:
                     continue
                 ids = batch.column(0).slice(start, row + 1 - start)
-                columns = [ids, pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _lists(tokens)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "digest", "tokens"])
+                columns = [ids, pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _lists(tokens), _lists(marks)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "digest", "tokens", "mark"])
                 start, held = row + 1, 0
-                sizes, digests, tokens = [], [], []
+                sizes, digests, tokens, marks = [], [], [], []
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(read, f"doc_id {kind}, size bigint, digest binary, tokens array<bigint>")
+    return texts.mapInArrow(read, f"doc_id {kind}, size bigint, digest binary, tokens array<bigint>, mark array<bigint>")
 
 
 def _keyed(sets: DataFrame, percent: int, frequent: int) -> DataFrame:
@@ -212,11 +217,15 @@ def _linked(keyed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sizes = members.groupBy("key", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"))
     dealt = members.join(largest, "key").withColumn("outside", F.col("component") != F.col("most.component"))
-    dealt = cut_lineage(dealt.select("key", "component", "outside", *OTHER))
+    marks = [F.col("mark")[k].alias(f"mark{k}") for k in range(MARK_WORDS)]
+    dealt = cut_lineage(dealt.select("key", "component", "outside", *OTHER).join(sets.select("node", *marks), "node"))
     outside = dealt.where("outside").drop("outside")
-    others = dealt.select("key", *[F.col(c).alias(n) for c, n in {**OTHER, "component": "other_component", "outside": "other_outside"}.items()])
+    others = dealt.select("key", *[F.col(c).alias(OTHER.get(c, f"other_{c}")) for c in dealt.columns if c != "key"])
     apart = (F.col("component") != F.col("other_component")) & (~F.col("other_outside") | (F.col("node") < F.col("other")))
-    pairs = spread_join(outside, others, "key").where(close & apart).select("node", "other")
+    # Marks that differ in many bits rule a pair out before it leaves the join.
+    differing = sum((F.bit_count(F.col(f"mark{k}").bitwiseXOR(F.col(f"other_mark{k}"))) for k in range(MARK_WORDS)), F.lit(0))
+    marked = differing * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
+    pairs = spread_join(outside, others, "key").where(close & apart & marked).select("node", "other")
     return links.unionByName(_similar(pairs, sets, percent))
 
 
@@ -249,11 +258,11 @@ def similar_groups(
     nodes = cut_lineage(with_words.groupBy("digest").agg(F.min("doc_id").alias("node"), F.min("size").alias("size")))
     # A set with more tokens of its own than a similar one can lack has no partner. Most drop
     # out here, before whole sets are shuffled.
-    tokens = with_words.select(F.xxhash64("digest").alias("mark"), F.explode("tokens").alias("token"))
-    single = tokens.groupBy("token").agg(F.min("mark").alias("mark"), F.max("mark").alias("last")).where("mark = last")
-    own = single.groupBy("mark").agg(F.count("*").alias("own"))
+    tokens = with_words.select(F.xxhash64("digest").alias("name"), F.explode("tokens").alias("token"))
+    single = tokens.groupBy("token").agg(F.min("name").alias("name"), F.max("name").alias("last")).where("name = last")
+    own = single.groupBy("name").agg(F.count("*").alias("own"))
     spare = F.floor(F.col("size") * (100 - percent) / 100)
-    hopeful = nodes.withColumn("mark", F.xxhash64("digest")).join(own, "mark", "left").where(F.coalesce("own", F.lit(0)) <= spare)
+    hopeful = nodes.withColumn("name", F.xxhash64("digest")).join(own, "name", "left").where(F.coalesce("own", F.lit(0)) <= spare)
     hopeful = cut_lineage(hopeful.select(F.col("node").alias("doc_id")))
     again = texts.join(_sent_if_small(hopeful), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = cut_lineage(_sets(again, words, whole=True).withColumnRenamed("doc_id", "node"))
