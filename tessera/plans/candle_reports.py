@@ -256,6 +256,20 @@ def trades_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_trades(spark, root)
 
 
+def compacted_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the trades with a batch for every load time, half of them before a first compaction, and read the merged table."""
+    from tessera.plans.landing import compact_landed_trades, land_trades, landed_trades
+
+    root = scratch_path(spark, "compacted-landing")
+    raw = read_table(spark, data_dir, "trades")
+    middle = raw.agg(F.percentile_approx(F.col("loaded_at").cast("timestamp").cast("double"), 0.5)).first()[0]
+    early = raw.where(F.col("loaded_at").cast("timestamp").cast("double") <= middle)
+    for delivered in (early, raw):
+        land_trades(spark, delivered, root, batch_per_load=True)
+        compact_landed_trades(spark, root)
+    return landed_trades(spark, root)
+
+
 def incremental_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly candles kept current by merging trades in the batches in which they were loaded.
 

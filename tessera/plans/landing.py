@@ -10,7 +10,10 @@ Typed trades
     ``<root>/typed/trade_date=…/batch=…`` holds one row per distinct
     ``deal_id, symbol, ts, price`` of the batch, ``<root>/quarantine/batch=…`` the rejected
     lines with their reason. ``<root>/finished/batch=…`` is written last: a restart after a
-    stop repeats the planned batch that has none.
+    stop repeats the planned batches that have none.
+    ``<root>/merged/<name>`` holds the rows of many finished batches as one table, and
+    ``<root>/merges`` names the merged tables that are complete. Readers take the latest, and
+    only the batches that it lacks.
 Candles
     ``<root>/changes/batch=…`` holds a partial candle for each one that the trades of one
     load time touch; ``<root>/progress`` lists the load times that were applied.
@@ -18,10 +21,11 @@ Candles
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import candles as C
@@ -36,6 +40,8 @@ REJECTED = (
     "src_file string, line_no bigint, reason string, symbol string, board string, moment string, deal_id bigint,"
     " price double, volume bigint, loaded_at timestamp_ntz, batch string"
 )
+FINISHED = "files bigint, batch string"
+MERGES = "name string, series string, last string"
 PLANS = "src_file string, loaded_at timestamp_ntz, batch string"
 
 
@@ -59,60 +65,122 @@ def write_batch_partition(df: DataFrame, path: str, *partitions: str) -> None:
 
 @dataclass
 class LandingReport:
-    """The batch that was landed, if any, and how many files it had."""
+    """The last batch that was landed, if any, and how many files the run took."""
 
     batch: str | None
     files: int
 
 
-def _first_of_each_key(rows: DataFrame) -> DataFrame:
-    """One row per ``KEY``: board, volume and file of the earliest-loaded of its rows."""
+def _first_of_each_key(rows: DataFrame, *more: str) -> DataFrame:
+    """One row per ``KEY`` and ``more``: board, volume and file of the earliest-loaded of its rows."""
     order = F.struct("first_loaded_at", "first_file", "first_line_no")
     details = F.struct("board", "volume", "first_file", "first_loaded_at", "first_line_no")
-    return rows.groupBy(*KEY).agg(F.min_by(details, order).alias("f")).select(*KEY, "f.*")
+    return rows.groupBy(*KEY, *more).agg(F.min_by(details, order).alias("f")).select(*KEY, *more, "f.*")
 
 
-def land_trade_batch(spark: SparkSession, rows: DataFrame, root: str, batch: str) -> None:
-    """Write the raw rows of one batch of files to the typed table and the quarantine.
+def land_trade_batches(rows: DataFrame, root: str) -> None:
+    """Write raw rows with their ``batch`` to the typed table and the quarantine.
 
     Rejected rows keep ``src_file, line_no`` and get the first failing reason. Accepted rows
-    collapse to one row per distinct ``deal_id, symbol, ts, price``.
+    collapse to one row per batch and distinct ``deal_id, symbol, ts, price``.
     """
     checked = T.with_reject_reason(rows)
-    rejected = checked.where(F.col("reason").isNotNull()).withColumn("batch", F.lit(batch))
+    rejected = checked.where(F.col("reason").isNotNull())
     columns = [part.split()[0] for part in REJECTED.split(",")]
     write_batch_partition(rejected.select(*columns), f"{root}/quarantine", "batch")
     renamed = checked.where(F.col("reason").isNull()).withColumnsRenamed(
         {"src_file": "first_file", "loaded_at": "first_loaded_at", "line_no": "first_line_no"}
     )
-    typed = _first_of_each_key(renamed).withColumns({"trade_date": F.to_date("ts"), "batch": F.lit(batch)})
-    write_batch_partition(typed, f"{root}/typed", "trade_date", "batch")
+    typed = _first_of_each_key(renamed, "batch").withColumn("trade_date", F.to_date("ts"))
+    write_batch_partition(typed.repartition("trade_date", "batch"), f"{root}/typed", "trade_date", "batch")
 
 
-def land_trades(spark: SparkSession, raw: DataFrame, root: str) -> LandingReport:
+def mark_finished(batches: DataFrame, root: str) -> None:
+    """Record ``batch, files`` of batches whose rows are all written."""
+    write_batch_partition(batches.select("files", "batch").coalesce(1), f"{root}/finished", "batch")
+
+
+def land_trades(spark: SparkSession, raw: DataFrame, root: str, batch_per_load: bool = False) -> LandingReport:
     """Land every delivered file of ``raw`` that was not landed before, as one batch.
 
-    Batches are numbered in the order of their runs. The list of files is stored before any
+    With ``batch_per_load``, the files of each load time are a batch of their own. Batches are
+    numbered in the order of their runs and loads. The list of files is stored before any
     of their rows, so a run that was stopped is repeated with the same files, whatever else
     has been delivered since; the next run then takes the new ones.
     """
     plans = _stored(spark, f"{root}/plans", PLANS)
-    finished = _stored(spark, f"{root}/finished", "files bigint, batch string")
-    batch = plans.join(finished, "batch", "left_anti").agg(F.min("batch")).first()[0]
-    if batch is None:
-        files = raw.select("src_file", "loaded_at").distinct().join(plans.select("src_file"), "src_file", "left_anti")
-        last = plans.agg(F.max("batch")).first()[0]
-        batch = f"{int(last or 0) + 1:012d}"
-        write_batch_partition(files.withColumn("batch", F.lit(batch)), f"{root}/plans", "batch")
+    finished = _stored(spark, f"{root}/finished", FINISHED)
+    if plans.join(finished, "batch", "left_anti").isEmpty():
+        files = raw.groupBy("src_file").agg(F.min("loaded_at").alias("loaded_at")).join(plans.select("src_file"), "src_file", "left_anti")
+        last = int(plans.agg(F.max("batch")).first()[0] or 0)
+        # One row for each load time, so a window over all of them is small.
+        order = Window.orderBy("loaded_at")
+        loads = files.select("loaded_at").distinct().withColumn("number", F.row_number().over(order) if batch_per_load else F.lit(1))
+        numbered = files.join(loads, files["loaded_at"].eqNullSafe(loads["loaded_at"])).drop(loads["loaded_at"])
+        batch = F.lpad((F.col("number") + last).cast("string"), 12, "0").alias("batch")
+        write_batch_partition(numbered.select("src_file", "loaded_at", batch).repartition("batch"), f"{root}/plans", "batch")
         plans = _stored(spark, f"{root}/plans", PLANS)
-    planned = plans.where(F.col("batch") == batch).select("src_file").distinct()
-    count = planned.count()
-    if not count:
+    planned = plans.join(finished, "batch", "left_anti").select("src_file", "batch").distinct()
+    batches = planned.groupBy("batch").agg(F.count("*").alias("files"))
+    last, files = batches.agg(F.max("batch"), F.sum("files")).first()
+    if not files:
         return LandingReport(batch=None, files=0)
-    land_trade_batch(spark, raw.join(planned, "src_file", "left_semi"), root, batch)
-    done = spark.createDataFrame([(count, batch)], "files bigint, batch string")
-    write_batch_partition(done, f"{root}/finished", "batch")
-    return LandingReport(batch=batch, files=count)
+    land_trade_batches(raw.join(planned, "src_file"), root)
+    mark_finished(batches, root)
+    return LandingReport(batch=last, files=files)
+
+
+def _merged_until(spark: SparkSession, root: str) -> tuple[str | None, DataFrame | None, dict[str, str]]:
+    """Name and rows of the latest merged table, and the last batch that it has of each series."""
+    merges = _stored(spark, f"{root}/merges", MERGES)
+    latest = merges.agg(F.max("name")).first()[0]
+    if latest is None:
+        return None, None, {}
+    rows = spark.read.schema(TYPED.removesuffix(", batch string")).parquet(f"{root}/merged/{latest}")
+    return latest, rows, {row["series"]: row["last"] for row in merges.where(F.col("name") == latest).collect()}
+
+
+def _series() -> Column:
+    """What the names of batches from one writer have in common, before their number."""
+    return F.regexp_extract("batch", "^([^0-9]*)", 1)
+
+
+def _after(batches: DataFrame, until: dict[str, str]) -> DataFrame:
+    """Rows of batches that a merged table lacks. Files of the others are not opened."""
+    for series, last in until.items():
+        batches = batches.where((_series() != series) | (F.col("batch") > last))
+    return batches
+
+
+def _current_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of all batches, from the latest merged table where it has them."""
+    _, merged, until = _merged_until(spark, root)
+    rows = _after(_stored(spark, f"{root}/typed", TYPED), until).drop("batch")
+    return rows if merged is None else rows.unionByName(merged)
+
+
+def compact_landed_trades(spark: SparkSession, root: str) -> int:
+    """Merge all finished batches into one table, and return how many were new to it.
+
+    Readers see the same trades before, during and after. The merged table gets a new folder,
+    and counts only once it is complete; what a stopped run leaves behind is never read. Landing
+    may go on meanwhile, and files that were landed stay known. One run at a time may merge.
+    """
+    latest, merged, until = _merged_until(spark, root)
+    fresh = _after(_stored(spark, f"{root}/finished", FINISHED), until).select("batch").distinct()
+    last = {row["series"]: row["last"] for row in fresh.groupBy(_series().alias("series")).agg(F.max("batch").alias("last")).collect()}
+    if not last:
+        return 0
+    rows = _stored(spark, f"{root}/typed", TYPED).join(fresh, "batch", "left_semi")
+    rows = _after(rows, until).drop("batch")
+    whole = _first_of_each_key(rows if merged is None else rows.unionByName(merged)).withColumn("trade_date", F.to_date("ts"))
+    name = f"{int((latest or '0').split('-')[0]) + 1:012d}-{uuid.uuid4().hex[:12]}"
+    dealt = whole.repartitionByRange("trade_date", "deal_id")
+    dealt.write.partitionBy("trade_date").parquet(f"{root}/merged/{name}")
+    marks = [(name, series, batch) for series, batch in {**until, **last}.items()]
+    # A single file, which is there as a whole or not at all.
+    spark.createDataFrame(marks, MERGES).coalesce(1).write.mode("append").parquet(f"{root}/merges")
+    return fresh.count()
 
 
 def landed_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -120,8 +188,7 @@ def landed_trades(spark: SparkSession, root: str) -> DataFrame:
 
     A key that several batches brought keeps its earliest-loaded row, even if that came last.
     """
-    typed = _stored(spark, f"{root}/typed", TYPED)
-    return _first_of_each_key(typed).select(*KEY, "board", "volume", "first_file")
+    return _first_of_each_key(_current_rows(spark, root)).select(*KEY, "board", "volume", "first_file")
 
 
 def quarantined_trades(spark: SparkSession, root: str) -> DataFrame:

@@ -9,20 +9,20 @@ every file is applied once across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.plans.landing import land_trade_batch
+from tessera.plans.landing import land_trade_batches, mark_finished
 
 
 def start_trade_landing_stream(raw_stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     """Land every micro-batch of raw trade rows into the typed table under ``root``."""
 
     def land(batch_df: DataFrame, batch_id: int) -> None:
-        spark = batch_df.sparkSession
-        batch = f"stream-{int(batch_id):012d}"
-        rows = batch_df.persist()
+        rows = batch_df.withColumn("batch", F.lit(f"stream-{int(batch_id):012d}")).persist()
         try:
-            land_trade_batch(spark, rows, root, batch)
+            land_trade_batches(rows, root)
+            mark_finished(rows.groupBy("batch").agg(F.count_distinct("src_file").alias("files")), root)
         finally:
             rows.unpersist()
 

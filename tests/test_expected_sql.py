@@ -39,6 +39,7 @@ CASES = [
     (MR.density, MR.DENSITY_SQL),
     (MR.summed_repeats, MR.SUMMED_REPEATS_SQL),
     (MR.clean_matrix_cells, MR.CLEAN_CELLS_SQL),
+    (CR.compacted_landing, CR.LANDED_TRADES_SQL),
     (CR.rejected_trade_lines, CR.REJECTED_TRADE_LINES_SQL),
     (MR.rejected_cell_lines, MR.REJECTED_CELL_LINES_SQL),
 ]

@@ -12,6 +12,7 @@ from tessera.operators import trades as T
 from tessera.plans import landing
 from tessera.plans.landing import (
     applied_loads,
+    compact_landed_trades,
     current_candles,
     land_trades,
     landed_trades,
@@ -54,6 +55,39 @@ def test_land_each_file_once(spark):
     assert reasons == [("f1.csv", 4, T.REJECT_SYMBOL), ("f2.csv", 4, T.REJECT_MOMENT)]
 
 
+def landed(spark, root):
+    return sorted(map(tuple, landed_trades(spark, root).collect()))
+
+
+def test_compaction_changes_nothing_that_readers_see(spark, monkeypatch):
+    raw = spark.createDataFrame(ROWS, SCHEMA)
+    plain, root = scratch_path(spark, "test-plain"), scratch_path(spark, "test-compaction")
+    land_trades(spark, raw, plain)
+    assert compact_landed_trades(spark, root) == 0
+    land_trades(spark, raw.where(F.col("loaded_at") >= T2), root, batch_per_load=True)
+    before = landed(spark, root)
+    assert compact_landed_trades(spark, root) == 2
+    assert landed(spark, root) == before
+    # The oldest file comes last and takes over what it brought first; known files are not landed again.
+    assert land_trades(spark, raw, root, batch_per_load=True).files == 1
+    assert landed(spark, root) == landed(spark, plain)
+
+    def stopped(*_, **__):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(type(spark), "createDataFrame", stopped)
+        compact_landed_trades(spark, root)
+    assert landed(spark, root) == landed(spark, plain)
+    assert compact_landed_trades(spark, root) == 1
+    assert compact_landed_trades(spark, root) == 0
+    assert landed(spark, root) == landed(spark, plain)
+    # Reads open the merged table alone.
+    opened = {r[0] for r in landing._current_rows(spark, root).selectExpr("input_file_name()").distinct().collect()}
+    assert opened and all("/merged/" in name for name in opened)
+    assert land_trades(spark, raw, root).files == 0
+
+
 def test_equal_load_times_and_late_files_lose_nothing(spark):
     raw = spark.createDataFrame(
         [
