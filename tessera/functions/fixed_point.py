@@ -44,3 +44,10 @@ def format_fixed(value: Column, decimals: int) -> Column:
     return F.when(F.isnan(value) | value.isNull(), F.lit(None).cast("string")).otherwise(
         F.coalesce(rounded, huge)
     )
+
+
+def format_like(value: Column, pattern: str) -> Column:
+    """Text of ``value`` by a printf-style ``pattern``; fixed-point ones round as :func:`format_fixed` does."""
+    if re.match(FIXED_PATTERN, pattern):
+        return format_fixed(value, pattern_decimals(pattern))
+    return F.format_string(pattern, value)

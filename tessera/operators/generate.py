@@ -46,9 +46,7 @@ class MatrixRequest:
     float_format: str = "%.3f"
 
     def problem(self) -> str | None:
-        """First failing check, as in :func:`validate_requests`, or None."""
-        import re
-
+        """First failing check, as in :func:`validate_requests` but for the format, or None."""
         if self.n_rows is None or self.n_cols is None or self.n_rows < 1 or self.n_cols < 1:
             return "shape"
         if self.sparsity is None or math.isnan(self.sparsity) or not 0.0 <= self.sparsity <= 1.0:
@@ -57,8 +55,6 @@ class MatrixRequest:
             return "range"
         if self.bands is None or self.bands < 1:
             return "bands"
-        if not re.match(FIXED_PATTERN, self.float_format or ""):
-            return "format"
         return None
 
     def band_rows(self) -> tuple[int, int]:

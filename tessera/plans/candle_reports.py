@@ -101,7 +101,8 @@ def candles_for_each_config(spark: SparkSession, data_dir: str) -> DataFrame:
     from tessera.plans.jobs import run_candles_per_config
 
     out = scratch_path(spark, "candles-per-setting")
-    run_candles_per_config(read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "candle_configs"), out)
+    report = run_candles_per_config(read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "candle_configs"), out)
+    report.refused.write.json(scratch_path(spark, "refused-settings"))
     return spark.read.schema(
         "symbol string, moment timestamp_ntz, open double, high double, low double, close double, config_id bigint"
     ).parquet(out).select("config_id", "symbol", "moment", "open", "high", "low", "close")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.fixed_point import format_fixed, pattern_decimals
+from tessera.functions.fixed_point import format_like
 from tessera.operators import candles as C
 from tessera.operators import generate as G
 from tessera.operators import matrix as M
@@ -121,25 +121,25 @@ def run_generate(
 ) -> DataFrame:
     """Write each request as ``<out>/<spec_id>/size`` and ``/data``; return the cells.
 
-    All requests are validated before anything is written. Cell lines are
-    ``tag<TAB>i<TAB>j<TAB>v`` with ``v`` formatted by the request's pattern,
-    half up. Returns ``spec_id, i, j, v, line``; draws are fixed in the plan,
+    All requests are validated before anything is written; then ``out`` is replaced, so no
+    request of an earlier run stays. Cell lines are ``tag<TAB>i<TAB>j<TAB>v`` with ``v``
+    formatted by the request's pattern, half up. Returns ``spec_id, i, j, v, line``; draws are fixed in the plan,
     so the returned rows equal the written ones.
     """
     for req in requests:
         problem = req.problem()
         if problem is not None:
             raise ValueError(f"request {req.spec_id} is invalid ({problem})")
+    spark.createDataFrame([], "value string").write.mode("overwrite").text(out)
     outputs = []
     for req in requests:
         cells = G.generate(spark, req)
-        decimals = pattern_decimals(req.float_format)
         line = F.concat_ws(
             "\t",
             F.lit(req.tag or ""),
             F.col("i").cast("string"),
             F.col("j").cast("string"),
-            format_fixed(F.col("v"), decimals),
+            format_like(F.col("v"), req.float_format),
         )
         rows = cells.select(F.lit(req.spec_id).cast("bigint").alias("spec_id"), "i", "j", "v", line.alias("line"))
         name = (folder_names or {}).get(req.spec_id, str(req.spec_id))
@@ -252,20 +252,23 @@ def run_candles_per_config(raw_trades: DataFrame, configs: DataFrame, out: str)
     """Candles for every valid setting row, each written to ``<out>/config_id=<id>``.
 
     All settings are checked before the trades are read; refused ones are
-    reported with their reason. The trades are scanned once for all settings,
+    reported with their reason. A setting without a positive number of parts gets one. The trades are scanned once for all settings,
     the candles are materialised in the shared checkpoint folder, and each
     setting's candles are then written as ``num_reducers`` range-ordered parts.
     """
     checks = C.validate_configs(configs)
-    valid_rows = configs.join(checks.where("valid"), "config_id").collect()
+    usable_setting = F.col("valid") | (F.col("reason") == "reducers")
+    refused = checks.where(~usable_setting).select("config_id", "reason")
+    one_part = F.greatest(F.coalesce("num_reducers", F.lit(1)), F.lit(1))
+    valid_rows = configs.join(checks.where(usable_setting), "config_id").withColumn("num_reducers", one_part).collect()
     settings = C.config_rows_to_specs(valid_rows)
     if not settings:
         columns = "config_id bigint, symbol string, moment timestamp_ntz, open double, high double, low double, close double"
         configs.sparkSession.createDataFrame([], columns).write.mode("overwrite").parquet(out)
-        return SettingsRunReport(refused=checks.select("config_id", "reason"), out=out)
+        return SettingsRunReport(refused=refused, out=out)
     usable = T.usable_trades(raw_trades, with_time=True)
     every = cut_lineage(C.candles_for_configs(usable, [(cid, spec) for cid, _, spec in settings]))
     for cid, parts, _ in settings:
         one = every.where(F.col("config_id") == cid).drop("config_id")
         C.sort_into_parts(one, parts).write.mode("overwrite").parquet(f"{out}/config_id={cid}")
-    return SettingsRunReport(refused=checks.where(~F.col("valid")).select("config_id", "reason"), out=out)
+    return SettingsRunReport(refused=refused, out=out)

@@ -152,8 +152,9 @@ def request_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valid_requests(spark: SparkSession, data_dir: str, where=None) -> list[G.MatrixRequest]:
+    """Requests that can be generated; an unusual text format does not matter to their cells."""
     specs = _specs(spark, data_dir)
-    ok = specs.join(G.validate_requests(specs).where("valid"), "spec_id")
+    ok = specs.join(G.validate_requests(specs).where("valid or reason = 'format'"), "spec_id")
     if where is not None:
         ok = ok.where(where)
     return G.requests_from_rows(ok.orderBy("spec_id").collect())
