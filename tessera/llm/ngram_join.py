@@ -193,27 +193,22 @@ def _linked(keyed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between similar sets that connect all sets which similarity connects.
 
     Every key first compares its sets with one of them, the one with the fewest tokens
-    before the key, which is the likeliest original of a group of copies. A second time, keys whose
-    sets are still in several components compare them with one drawn at random. Then the
-    sets outside the largest component of a key are compared with all others that they are
-    not connected to. So every pair is either compared or connected already, and a group of
+    before the key, which is the likeliest original of a group of copies. Then the sets outside
+    the largest component of a key are compared with all others that they are not connected
+    to. So every pair is either compared or connected already, and a group of
     copies costs little more than its size.
     """
     shared = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = cut_lineage(keyed.join(shared.select("key"), "key", "left_semi"))
     most = F.least(F.col("size") - F.col("before"), F.col("other_size") - F.col("other_before"))
     close = (100 * most >= percent * (F.col("size") + F.col("other_size") - most)) & (F.col("node") != F.col("other"))
-    links = None
-    for choice in (F.struct("before", "node", "size"), F.struct(F.xxhash64("node").alias("draw"), "node", "size", "before")):
-        best = members.groupBy("key").agg(F.min(choice).alias("best"))
-        hubs = best.select("key", *[F.col(f"best.{c}").alias(n) for c, n in OTHER.items()])
-        found = _similar(members.join(hubs, "key").where(close).select("node", "other"), sets, percent)
-        links = cut_lineage(found if links is None else links.unionByName(found))
-        components = connected_components(links)
-        members = members.drop("component").join(components, "node", "left")
-        members = members.withColumn("component", F.coalesce("component", "node"))
-        apart = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members = cut_lineage(members.join(apart.select("key"), "key", "left_semi"))
+    best = members.groupBy("key").agg(F.min(F.struct("before", "node", "size")).alias("best"))
+    hubs = best.select("key", *[F.col(f"best.{c}").alias(n) for c, n in OTHER.items()])
+    links = _similar(members.join(hubs, "key").where(close).select("node", "other"), sets, percent)
+    components = cut_lineage(connected_components(links))
+    members = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = cut_lineage(members.join(apart.select("key"), "key", "left_semi"))
     sizes = members.groupBy("key", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"))
     dealt = members.join(largest, "key").withColumn("outside", F.col("component") != F.col("most.component"))
@@ -226,7 +221,7 @@ def _linked(keyed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     differing = sum((F.bit_count(F.col(f"mark{k}").bitwiseXOR(F.col(f"other_mark{k}"))) for k in range(MARK_WORDS)), F.lit(0))
     marked = differing * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
     pairs = spread_join(outside, others, "key").where(close & apart & marked).select("node", "other")
-    return links.unionByName(_similar(pairs, sets, percent))
+    return components.withColumnRenamed("component", "other").unionByName(_similar(pairs, sets, percent))
 
 
 def similar_groups(
