@@ -76,3 +76,29 @@ def shuffled(place: Column, size: Column, key: Column) -> Column:
         return pd.Series(shuffled_places(place.to_numpy(), size.to_numpy(), key.to_numpy()))
 
     return F.pandas_udf(places, "bigint")(*[c.cast("bigint") for c in (place, size, key)])
+
+
+def hashed(key: int, *parts: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit hashes of whole numbers under a key: one for each place of the arrays."""
+    bits = np.full(len(parts[0]), key % 2**64, np.uint64)
+    for part in parts:
+        bits = _mixed((bits + np.uint64(0x9E3779B97F4A7C15)) ^ _mixed(part.astype(np.uint64)))
+    return bits
+
+
+def nonzero_values(low: float, high: float, bits: np.ndarray) -> np.ndarray:
+    """A value in ``[low, high)`` for each hash, uniform but never zero.
+
+    A draw of exactly zero is drawn again; where the range holds next to nothing but zero,
+    that ends after some tries with ``low``, or the number after it if that is zero too.
+    """
+    values = np.zeros(len(bits))
+    for _ in range(8):
+        again = values == 0
+        if not again.any():
+            return values
+        share = (bits[again] >> np.uint64(11)).astype(float) / _TWO_POW_53
+        drawn = low * (1 - share) + high * share
+        values[again] = np.where(drawn >= high, low, drawn)
+        bits = _mixed(bits + np.uint64(1))
+    return np.where(values == 0, low or np.nextafter(0.0, high), values)

@@ -204,3 +204,21 @@ def heavy_hitters(lines: DataFrame, support: float = 0.001, text: str = "line")
         .where(F.col("count") >= support * F.col("total"))
         .select(F.col("item").alias("word"), F.col("count").cast("double").alias("n_est"))
     )
+
+
+def keywords(lines: DataFrame, per_document: int = 10, path: str = "path", text: str = "line") -> DataFrame:
+    """``path, rank, word, n, score``: the words that characterise each document.
+
+    A word scores its ``n`` occurrences in the document times the logarithm of all documents
+    over those that hold it, so words found in every document never appear. Equal scores
+    (to 9 decimals) rank by word. A document's best words are picked before the shuffle too,
+    so even one with a very large vocabulary sends few rows.
+    """
+    counts = cut_lineage(word_count_by(lines, path, text))
+    documents = lines.agg(F.count_distinct(path)).first()[0]
+    spread = counts.groupBy("word").agg(F.count("*").alias("docs")).where(F.col("docs") < documents)
+    score = F.col("n") * F.log(F.lit(float(documents)) / F.col("docs"))
+    scored = counts.join(spread, "word").select(path, "word", "n", score.alias("score"))
+    best_first = Window.partitionBy(path).orderBy(F.round("score", 9).desc(), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= per_document)
+    return ranked.select(path, "rank", "word", "n", "score")

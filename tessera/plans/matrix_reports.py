@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from tessera.functions.fixed_point import format_fixed, pattern_decimals
 from tessera.operators import generate as G
 from tessera.operators import matrix as M
+from tessera.operators.chain import multiply_chain
 from tessera.operators.least_squares import least_squares_rows
 from tessera.operators.tiles import multiply_dense_tiles
+from tessera.plans.tile_store import read_tiles, write_tiles
 from tessera.session import read_table, scratch_path
 from tessera.sinks.files import write_matrix
 from tessera.sources.matrix_files import read_matrix_folder
+from tessera.sources.random_matrix import read_random_matrix
 
 GROUPS = 10
 
@@ -87,6 +90,19 @@ def dense_tile_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return multiply_dense_tiles(M.clean_matrix(entries, sizes, "p"), M.clean_matrix(entries, sizes, "q")).cells
 
 
+def likeness_of_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``a·b·bᵀ·aᵀ``: how alike the rows of ``a`` are as seen through ``b``."""
+    a, b = _operand(spark, data_dir, "a"), _operand(spark, data_dir, "b")
+    return multiply_chain([a, b, b.transpose(), a.transpose()]).cells
+
+
+def stored_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean cells of every matrix, stored by area and read back with their tiles."""
+    root = scratch_path(spark, "tiles")
+    write_tiles(clean_matrix_cells(spark, data_dir), _sizes(spark, data_dir), root)
+    return read_tiles(spark, root)
+
+
 def rows_explained_by_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of ``a`` as a combination of the columns of ``b``, by regularised least squares."""
     return least_squares_rows(_operand(spark, data_dir, "a"), _operand(spark, data_dir, "b"))
@@ -170,6 +186,15 @@ def sparse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.generate_many(spark, _valid_requests(spark, data_dir, F.col("sparsity") > 0.5))
 
 
+def requests_as_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random matrices of all valid requests, each read as an input table."""
+    found = spark.createDataFrame([], "spec_id bigint, i bigint, j bigint, v double")
+    for request in _valid_requests(spark, data_dir):
+        cells = read_random_matrix(spark, request)
+        found = found.unionByName(cells.select(F.lit(request.spec_id).cast("bigint").alias("spec_id"), "i", "j", "v"))
+    return found
+
+
 def uniform_dense_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of request 1 (fully dense) with its reproducible non-zero value."""
     reqs = _valid_requests(spark, data_dir, F.col("spec_id") == 1)
@@ -255,6 +280,16 @@ DENSE_TILE_PRODUCT_SQL = (
     "WHERE p.matrix = 'p' AND q.matrix = 'q' GROUP BY 1, 2 HAVING sum(p.v * q.v) <> 0"
 )
 
+LIKENESS_OF_ROWS_SQL = (
+    "WITH p AS (" + PRODUCT_SQL + ") SELECT x.i AS i, y.i AS j, sum(x.v * y.v) AS v "
+    "FROM p x JOIN p y ON x.j = y.j GROUP BY 1, 2 HAVING sum(x.v * y.v) <> 0"
+)
+
+STORED_TILES_SQL = (
+    "SELECT c.matrix, (c.i // ((s.n_rows + 9) // 10))::INT AS bi, (c.j // ((s.n_cols + 9) // 10))::INT AS bj, c.i, c.j, c.v "
+    "FROM (" + CLEAN_CELLS_SQL + ") c JOIN matrix_sizes s USING (matrix)"
+)
+
 GRAM_OF_B_SQL = (
     "WITH c AS (" + CLEAN_CELLS_SQL + ") "
     "SELECT x.j AS i, y.j AS j, sum(x.v * y.v) AS v FROM c x JOIN c y ON x.i = y.i "

@@ -97,6 +97,11 @@ def frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.heavy_hitters(_lines(spark, data_dir), 0.001)
 
 
+def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that characterise each document path best."""
+    return X.keywords(_lines(spark, data_dir))
+
+
 def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over the ``text`` column of the documents table."""
     return X.word_count(read_table(spark, data_dir, "documents"), "text")
@@ -225,3 +230,11 @@ WORD_INDEX_SQL = (
     + DELIMITER_WORD_RE
     + "')) AS word FROM text_lines) GROUP BY 1, 2"
 )
+
+DOCUMENT_KEYWORDS_SQL = (
+    "WITH c AS (" + WORD_COUNT_PER_PATH_SQL + "), "
+    "d AS (SELECT word, count(*) AS docs FROM c GROUP BY 1), "
+    "s AS (SELECT c.path, c.word, c.n, c.n * ln((SELECT count(DISTINCT path) FROM text_lines) / d.docs) AS score FROM c JOIN d USING (word)), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY round(score, 9) DESC, word) AS rank FROM s WHERE score > 0) "
+    "SELECT path, rank::INT AS rank, word, n, score FROM r WHERE rank <= 10"
+)

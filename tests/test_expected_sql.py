@@ -35,6 +35,9 @@ CASES = [
     (MR.product, MR.PRODUCT_SQL),
     (MR.blocked_product, MR.PRODUCT_SQL),
     (MR.dense_tile_product, MR.DENSE_TILE_PRODUCT_SQL),
+    (MR.likeness_of_rows, MR.LIKENESS_OF_ROWS_SQL),
+    (MR.stored_tiles, MR.STORED_TILES_SQL),
+    (TR.document_keywords, TR.DOCUMENT_KEYWORDS_SQL),
     (MR.gram_of_b, MR.GRAM_OF_B_SQL),
     (MR.density, MR.DENSITY_SQL),
     (MR.summed_repeats, MR.SUMMED_REPEATS_SQL),
