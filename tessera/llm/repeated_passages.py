@@ -7,6 +7,10 @@ brought together. Every string of that length is named by the smallest hash amon
 have the same anchor and travel as one *run* of text. Runs whose anchor occurs once cannot
 repeat. The others are sorted in blocks, each by one suffix array, where equal strings are
 neighbours.
+
+An anchor in very many different runs, such as a phrase that thousands of texts have in
+common, is too much for one block. Its strings are grouped by more than the anchor: by most
+of the bytes around it, then, where even these are very common, by all of their bytes.
 """
 
 from __future__ import annotations
@@ -27,8 +31,12 @@ from tessera.session import cut_lineage
 
 #: Bytes of a gram, a power of two.
 GRAM = 64
-#: Bytes that a suffix array sorts at once. Anchors with more text are dealt out to several blocks.
+#: Bytes that a suffix array sorts at once, about, if they come from several groups.
 BLOCK = 100_000
+#: Bytes of the largest group that is sorted as a whole.
+LARGEST_GROUP = 1_000_000
+#: How much further apart from their anchor than others the strings of a group may start, once an anchor is divided.
+NEARBY = 16
 
 
 def _gram_hashes(text: np.ndarray) -> np.ndarray:
@@ -138,12 +146,11 @@ def _hopeful_pieces(strings: list[bytes], length: int) -> Iterator[tuple[int, in
     A string of ``length`` bytes can only repeat if the grams that cover it do.
     """
     hashes = [_gram_hashes(np.frombuffer(string, np.uint8)) for string in strings]
-    _, names, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-    again, at = counts[names] > 1, 0
+    ordered = np.sort(np.concatenate(hashes))
+    repeated = np.append(np.unique(ordered[1:][ordered[1:] == ordered[:-1]]), np.uint64(2**64 - 1))
     covering = [*range(0, length - GRAM, GRAM), length - GRAM]
     for number, string in enumerate(strings):
-        own = again[at : at + len(hashes[number])]
-        at += len(own)
+        own = repeated[np.searchsorted(repeated, hashes[number])] == hashes[number]
         starts = len(string) - length + 1
         hopeful = np.logical_and.reduce([own[k : k + starts] for k in covering])
         edges = np.flatnonzero(np.diff(np.concatenate([[0], hopeful.view(np.int8), [0]])))
@@ -151,64 +158,110 @@ def _hopeful_pieces(strings: list[bytes], length: int) -> Iterator[tuple[int, in
             yield number, a, string[a : b + length - 1]
 
 
+def nearby_strings(run: bytes, anchor: int, length: int, nearby: int) -> Iterator[tuple[int, int, bytes]]:
+    """Divide the strings of a run by how far before their anchor they start, in steps of ``nearby``.
+
+    Gives the first start and the number of starts of each part, and a name that equal strings share:
+    a digest of the bytes that all strings starting so far from this anchor have in common.
+    """
+    anchors = np.flatnonzero(_gram_hashes(np.frombuffer(run, np.uint8)) == np.uint64(anchor % 2**64))
+    starts = np.arange(len(run) - length + 1)
+    places = anchors[np.searchsorted(anchors, starts)]
+    steps = (places - starts) // nearby
+    firsts = np.flatnonzero(np.concatenate([[True], (np.diff(places) != 0) | (np.diff(steps) != 0)]))
+    ends = np.append(firsts[1:], len(starts))
+    for first, end, place, step in zip(*(a.tolist() for a in (firsts, ends, places[firsts], steps[firsts])), strict=True):
+        farthest = min((step + 1) * nearby - 1, length - GRAM)
+        common = run[place - step * nearby : place - farthest + length]
+        yield first, end - first, xxhash.xxh3_128_digest(common, seed=step)
+
+
+def _divided(runs: DataFrame, length: int, nearby: int) -> DataFrame:
+    """The parts of runs (see :func:`nearby_strings`) with their ``name``, and their bytes unless each is a single string.
+
+    ``runs`` and the result have anchor, digest, copies, at (where the part starts in the run) and string.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[tuple] = []
+            for anchor, digest, copies, at, run in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                for first, count, name in nearby_strings(run, anchor, length, nearby):
+                    part = run[first : first + count + length - 1] if nearby > 1 else None
+                    rows.append((anchor, digest, copies, at + first, part, name))
+            columns = list(zip(*rows, strict=True)) or [()] * 6
+            kinds = [pa.int64()] * 4 + [pa.binary()] * 2
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [*RUN, "name"])
+
+    return runs.select(*RUN).mapInArrow(cut, "anchor bigint, digest bigint, copies bigint, at bigint, string binary, name binary")
+
+
+#: Columns of runs whose strings are compared.
+RUN = ["anchor", "digest", "copies", "at", "string"]
+
+
+def _repeats_of_common_anchors(runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Compare the strings of anchors with too much text for one block.
+
+    Returns the parts of runs that are left to sort, with the ``name`` of their group, and the
+    repeated strings found: ``anchor, digest, start, count``.
+    """
+    parts = cut_lineage(_divided(runs, length, NEARBY))
+    # A part whose name occurs once has no equal; one that occurs again as a whole is settled with its run.
+    groups = parts.groupBy("name").agg(F.count("*").alias("n"), F.sum(F.octet_length("string")).alias("size")).where("n > 1")
+    shared = cut_lineage(parts.join(groups, "name"))
+    single = cut_lineage(_divided(shared.where(F.col("size") > LARGEST_GROUP), length, 1).drop("string"))
+    again = single.groupBy("name").agg(F.sum("copies").alias("total")).where("total > 1").select("name")
+    found = single.join(again, "name").select("anchor", "digest", F.col("at").alias("start"), F.lit(1).cast("bigint").alias("count"))
+    return shared.where(F.col("size") <= LARGEST_GROUP).select(*RUN, "name"), found
+
+
 def _sorted_blocks(runs: DataFrame, length: int) -> DataFrame:
     """Sort runs in blocks: the ``start`` and ``count`` of repeated strings in each run, by ``anchor`` and ``digest``.
 
-    ``runs`` has anchor, part, split, digest, copies and string. Anchors that are split over
-    blocks give a row for every different string of a block instead, with its ``name`` and
-    ``copies``, and its place if it is there once.
+    ``runs`` has ``name`` and the columns ``RUN``. Rows with one name are neighbours and compared with each other.
     """
 
     def settled(block: list[tuple]) -> Iterator[tuple]:
-        split = block[0][2]
-        strings = [row[5] for row in block]
         pieces: dict[bytes, list[tuple[int, int]]] = {}
-        for number, at, piece in [(k, 0, s) for k, s in enumerate(strings)] if split else _hopeful_pieces(strings, length):
+        for number, at, piece in _hopeful_pieces([row[5] for row in block], length):
             pieces.setdefault(piece, []).append((number, at))
         if not pieces:
             return
-        owners = list(pieces.values())
-        copies = [sum(block[number][4] for number, _ in places) for places in owners]
+        copies = [sum(block[number][3] for number, _ in places) for places in pieces.values()]
         again = [np.zeros(len(piece) - length + 1, np.int8) for piece in pieces]
-        names = list(pieces)
-        for group in equal_strings(names, length):
-            total = sum(copies[piece] for piece, _ in group)
-            if total > 1:
+        for group in equal_strings(list(pieces), length):
+            if sum(copies[piece] for piece, _ in group) > 1:
                 for piece, at in group:
                     again[piece][at] = 1
-            if split:
-                piece, at = group[0]
-                number, first = owners[piece][0]
-                name = hashlib.sha256(names[piece][at : at + length]).digest()
-                yield block[number][0], block[number][3], first + at, 1, name, total
-        for piece, places in enumerate(owners):
+        for piece, places in enumerate(pieces.values()):
             edges = np.flatnonzero(np.diff(np.concatenate([[0], again[piece], [0]]))).reshape(-1, 2).tolist()
             for number, first in places:
+                _, anchor, digest, _, at, _ = block[number]
                 for a, b in edges:
-                    yield block[number][0], block[number][3], first + a, b - a, None, None
+                    yield anchor, digest, at + first + a, b - a
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["anchor", "digest", "start", "count", "name", "copies"]
-        kinds = [pa.int64()] * 4 + [pa.binary(), pa.int64()]
-
         def told(block: list[tuple]) -> pa.RecordBatch:
-            columns = list(zip(*settled(block), strict=True)) or [()] * 6
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+            columns = list(zip(*settled(block), strict=True)) or [()] * 4
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "digest", "start", "count"])
 
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
         block: list[tuple] = []
         size = 0
-        for (_, _, split), group in groupby(rows, lambda row: row[:3]):
+        for _, group in groupby(rows, lambda row: row[0]):
             members = list(group)
-            if block and (split or block[0][2] or size > BLOCK):
+            added = sum(len(row[5]) for row in members)
+            if block and size + added > BLOCK:
                 yield told(block)
                 block, size = [], 0
             block += members
-            size += sum(len(row[5]) for row in members)
+            size += added
         if block:
             yield told(block)
 
-    return runs.mapInArrow(read, "anchor bigint, digest bigint, start bigint, count bigint, name binary, copies bigint")
+    ordered = runs.select("name", *RUN).repartition("name").sortWithinPartitions("name")
+    return ordered.mapInArrow(read, "anchor bigint, digest bigint, start bigint, count bigint")
 
 
 def find_repeated_passages(texts: DataFrame, length: int = 200) -> DataFrame:
@@ -237,27 +290,19 @@ def find_repeated_passages(texts: DataFrame, length: int = 200) -> DataFrame:
             F.sum(F.col("one.count") + length).alias("size"),
         )
         .where("single > 0 and (kinds > 1 or own)")
-        .select("anchor", F.ceil(F.col("size") / BLOCK).alias("parts"))
+        .select("anchor", (F.col("size") > LARGEST_GROUP).alias("common"))
     )
     unsettled = cut_lineage(kinds.join(groups, "anchor"))
     strings = _runs(texts, length, "strings", hash_filter(unsettled.select("digest"))).dropDuplicates(["anchor", "digest"])
-    blocks = (
-        unsettled.join(strings.select("anchor", "digest", "string"), ["anchor", "digest"])
-        .select(
-            "anchor",
-            F.pmod("digest", "parts").alias("part"),
-            (F.col("parts") > 1).alias("split"),
-            "digest",
-            "copies",
-            "string",
-        )
-        .repartition("anchor", "part")
-        .sortWithinPartitions("anchor", "part")
-    )
-    found = cut_lineage(_sorted_blocks(blocks, length))
-    across = found.where("name is not null")
-    again = across.groupBy("name").agg(F.sum("copies").alias("total")).where("total > 1").select("name")
-    places = found.where("name is null").unionByName(across.join(again, "name")).select("anchor", "digest", "start", "count")
+    compared = unsettled.join(strings.select("anchor", "digest", "string"), ["anchor", "digest"]).withColumn("at", F.lit(0).cast("bigint"))
+    by_anchor = F.unhex(F.hex("anchor")).alias("name")
+    if unsettled.where("common").isEmpty():
+        places = cut_lineage(_sorted_blocks(compared.select(*RUN, by_anchor), length))
+    else:
+        compared = cut_lineage(compared)
+        divided, found = _repeats_of_common_anchors(compared.where("common"), length)
+        blocks = compared.where("not common").select(*RUN, by_anchor).unionByName(divided)
+        places = cut_lineage(_sorted_blocks(blocks, length)).unionByName(found)
     sorted_out = places.join(unsettled.where("copies = 1").select("anchor", "digest", "one"), ["anchor", "digest"]).select(
         F.col("one.key").alias("key"), (F.col("one.start") + F.col("start")).alias("start"), places["count"]
     )
