@@ -206,14 +206,24 @@ def _repeats_of_common_anchors(runs: DataFrame, length: int) -> tuple[DataFrame,
     Returns the parts of runs that are left to sort, with the ``name`` of their group, and the
     repeated strings found: ``anchor, digest, start, count``.
     """
-    parts = cut_lineage(_divided(runs, length, NEARBY))
-    # A part whose name occurs once has no equal; one that occurs again as a whole is settled with its run.
-    groups = parts.groupBy("name").agg(F.count("*").alias("n"), F.sum(F.octet_length("string")).alias("size")).where("n > 1")
-    shared = cut_lineage(parts.join(groups, "name"))
-    single = cut_lineage(_divided(shared.where(F.col("size") > LARGEST_GROUP), length, 1).drop("string"))
+    parts = cut_lineage(_divided(runs, length, NEARBY).withColumn("content", F.sha2("string", 256)))
+    # Parts that occur again as a whole are settled; one of each kind is compared with the others of its name.
+    kinds = cut_lineage(
+        parts.groupBy("name", "content").agg(
+            F.sum("copies").alias("copies"), F.min(F.struct("anchor", "digest", "at")).alias("one"), F.any_value("string").alias("string")
+        )
+    )
+    whole = parts.join(kinds.where("copies > 1").select("name", "content"), ["name", "content"]).where("copies = 1")
+    groups = kinds.groupBy("name").agg(
+        F.count("*").alias("kinds"), F.min("copies").alias("fewest"), F.sum(F.octet_length("string")).alias("size")
+    )
+    unsettled = kinds.join(groups.where("kinds > 1 and fewest = 1").select("name", "size"), "name")
+    unsettled = cut_lineage(unsettled.select("one.*", "copies", "string", "name", "size"))
+    single = cut_lineage(_divided(unsettled.where(F.col("size") > LARGEST_GROUP), length, 1).drop("string"))
     again = single.groupBy("name").agg(F.sum("copies").alias("total")).where("total > 1").select("name")
-    found = single.join(again, "name").select("anchor", "digest", F.col("at").alias("start"), F.lit(1).cast("bigint").alias("count"))
-    return shared.where(F.col("size") <= LARGEST_GROUP).select(*RUN, "name"), found
+    strings = single.where("copies = 1").join(again, "name").select("anchor", "digest", "at", F.lit(1).cast("bigint").alias("count"))
+    found = whole.select("anchor", "digest", "at", (F.octet_length("string") - length + 1).cast("bigint").alias("count"))
+    return unsettled.where(F.col("size") <= LARGEST_GROUP).select(*RUN, "name"), found.unionByName(strings).withColumnRenamed("at", "start")
 
 
 def _sorted_blocks(runs: DataFrame, length: int) -> DataFrame:
