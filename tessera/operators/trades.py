@@ -110,6 +110,15 @@ def filter_dates(trades: DataFrame, date_from: str | None, date_to: str | None)
     return out
 
 
+def raw_lines_of_dates(raw: DataFrame, date_from: str, date_to: str) -> DataFrame:
+    """Raw lines that can hold trades with ``date_from <= trade date < date_to`` (``yyyyMMdd``).
+
+    Valid moments sort as text in the order of time, so this filter reaches the scan of the raw
+    table and skips row groups there. Lines without a valid moment may stay; typing drops them.
+    """
+    return raw.where((F.col("moment") >= date_from) & (F.col("moment") < date_to))
+
+
 def filter_session(trades: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
     """Keep trades whose time of day, to the millisecond, lies in ``[from_ms, to_ms)``."""
     tod = F.col("tod") if "tod" in trades.columns else ms_of_day(F.col("ts"))

@@ -120,7 +120,9 @@ def trades_matching_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trades_in_march(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable trades dated from 2025-03-01 up to, not including, 2025-04-01."""
-    return T.filter_dates(_usable(spark, data_dir, "src_file", "line_no"), "20250301", "20250401").select(*TRADE_OUT)
+    dates = "20250301", "20250401"
+    raw = T.raw_lines_of_dates(read_table(spark, data_dir, "trades"), *dates)
+    return T.filter_dates(T.usable_trades(raw, "src_file", "line_no"), *dates).select(*TRADE_OUT)
 
 
 def trades_in_session(spark: SparkSession, data_dir: str) -> DataFrame:

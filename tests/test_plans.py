@@ -64,6 +64,14 @@ def test_date_bounds_reach_the_scan_of_a_landed_table(spark, sf0001):
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts,2025-03-01T00:00), LessThan(ts,2025-03-08T00:00)]" in text
 
 
+def test_date_bounds_reach_the_scan_of_raw_lines(spark, sf0001):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        CR.trades_in_march(spark, sf0001).explain("formatted")
+    pushed = out.getvalue().split("PushedFilters: [")[1]
+    assert "GreaterThanOrEqual(moment,20250301)" in pushed and "LessThan(moment,20250401)" in pushed
+
+
 def test_moment_pattern_runs_once_per_row(spark, sf0001):
     raw = spark.read.parquet(f"{sf0001}/trades.parquet")
     text = plan(C.session_buckets(T.usable_trades(raw, with_time=True), C.CandleSpec()))
