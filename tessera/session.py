@@ -16,14 +16,16 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and job state.
 
     This is the session's checkpoint directory (``spark.checkpoint.dir``), which
-    every executor can reach. When a session has none, one is derived from the
-    warehouse directory, which is shared storage by design.
+    every executor can reach. A local session that has none uses a folder beside its
+    warehouse; on a cluster that folder may lie on one machine, so the setting is required.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
