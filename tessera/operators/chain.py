@@ -1,4 +1,4 @@
-"""Products of several matrices, multiplied in the order that forms the fewest terms."""
+"""Products of several matrices, multiplied in the order that is expected to cost least."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from math import exp
 
 from pyspark.sql import functions as F
 
-from tessera.operators.matrix import Matrix, multiply
+from tessera.operators.matrix import Matrix
+from tessera.operators.tiles import TERMS_PER_CELL, multiply_by_terms
 from tessera.session import cut_lineage
 
 #: An order of multiplying: the number of a matrix in the chain, or the two orders of a product's sides.
@@ -29,8 +30,10 @@ def _expected(chain: list[Matrix]) -> tuple[list[float], list[float]]:
 
 
 def cheapest_order(shapes: list[tuple[int, int]], cells: list[float], neighbour_terms: list[float]) -> tuple[Order, float]:
-    """The order with the fewest expected terms, and their number.
+    """The order with the least expected cost, and that cost: terms to form and result cells to store.
 
+    A product with very many terms for its cells is multiplied by dense blocks, where a term costs
+    about a thousandth of one that is joined, but every cell has to be moved.
     ``neighbour_terms`` has the terms of each product of two neighbours. Those of later
     products are estimated as if the cells of both sides were spread evenly, and so is how
     many of the terms fall on the same cell.
@@ -45,7 +48,8 @@ def cheapest_order(shapes: list[tuple[int, int]], cells: list[float], neighbour_
                 left, right = best[first, cut], best[cut + 1, last]
                 terms = neighbour_terms[first] if length == 1 else left[1] * right[1] / max(shapes[cut][1], 1)
                 filled = area * (1 - exp(-terms / area)) if area else 0.0
-                options.append((left[0] + right[0] + terms, filled, (left[2], right[2])))
+                work = min(terms, TERMS_PER_CELL * (left[1] + right[1]) + terms / 1000)
+                options.append((left[0] + right[0] + work + filled, filled, (left[2], right[2])))
             best[first, last] = min(options, key=lambda option: option[0])
     cost, _, order = best[0, len(shapes) - 1]
     return order, cost
@@ -59,7 +63,7 @@ def multiply_in_order(chain: list[Matrix], order: Order) -> Matrix:
     left, right = (
         m if isinstance(side, int) else replace(m, cells=cut_lineage(m.cells)) for m, side in zip((left, right), order, strict=True)
     )
-    return multiply(left, right)
+    return multiply_by_terms(left, right)
 
 
 def multiply_chain(chain: list[Matrix]) -> Matrix:
@@ -73,7 +77,7 @@ def multiply_chain(chain: list[Matrix]) -> Matrix:
         if one.n_cols != two.n_rows:
             raise ValueError(f"matrix {k} has {one.n_cols} columns, but matrix {k + 1} has {two.n_rows} rows")
     if len(chain) < 3:
-        return multiply(*chain) if len(chain) == 2 else chain[0]
+        return multiply_by_terms(*chain) if len(chain) == 2 else chain[0]
     # Each matrix is read for the counts and again for its product.
     chain = [replace(m, cells=cut_lineage(m.cells)) for m in chain]
     cells, terms = _expected(chain)

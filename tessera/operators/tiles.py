@@ -14,12 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.matrix import Matrix
+from tessera.operators.matrix import Matrix, multiply
 
 #: Rows and columns of a tile. A full one takes 2 MB as an array, and a few times that on its way.
 SIDE = 512
 #: Result tiles that a task adds up before it passes them on: 128 MB at the usual side.
 HELD_TILES = 64
+#: Rows and columns of a result block that one task sums up whole: 8 MB as an array.
+BLOCK_SIDE = 1024
+#: With more terms than this for each cell of the operands, a product is summed by blocks.
+TERMS_PER_CELL = 50
 
 
 def pack_tiles(cells: DataFrame, side: int, tile_row: str, tile_column: str, name: str) -> DataFrame:
@@ -39,8 +43,13 @@ def tile_product(left: pa.StructArray, right: pa.StructArray) -> tuple[np.ndarra
     Only rows, columns and contraction indices with cells are laid out, so a tile with few
     cells costs little. An absent cell adds nothing, not even against an infinite one.
     """
-    i, k, x = (left.field(n).to_numpy() for n in ("r", "c", "v"))
-    m, j, y = (right.field(n).to_numpy() for n in ("r", "c", "v"))
+    return _dense_product(*(side.field(n).to_numpy() for side in (left, right) for n in ("r", "c", "v")))
+
+
+def _dense_product(
+    i: np.ndarray, k: np.ndarray, x: np.ndarray, m: np.ndarray, j: np.ndarray, y: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`tile_product` of the cells ``i, k, x`` and ``m, j, y``."""
     shared = np.intersect1d(k, m)
     kept, met = np.isin(k, shared), np.isin(m, shared)
     rows, at_row = np.unique(i[kept], return_inverse=True)
@@ -101,3 +110,80 @@ def multiply_dense_tiles(a: Matrix, b: Matrix, side: int = SIDE) -> Matrix:
     partial = pairs.mapInArrow(_products(side), "i bigint, j bigint, v double")
     total: Column = F.sum("v").alias("v")
     return Matrix(partial.groupBy("i", "j").agg(total).where(F.col("v") != 0), a.n_rows, b.n_cols)
+
+
+def _block_sums(side: int):
+    """A function that gives the cells of every result block, from operand cells sorted by block and contraction range."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = part = None
+        total = np.zeros((0, 0))
+        held: list[pa.RecordBatch] = []
+
+        def add() -> None:
+            cells = pa.Table.from_batches(held)
+            of_left = cells["of_left"].to_numpy()
+            row, col, v = (cells[n].to_numpy() for n in ("row", "col", "v"))
+            rows, columns, values = _dense_product(*(x[of_left] for x in (row, col, v)), *(x[~of_left] for x in (row, col, v)))
+            total[np.ix_(rows - block[0] * side, columns - block[1] * side)] += values
+            held.clear()
+
+        def summed() -> Iterator[pa.RecordBatch]:
+            # Some rows at a time, for a full block has a million cells.
+            for top in range(0, len(total), 64):
+                i, j = np.nonzero(total[top : top + 64])
+                columns = i + top + block[0] * side, j + block[1] * side, total[i + top, j]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["i", "j", "v"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = np.stack([batch.column(n).to_numpy() for n in range(3)])
+            starts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), batch.num_rows]
+            for start, end in zip(starts, starts[1:], strict=False):
+                key = tuple(int(x) for x in keys[:, start])
+                if key != part:
+                    if held:
+                        add()
+                    if key[:2] != block:
+                        if block is not None:
+                            yield from summed()
+                        block, total = key[:2], np.zeros((side, side))
+                    part = key
+                held.append(batch.slice(start, end - start))
+        if held:
+            add()
+            yield from summed()
+
+    return sums
+
+
+def multiply_by_blocks(a: Matrix, b: Matrix, side: int = BLOCK_SIDE) -> Matrix:
+    """``A·B`` with every block of the result summed up in one task; zero sums are absent.
+
+    The cells of both operands are copied to the result blocks that need them, so what is
+    shuffled are cells and never terms or partial sums, however many terms a result cell has.
+    """
+    if a.n_cols != b.n_rows:
+        raise ValueError(f"shapes do not agree: {a.n_rows}x{a.n_cols} times {b.n_rows}x{b.n_cols}")
+
+    def cut(cells: DataFrame, outer: str, inner: str, own: str) -> DataFrame:
+        of = [F.floor(F.col(c) / side).alias(n) for c, n in ((outer, own), (inner, "bk"))]
+        return cells.select(*of, F.lit(own == "bi").alias("of_left"), F.col("i").alias("row"), F.col("j").alias("col"), "v")
+
+    left, right = cut(a.cells, "i", "j", "bi"), cut(b.cells, "j", "i", "bj")
+    copied = left.join(right.select("bk", "bj").distinct(), "bk").unionByName(right.join(left.select("bk", "bi").distinct(), "bk"))
+    dealt = copied.select("bi", "bj", "bk", "of_left", "row", "col", "v").repartition("bi", "bj").sortWithinPartitions("bi", "bj", "bk")
+    return Matrix(dealt.mapInArrow(_block_sums(side), "i bigint, j bigint, v double"), a.n_rows, b.n_cols)
+
+
+def multiply_by_terms(a: Matrix, b: Matrix) -> Matrix:
+    """``A·B`` by the way that suits the operands: a join of single cells, or whole blocks if they make very many terms."""
+    if a.n_cols != b.n_rows:
+        raise ValueError(f"shapes do not agree: {a.n_rows}x{a.n_cols} times {b.n_rows}x{b.n_cols}")
+    above = a.cells.groupBy(F.col("j").alias("k")).agg(F.count("*").alias("above"))
+    below = b.cells.groupBy(F.col("i").alias("k")).agg(F.count("*").alias("below"))
+    terms = F.sum(F.col("above").cast("double") * F.col("below"))
+    found = above.join(below, "k").agg(terms.alias("terms"), F.sum(F.col("above") + F.col("below")).alias("cells")).first()
+    many = found["terms"] is not None and found["terms"] > TERMS_PER_CELL * found["cells"]
+    return multiply_by_blocks(a, b) if many else multiply(a, b)

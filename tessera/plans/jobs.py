@@ -21,6 +21,7 @@ from tessera.operators import generate as G
 from tessera.operators import matrix as M
 from tessera.operators import text as X
 from tessera.operators import trades as T
+from tessera.operators.tiles import multiply_by_terms
 from tessera.session import cut_lineage
 from tessera.sinks.files import refuse_existing, write_candle_folders, write_count_lines, write_matrix
 from tessera.sources.text_files import read_text_folder
@@ -161,9 +162,9 @@ def run_multiply(a: M.Matrix, b: M.Matrix, out: str, groups: int | None = None)
     """Write ``a·b`` to ``out`` as a shape line and ``C``-tagged full-precision cell lines.
 
     The shapes are checked before anything is written; ``groups`` selects the
-    block-wise product, None the plain join.
+    block-wise product, None what suits the operands.
     """
-    product = M.multiply(a, b) if groups is None else M.multiply_blocked(a, b, groups)
+    product = multiply_by_terms(a, b) if groups is None else M.multiply_blocked(a, b, groups)
     write_matrix(product.cells, product.n_rows, product.n_cols, out, tag="C")
     return product
 

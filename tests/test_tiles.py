@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tessera.operators import matrix as M
+from tessera.operators import tiles
 from tessera.operators.least_squares import least_squares_rows
 from tessera.operators.tiles import multiply_dense_tiles
 
@@ -56,6 +57,20 @@ def test_absent_cells_add_nothing_to_infinite_ones(spark):
     assert plain == [(0, 0, 8.0), (0, 1, np.inf), (1, 0, -np.inf), (1, 1, 5.0)]
 
 
+@pytest.mark.parametrize("side", [3, 8, 100])
+def test_blocks_summed_whole_equal_plain_product(spark, operands, side):
+    a, b = operands
+    found = tiles.multiply_by_blocks(matrix_of(spark, a), matrix_of(spark, b), side)
+    assert (dense(found) == a @ b).all()
+    assert found.cells.where("v = 0").count() == 0
+
+
+def test_products_with_many_terms_shuffle_no_terms(spark, monkeypatch):
+    full = matrix_of(spark, np.ones((120, 120)))
+    monkeypatch.setattr(tiles, "multiply", None)  # the join of single cells, with a row for every term
+    assert (dense(tiles.multiply_by_terms(full, full)) == 120).all()
+
+
 def test_shapes_must_agree(spark, operands):
     a = matrix_of(spark, operands[0])
     with pytest.raises(ValueError, match="shapes"):
