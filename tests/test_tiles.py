@@ -9,6 +9,8 @@ from tessera.operators import matrix as M
 from tessera.operators import tiles
 from tessera.operators.least_squares import least_squares_rows
 from tessera.operators.tiles import multiply_dense_tiles
+from tessera.plans.jobs import run_multiply
+from tessera.sources.matrix_files import read_matrix_folder
 
 
 def matrix_of(spark, values):
@@ -71,6 +73,15 @@ def test_products_with_many_terms_shuffle_no_terms(spark, monkeypatch):
     assert (dense(tiles.multiply_by_terms(full, full)) == 120).all()
 
 
+def test_product_job_sums_many_terms_by_blocks(spark, monkeypatch, tmp_path):
+    full = matrix_of(spark, np.full((110, 110), 0.5))
+    monkeypatch.setattr(M, "multiply", None)
+    monkeypatch.setattr(tiles, "multiply", None)
+    run_multiply(full, full, str(tmp_path / "product"))
+    written = read_matrix_folder(spark, str(tmp_path / "product"))
+    assert (dense(M.Matrix(written.cells, written.n_rows, written.n_cols)) == 27.5).all()
+
+
 def test_shapes_must_agree(spark, operands):
     a = matrix_of(spark, operands[0])
     with pytest.raises(ValueError, match="shapes"):
