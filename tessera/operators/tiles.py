@@ -20,8 +20,12 @@ from tessera.operators.matrix import Matrix, multiply
 SIDE = 512
 #: Result tiles that a task adds up before it passes them on: 128 MB at the usual side.
 HELD_TILES = 64
-#: Rows and columns of a result block that one task sums up whole: 8 MB as an array.
-BLOCK_SIDE = 1024
+#: A result block that one task sums up whole has as many cells as a square of this side: 32 MB as an array.
+BLOCK_SIDE = 2048
+#: Contraction indices that are multiplied at a time for a result block.
+DEPTH = 1024
+#: Up to so many blocks of an operand, the list of them is sent to all tasks.
+LISTED_BLOCKS = 1_000_000
 #: With more terms than this for each cell of the operands, a product is summed by blocks.
 TERMS_PER_CELL = 50
 
@@ -112,7 +116,19 @@ def multiply_dense_tiles(a: Matrix, b: Matrix, side: int = SIDE) -> Matrix:
     return Matrix(partial.groupBy("i", "j").agg(total).where(F.col("v") != 0), a.n_rows, b.n_cols)
 
 
-def _block_sums(side: int):
+def block_shape(n_rows: int, n_cols: int, side: int) -> tuple[int, int]:
+    """Rows and columns of the blocks of a result, of ``side²`` cells at most.
+
+    The longer a block, the fewer copies of the cells that meet in it. A result narrower than
+    ``side`` is therefore cut one way only, into blocks that are as wide as it is.
+    """
+    if min(n_rows, n_cols) >= side:
+        return side, side
+    narrow = max(min(n_rows, n_cols), 1)
+    return (narrow, side * side // narrow) if n_rows < n_cols else (side * side // narrow, narrow)
+
+
+def _block_sums(height: int, width: int):
     """A function that gives the cells of every result block, from operand cells sorted by block and contraction range."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,14 +141,15 @@ def _block_sums(side: int):
             of_left = cells["of_left"].to_numpy()
             row, col, v = (cells[n].to_numpy() for n in ("row", "col", "v"))
             rows, columns, values = _dense_product(*(x[of_left] for x in (row, col, v)), *(x[~of_left] for x in (row, col, v)))
-            total[np.ix_(rows - block[0] * side, columns - block[1] * side)] += values
+            total[np.ix_(rows - block[0] * height, columns - block[1] * width)] += values
             held.clear()
 
         def summed() -> Iterator[pa.RecordBatch]:
-            # Some rows at a time, for a full block has a million cells.
-            for top in range(0, len(total), 64):
-                i, j = np.nonzero(total[top : top + 64])
-                columns = i + top + block[0] * side, j + block[1] * side, total[i + top, j]
+            # Some rows at a time, for a full block has millions of cells.
+            step = max(65_536 // width, 1)
+            for top in range(0, len(total), step):
+                i, j = np.nonzero(total[top : top + step])
+                columns = i + top + block[0] * height, j + block[1] * width, total[i + top, j]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["i", "j", "v"])
 
         for batch in batches:
@@ -148,7 +165,7 @@ def _block_sums(side: int):
                     if key[:2] != block:
                         if block is not None:
                             yield from summed()
-                        block, total = key[:2], np.zeros((side, side))
+                        block, total = key[:2], np.zeros((height, width))
                     part = key
                 held.append(batch.slice(start, end - start))
         if held:
@@ -166,15 +183,22 @@ def multiply_by_blocks(a: Matrix, b: Matrix, side: int = BLOCK_SIDE) -> Matrix:
     """
     if a.n_cols != b.n_rows:
         raise ValueError(f"shapes do not agree: {a.n_rows}x{a.n_cols} times {b.n_rows}x{b.n_cols}")
+    height, width = block_shape(a.n_rows, b.n_cols, side)
+    depth = min(side, DEPTH)
 
-    def cut(cells: DataFrame, outer: str, inner: str, own: str) -> DataFrame:
-        of = [F.floor(F.col(c) / side).alias(n) for c, n in ((outer, own), (inner, "bk"))]
+    def cut(cells: DataFrame, outer: str, outer_side: int, inner: str, own: str) -> DataFrame:
+        of = [F.floor(F.col(c) / size).alias(n) for c, size, n in ((outer, outer_side, own), (inner, depth, "bk"))]
         return cells.select(*of, F.lit(own == "bi").alias("of_left"), F.col("i").alias("row"), F.col("j").alias("col"), "v")
 
-    left, right = cut(a.cells, "i", "j", "bi"), cut(b.cells, "j", "i", "bj")
-    copied = left.join(right.select("bk", "bj").distinct(), "bk").unionByName(right.join(left.select("bk", "bi").distinct(), "bk"))
+    def listed(cells: DataFrame, own: str, blocks: int) -> DataFrame:
+        found = cells.select("bk", own).distinct()
+        return F.broadcast(found) if blocks * (a.n_cols // depth + 1) <= LISTED_BLOCKS else found
+
+    left, right = cut(a.cells, "i", height, "j", "bi"), cut(b.cells, "j", width, "i", "bj")
+    of_left, of_right = listed(left, "bi", a.n_rows // height + 1), listed(right, "bj", b.n_cols // width + 1)
+    copied = left.join(of_right, "bk").unionByName(right.join(of_left, "bk"))
     dealt = copied.select("bi", "bj", "bk", "of_left", "row", "col", "v").repartition("bi", "bj").sortWithinPartitions("bi", "bj", "bk")
-    return Matrix(dealt.mapInArrow(_block_sums(side), "i bigint, j bigint, v double"), a.n_rows, b.n_cols)
+    return Matrix(dealt.mapInArrow(_block_sums(height, width), "i bigint, j bigint, v double"), a.n_rows, b.n_cols)
 
 
 def multiply_by_terms(a: Matrix, b: Matrix) -> Matrix:

@@ -119,13 +119,14 @@ def run_generate(
     requests: list[G.MatrixRequest],
     out: str,
     folder_names: dict[int, str] | None = None,
+    compression: str = "none",
 ) -> DataFrame:
     """Write each request as ``<out>/<spec_id>/size`` and ``/data``; return the cells.
 
     All requests are validated before anything is written; then ``out`` is replaced, so no
     request of an earlier run stays. Cell lines are ``tag<TAB>i<TAB>j<TAB>v`` with ``v``
     formatted by the request's pattern, half up. Returns ``spec_id, i, j, v, line``; draws are fixed in the plan,
-    so the returned rows equal the written ones.
+    so the returned rows equal the written ones. ``compression`` is that of the cell lines.
     """
     for req in requests:
         problem = req.problem()
@@ -145,7 +146,7 @@ def run_generate(
         rows = cells.select(F.lit(req.spec_id).cast("bigint").alias("spec_id"), "i", "j", "v", line.alias("line"))
         name = (folder_names or {}).get(req.spec_id, str(req.spec_id))
         folder = f"{out}/{name}" if name else out
-        rows.select(F.col("line").alias("value")).write.mode("overwrite").text(f"{folder}/data")
+        rows.select(F.col("line").alias("value")).write.mode("overwrite").text(f"{folder}/data", compression=compression)
         spark.createDataFrame([(f"{req.n_rows}\t{req.n_cols}",)], "value string").coalesce(1).write.mode(
             "overwrite"
         ).text(f"{folder}/size")
@@ -158,14 +159,14 @@ def run_generate(
     return result
 
 
-def run_multiply(a: M.Matrix, b: M.Matrix, out: str, groups: int | None = None) -> M.Matrix:
+def run_multiply(a: M.Matrix, b: M.Matrix, out: str, groups: int | None = None, compression: str = "none") -> M.Matrix:
     """Write ``a·b`` to ``out`` as a shape line and ``C``-tagged full-precision cell lines.
 
     The shapes are checked before anything is written; ``groups`` selects the
-    block-wise product, None what suits the operands.
+    block-wise product, None what suits the operands. ``compression`` is that of the cell lines.
     """
     product = multiply_by_terms(a, b) if groups is None else M.multiply_blocked(a, b, groups)
-    write_matrix(product.cells, product.n_rows, product.n_cols, out, tag="C")
+    write_matrix(product.cells, product.n_rows, product.n_cols, out, tag="C", compression=compression)
     return product
 
 

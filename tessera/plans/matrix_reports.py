@@ -219,18 +219,21 @@ def generate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_then_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests 4 and 2 generated and written as text, read back and multiplied."""
+    """Requests 4 and 2 generated and written as text, read back and multiplied.
+
+    The product has far more cells than its operands, so all lines are compressed.
+    """
     from tessera.plans.jobs import run_generate, run_multiply
 
     reqs = {r.spec_id: r for r in _valid_requests(spark, data_dir, F.col("spec_id").isin(2, 4))}
     root = scratch_path(spark, "generate-multiply")
-    run_generate(spark, [reqs[4]], f"{root}/left", folder_names={4: ""})
-    run_generate(spark, [reqs[2]], f"{root}/right", folder_names={2: ""})
+    run_generate(spark, [reqs[4]], f"{root}/left", folder_names={4: ""}, compression="gzip")
+    run_generate(spark, [reqs[2]], f"{root}/right", folder_names={2: ""}, compression="gzip")
     left = read_matrix_folder(spark, f"{root}/left")
     right = read_matrix_folder(spark, f"{root}/right")
     a = M.Matrix(M.drop_zeros(left.cells.select("i", "j", "v")), left.n_rows, left.n_cols)
     b = M.Matrix(M.drop_zeros(right.cells.select("i", "j", "v")), right.n_rows, right.n_cols)
-    run_multiply(a, b, f"{root}/product")
+    run_multiply(a, b, f"{root}/product", compression="gzip")
     return read_matrix_folder(spark, f"{root}/product").cells.select("i", "j", "v")
 
 

@@ -89,10 +89,12 @@ def write_matrix(
     tag: str | None = "",
     value_text: Column | None = None,
     parts: int | None = None,
+    compression: str = "none",
 ) -> None:
     """Write a sparse matrix as ``out/size`` and ``out/data``, replacing both.
 
-    ``value_text`` formats ``v``; by default the shortest round-trip decimal.
+    ``value_text`` formats ``v``; by default the shortest round-trip decimal. Cell lines take
+    about a third of the space with the ``compression`` ``gzip``, which readers recognise.
     """
     spark = cells.sparkSession
     text = value_text if value_text is not None else F.col("v").cast("string")
@@ -107,7 +109,7 @@ def write_matrix(
     )
     if parts:
         lines = lines.repartition(parts)
-    lines.write.mode("overwrite").text(f"{out}/data")
+    lines.write.mode("overwrite").text(f"{out}/data", compression=compression)
     spark.createDataFrame([(f"{int(n_rows)}\t{int(n_cols)}",)], "value string").coalesce(1).write.mode(
         "overwrite"
     ).text(f"{out}/size")

@@ -82,6 +82,21 @@ def test_product_job_sums_many_terms_by_blocks(spark, monkeypatch, tmp_path):
     assert (dense(M.Matrix(written.cells, written.n_rows, written.n_cols)) == 27.5).all()
 
 
+@pytest.mark.parametrize("shape", [(20_000, 1_000), (1_000, 20_000), (3, 5), (5_000, 6_000), (0, 4)])
+def test_narrow_results_are_cut_into_long_blocks(shape):
+    height, width = tiles.block_shape(*shape, 2_048)
+    assert height * width <= 2_048**2
+    assert -(-shape[0] // height) * -(-shape[1] // width) <= max(-(-shape[0] * shape[1] // 2_048**2), 9)
+
+
+def test_product_job_compresses_its_cell_lines_on_request(spark, operands, tmp_path):
+    a, b = operands
+    run_multiply(matrix_of(spark, a), matrix_of(spark, b), str(tmp_path / "product"), compression="gzip")
+    assert {part.suffix for part in (tmp_path / "product/data").glob("part-*")} == {".gz"}
+    written = read_matrix_folder(spark, str(tmp_path / "product"))
+    assert (dense(M.Matrix(written.cells, written.n_rows, written.n_cols)) == a @ b).all()
+
+
 def test_shapes_must_agree(spark, operands):
     a = matrix_of(spark, operands[0])
     with pytest.raises(ValueError, match="shapes"):
