@@ -6,10 +6,12 @@ import collections
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import text as X
+from tessera.operators import word_pairs
 from tessera.plans.jobs import run_word_count, run_word_length
 from tessera.session import scratch_path
 from tessera.sinks.files import read_count_lines
@@ -56,6 +58,30 @@ def test_bigrams_and_cooccurrence_brute_force(lines):
     assert got == dict(co)
 
 
+@pytest.mark.parametrize("side", [2, 5, 4_096])
+def test_cooccurrence_of_long_and_short_lines(spark, side):
+    """Lines with more words than a short line has, as made-up words, and tiles of several sizes."""
+    rows = [[f"w{k * k % 17}" for k in range(line % 13)] for line in range(40)]
+    counts = [(line, w, c) for line, ws in enumerate(rows) for w, c in collections.Counter(ws).items()]
+    names = sorted({w for _, w, _ in counts})
+    words = spark.createDataFrame([(w, at) for at, w in enumerate(names)], "word string, at bigint")
+    cells = spark.createDataFrame(counts, "line bigint, word string, c bigint")
+    found = [tuple(r) for r in word_pairs.pair_counts(cells, words, side, short_line=4, held_pairs=12).collect()]
+    wanted = collections.Counter()
+    for ws in rows:
+        for a, m in collections.Counter(ws).items():
+            for b, n in collections.Counter(ws).items():
+                wanted[a, b] += m * n
+    assert sorted(found) == sorted((a, b, n) for (a, b), n in wanted.items())
+
+
+def test_long_lines_send_words_and_not_pairs():
+    word, n = np.arange(0, 50_000, 10), np.ones(5_000, np.int64)
+    sent = list(word_pairs._long_line(word, n, 5_000))
+    values = sum(len(batch.column(name).values) for batch in sent for name in ("above", "beside"))
+    assert values <= 11 * len(word)  # of 12.5 million pairs
+
+
 def test_per_path_document_frequency_top_k(lines):
     per = {(r.path, r.word): r.n for r in X.word_count_by(lines, "path").collect()}
     assert per[("p/b.txt", "world")] == 2 and per[("p/a.txt", "world")] == 2
