@@ -27,6 +27,13 @@ def test_a_frequent_key_is_split_over_tasks_and_rows_stay_the_same(spark):
     assert len(per_task) >= 6 and max(per_task.values()) < 300 * 250 / 2
 
 
+def test_more_pairs_are_made_by_more_tasks(spark):
+    side = spark.range(2_000).select((F.col("id") % 200).alias("k"), F.col("id").alias("a"))
+    rows = spread_join(side, side.withColumnRenamed("a", "b"), "k", task_pairs=1_000)
+    per_task = [r["count"] for r in rows.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(per_task) == 20_000 and max(per_task) <= 5_000
+
+
 def test_null_keys_and_empty_sides_give_no_rows(spark):
     rows = spark.createDataFrame([(None, 1), (1, None)], "k int, a int")
     other = rows.withColumnRenamed("a", "b")
