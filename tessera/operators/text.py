@@ -17,6 +17,9 @@ from tessera.functions.tokenize import DELIMITER_RUN, ascii_words, delimiter_wor
 from tessera.operators.word_pairs import pair_counts
 from tessera.session import cut_lineage
 
+#: Characters of text whose words one task counts by document, about.
+TASK_CHARACTERS = 8_000_000
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
@@ -96,6 +99,19 @@ def word_count_by(lines: DataFrame, key: str, text: str = "line") -> DataFrame:
     return tokens(lines, text, key).groupBy(key, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def word_count_per_document(
+    lines: DataFrame, doc: str = "path", text: str = "line", task_characters: int = TASK_CHARACTERS
+) -> DataFrame:
+    """``doc, word, n``: :func:`word_count_by` for a key with many small groups, such as documents.
+
+    The lines of a document are brought together first. They take less room than its counted
+    words would, and a task counts documents of about ``task_characters``, however large the
+    corpus and its input splits are.
+    """
+    characters = lines.agg(F.sum(F.length(text))).first()[0] or 0
+    return word_count_by(lines.select(doc, text).repartition(characters // task_characters + 1, doc), doc, text)
+
+
 def word_count_by_shelf(lines: DataFrame, path: str = "path", text: str = "line") -> DataFrame:
     """``shelf, word, n, share``: word frequency within each folder that holds documents.
 

@@ -51,7 +51,7 @@ def cooccurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_counts_per_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency of every word within each document path."""
-    return X.word_count_by(_lines(spark, data_dir), "path")
+    return X.word_count_per_document(_lines(spark, data_dir), "path")
 
 
 def word_counts_per_shelf(spark: SparkSession, data_dir: str) -> DataFrame:

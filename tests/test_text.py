@@ -91,6 +91,14 @@ def test_per_path_document_frequency_top_k(lines):
     assert [(r.rank, r.word, r.n) for r in top] == [(1, "world", 4), (2, "Hello", 2), (3, "14", 1)]
 
 
+def test_larger_corpora_are_counted_by_more_tasks(spark):
+    lines = spark.range(600).select(F.concat(F.lit("p/"), F.col("id") % 60).alias("path"), F.lit("one two two").alias("line"))
+    counts = X.word_count_per_document(lines, task_characters=300)
+    rows = counts.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.path, r.word, r.n) for r in rows) == sorted((f"p/{k}", w, n) for k in range(60) for w, n in (("one", 10), ("two", 20)))
+    assert max(collections.Counter(r.task for r in rows).values()) <= 24
+
+
 def test_byte_order_ranks(spark, sf0001):
     lines = spark.read.parquet(f"{sf0001}/text_lines.parquet")
     ranked = X.dense_rank_by(X.word_count(lines), "word", parts=5).collect()
