@@ -127,7 +127,7 @@ def word_count_by_shelf(lines: DataFrame, path: str = "path", text: str = "line"
 
 def document_frequency(lines: DataFrame, doc: str = "path", text: str = "line") -> DataFrame:
     """``word, docs, n``: distinct documents containing each word, and total occurrences."""
-    per_doc = word_count_by(lines, doc, text)
+    per_doc = word_count_per_document(lines, doc, text)
     return per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("n"))
 
 
