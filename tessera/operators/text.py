@@ -176,7 +176,7 @@ def dense_rank_by(df: DataFrame, key: str, parts: int | None = None, name: str =
 
 def term_document_matrix(lines: DataFrame, doc: str = "path", text: str = "line") -> DataFrame:
     """``i, j, path, word, v``: document-by-word counts with byte-order row and column numbers."""
-    counts = word_count_by(lines, doc, text)
+    counts = word_count_per_document(lines, doc, text)
     docs = dense_rank_by(lines.select(doc).distinct(), doc, name="i").withColumn("i", F.col("i") - 1)
     words = dense_rank_by(counts.select("word").distinct(), "word", name="j").withColumn("j", F.col("j") - 1)
     return counts.join(docs, doc).join(words, "word").select(
