@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -64,6 +65,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     for c in df.columns:
         if str(df[c].dtype).startswith("datetime"):
             df[c] = pd.to_datetime(df[c]).astype("datetime64[us]")
+        elif df[c].map(lambda x: isinstance(x, (list, np.ndarray))).any():  # lists can't be sorted by pandas
+            df[c] = df[c].map(lambda x: tuple(np.asarray(x).tolist()) if isinstance(x, (list, np.ndarray)) else x)
     return df
 
 
