@@ -34,7 +34,7 @@ def start_candle_stream(
 ) -> StreamingQuery:
     """Start maintaining candles of a raw trade stream into the versioned ``table``."""
     spec.validate()
-    partial = C.partial_candles(C.session_buckets(T.usable_trades(raw_stream), spec), ["symbol"])
+    partial = C.partial_candles(C.session_buckets(T.usable_trades(raw_stream, with_time=True), spec), ["symbol"])
     writer = (
         partial.writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: write_versions(df, batch_id, table))
