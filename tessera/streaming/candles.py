@@ -63,7 +63,7 @@ def start_closed_candle_stream(
     Parquet folder ``out`` (exactly once through the file sink's log).
     """
     spec.validate()
-    b = C.session_buckets(T.usable_trades(raw_stream), spec)
+    b = C.session_buckets(T.usable_trades(raw_stream, with_time=True), spec)
     # watermarks need an instant: the candle start read as UTC, which no zone rule can fold
     start = F.timestamp_millis(F.unix_date(F.col("day")).cast("bigint") * 86_400_000 + F.col("bucket"))
     b = b.withColumn("start", start).withWatermark("start", f"{int(spec.width_ms + lateness_ms)} milliseconds")

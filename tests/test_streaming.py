@@ -61,3 +61,11 @@ def test_candle_stream_takes_the_time_from_the_moment(spark, monkeypatch):
     stream = made_up_trade_stream(spark, "test-time-src")
     start_candle_stream(stream, table, scratch_path(spark, "test-time-ckpt")).awaitTermination()
     assert [tuple(r)[2:] for r in streamed_candles(spark, table).collect()] == [(12.0, 13.0, 12.0, 13.0)]
+
+
+def test_closed_candle_stream_takes_the_time_from_the_moment(spark, monkeypatch):
+    monkeypatch.setattr(C, "ms_of_day", None)
+    stream, out = made_up_trade_stream(spark, "test-closed-src"), scratch_path(spark, "test-closed-out")
+    start_closed_candle_stream(stream, out, scratch_path(spark, "test-closed-ckpt")).awaitTermination()
+    # The single hour stays open until later trades move the watermark.
+    assert spark.read.schema("symbol string").parquet(out).isEmpty()
