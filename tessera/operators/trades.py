@@ -23,10 +23,10 @@ REJECT_PRICE = "bad_price"
 
 def reject_reason(symbol: Column, moment: Column, deal_id: Column, price: Column) -> Column:
     """First failing check of a raw trade row, or null when the row is usable."""
-    ts = parse_moment(moment)
+    valid, _, _ = moment_parts(moment)
     return (
         F.when(symbol.isNull() | (symbol == ""), F.lit(REJECT_SYMBOL))
-        .when(ts.isNull(), F.lit(REJECT_MOMENT))
+        .when(~valid, F.lit(REJECT_MOMENT))
         .when(deal_id.isNull(), F.lit(REJECT_DEAL))
         .when(price.isNull() | F.isnan(price), F.lit(REJECT_PRICE))
     )

@@ -149,3 +149,14 @@ def test_upsert_equals_batch_candles(spark, sf0001):
     expect = {(r.symbol, r.day, r.bucket): r.u for r in touched.collect()}
     for r in got.collect():
         assert expect[(r.symbol, r.moment.date(), (r.moment - dt.datetime.combine(r.moment.date(), dt.time())) // dt.timedelta(milliseconds=1))] == r.updated_at
+
+
+def filters(df):
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [line for line in plan.splitlines() if "Filter" in line]
+
+
+def test_rejecting_lines_builds_no_timestamps(spark):
+    checked = T.with_reject_reason(spark.createDataFrame(ROWS, SCHEMA).repartition(2))
+    for kept in (checked.where("reason is null"), checked.where("reason is not null")):
+        assert filters(kept) and not any("timestampadd" in line.lower() for line in filters(kept))
