@@ -84,11 +84,11 @@ def land_trade_batches(rows: DataFrame, root: str) -> None:
     Rejected rows keep ``src_file, line_no`` and get the first failing reason. Accepted rows
     collapse to one row per batch and distinct ``deal_id, symbol, ts, price``.
     """
-    checked = T.with_reject_reason(rows)
-    rejected = checked.where(F.col("reason").isNotNull())
+    rejected = T.with_reject_reason(rows).where(F.col("reason").isNotNull())
     columns = [part.split()[0] for part in REJECTED.split(",")]
     write_batch_partition(rejected.select(*columns), f"{root}/quarantine", "batch")
-    renamed = checked.where(F.col("reason").isNull()).withColumnsRenamed(
+    usable = T.usable_trades(rows, "board", "volume", "src_file", "loaded_at", "line_no", "batch")
+    renamed = usable.withColumnsRenamed(
         {"src_file": "first_file", "loaded_at": "first_loaded_at", "line_no": "first_line_no"}
     )
     typed = _first_of_each_key(renamed, "batch").withColumn("trade_date", F.to_date("ts"))

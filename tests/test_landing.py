@@ -160,3 +160,12 @@ def test_rejecting_lines_builds_no_timestamps(spark):
     checked = T.with_reject_reason(spark.createDataFrame(ROWS, SCHEMA).repartition(2))
     for kept in (checked.where("reason is null"), checked.where("reason is not null")):
         assert filters(kept) and not any("timestampadd" in line.lower() for line in filters(kept))
+
+
+def test_accepted_lines_are_typed_without_the_rejection_checks(spark, monkeypatch):
+    written = {}
+    monkeypatch.setattr(landing, "write_batch_partition", lambda df, path, *_: written.update({path: df}))
+    rows = spark.createDataFrame(ROWS, SCHEMA).withColumn("batch", F.lit("b"))
+    landing.land_trade_batches(rows, "made-up")
+    assert written["made-up/typed"].count() == 4 and written["made-up/quarantine"].count() == 2
+    assert T.REJECT_MOMENT not in "".join(filters(written["made-up/typed"]))
