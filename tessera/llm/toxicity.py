@@ -59,7 +59,7 @@ def swapped_sentences(text: str, terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
 def fit_weights(
-    examples: Sequence[tuple[set[int], int, list[tuple[set[int], set[int]]]]],
+    examples: Sequence[tuple[set[int] | np.ndarray, int, list[tuple[set[int], set[int]]]]],
     least_texts: int = 3,
     least_distance: float = 4.0,
     most_features: int = 20_000,
@@ -80,9 +80,12 @@ def fit_weights(
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         return {0: float(np.log(share / (1 - share)))}
     sizes = np.array([len(features) for features, _, _ in examples])
-    flat = np.fromiter((f for features, _, _ in examples for f in features), np.int64, sizes.sum())
-    names, column, counts = np.unique(flat, return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(labels)), sizes)
+    flat = np.concatenate([np.fromiter(features, np.int64, len(features)) for features, _, _ in examples])
+    names, counts = np.unique(flat, return_counts=True)
+    # Looked up, for ``return_inverse`` needs several more arrays as large as the sample.
+    column = np.searchsorted(names, flat)
+    del flat
+    row = np.repeat(np.arange(len(labels), dtype=np.int32), sizes)
     toxic = np.bincount(column, labels[row], len(names))
     share = labels.mean()
     # How far the label's share among a feature's texts lies from the overall share, in standard errors.
@@ -119,6 +122,13 @@ def fit_weights(
     return {0: float(intercept)} | {int(n): float(w) for n, w in zip(names, weights, strict=True) if w}
 
 
+def read_examples(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int, list[tuple[set[int], set[int]]]]]:
+    """The examples of a batch of ``label, features, swaps``; features stay in the batch's own memory."""
+    labels, features, swaps = batch.columns
+    for label, numbers, pairs in zip(labels, features, swaps, strict=True):
+        yield numbers.values.to_numpy(), label.as_py(), [(set(a), set(b)) for a, b in pairs.as_py()]
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -154,12 +164,7 @@ def fit_toxicity(
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["label", "features", "swaps"])
 
     def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = [
-            (set(features), label, [(set(a), set(b)) for a, b in swaps])
-            for batch in batches
-            for label, features, swaps in zip(*(c.to_pylist() for c in batch.columns), strict=True)
-        ]
-        weights = fit_weights(examples)
+        weights = fit_weights([example for batch in batches for example in read_examples(batch)])
         columns = [pa.array(weights.keys(), pa.int64()), pa.array(weights.values(), pa.float64())]
         yield pa.RecordBatch.from_arrays(columns, ["feature", "weight"])
 
