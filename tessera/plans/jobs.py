@@ -242,6 +242,10 @@ def ingest_matrix_cells(entries: DataFrame, sizes: DataFrame, out: str) -> DataF
     )
 
 
+#: Trades that one task puts into the candles of all settings, which takes it some 450 bytes for each.
+TASK_TRADES = 500_000
+
+
 @dataclass
 class SettingsRunReport:
     """Settings that were refused (``config_id, reason``) and where candles were written."""
@@ -250,13 +254,16 @@ class SettingsRunReport:
     out: str
 
 
-def run_candles_per_config(raw_trades: DataFrame, configs: DataFrame, out: str) -> SettingsRunReport:
+def run_candles_per_config(
+    raw_trades: DataFrame, configs: DataFrame, out: str, task_trades: int = TASK_TRADES
+) -> SettingsRunReport:
     """Candles for every valid setting row, each written to ``<out>/config_id=<id>``.
 
     All settings are checked before the trades are read; refused ones are
     reported with their reason. A setting without a positive number of parts gets one. The trades are scanned once for all settings,
     the candles are materialised in the shared checkpoint folder, and each
     setting's candles are then written as ``num_reducers`` range-ordered parts.
+    Trades are dealt out by symbol and day, about ``task_trades`` to a task.
     """
     checks = C.validate_configs(configs)
     usable_setting = F.col("valid") | (F.col("reason") == "reducers")
@@ -268,7 +275,9 @@ def run_candles_per_config(raw_trades: DataFrame, configs: DataFrame, out: str)
         columns = "config_id bigint, symbol string, moment timestamp_ntz, open double, high double, low double, close double"
         configs.sparkSession.createDataFrame([], columns).write.mode("overwrite").parquet(out)
         return SettingsRunReport(refused=refused, out=out)
-    usable = T.usable_trades(raw_trades, with_time=True)
+    usable = T.usable_trades(raw_trades, with_time=True).drop("ts")
+    # A task sorts its trades once for every setting that keeps them, so it gets a share of bounded size.
+    usable = usable.repartition(raw_trades.count() // task_trades + 1, "symbol", "day")
     every = cut_lineage(C.candles_for_configs(usable, [(cid, spec) for cid, _, spec in settings]))
     for cid, parts, _ in settings:
         one = every.where(F.col("config_id") == cid).drop("config_id")
