@@ -99,6 +99,12 @@ def word_count_by(lines: DataFrame, key: str, text: str = "line") -> DataFrame:
     return tokens(lines, text, key).groupBy(key, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def lines_by_document(lines: DataFrame, doc: str, text: str, task_characters: int = TASK_CHARACTERS) -> DataFrame:
+    """``lines`` with those of a document in one task, which gets documents of about ``task_characters``."""
+    characters = lines.agg(F.sum(F.length(text))).first()[0] or 0
+    return lines.repartition(characters // task_characters + 1, doc)
+
+
 def word_count_per_document(
     lines: DataFrame, doc: str = "path", text: str = "line", task_characters: int = TASK_CHARACTERS
 ) -> DataFrame:
@@ -108,8 +114,7 @@ def word_count_per_document(
     words would, and a task counts documents of about ``task_characters``, however large the
     corpus and its input splits are.
     """
-    characters = lines.agg(F.sum(F.length(text))).first()[0] or 0
-    return word_count_by(lines.select(doc, text).repartition(characters // task_characters + 1, doc), doc, text)
+    return word_count_by(lines_by_document(lines.select(doc, text), doc, text, task_characters), doc, text)
 
 
 def word_count_by_shelf(lines: DataFrame, path: str = "path", text: str = "line") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.text import tokens
+from tessera.operators.text import lines_by_document, tokens
 
 #: Folders of an index, if its writer names no other number. Each one should hold at least some megabytes.
 BUCKETS = 64
@@ -19,8 +19,12 @@ SCHEMA = "word string, path string, lines array<int>, buckets int, bucket int"
 
 
 def postings(lines: DataFrame, path: str = "path", line_no: str = "line_no", text: str = "line") -> DataFrame:
-    """``word, path, lines``: the ascending, distinct numbers of the lines of a document that hold the word."""
-    found = tokens(lines, text, path, line_no).groupBy("word", F.col(path).alias("path"))
+    """``word, path, lines``: the ascending, distinct numbers of the lines of a document that hold the word.
+
+    Whole lines are shuffled, by document, for they take much less room than their words with a path each.
+    """
+    together = lines_by_document(lines.select(path, line_no, text), path, text)
+    found = tokens(together, text, path, line_no).groupBy("word", F.col(path).alias("path"))
     return found.agg(F.array_sort(F.collect_set(line_no)).alias("lines"))
 
 

@@ -34,3 +34,9 @@ def test_lookup_reads_a_small_part(spark, sf001, tmp_path):
     size = sum(f.stat().st_size for f in opened.glob("*.parquet"))
     assert size < 0.05 * sum(f.stat().st_size for f in out.rglob("*.parquet"))
     assert W.look_up(spark, str(out), "no such word").count() == 0
+
+
+def test_postings_shuffle_lines_and_not_words(spark):
+    lines = spark.createDataFrame([("c/a", 1, "x y")], "path string, line_no int, line string")
+    plan = W.postings(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.index("Generate")
