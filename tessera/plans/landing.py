@@ -153,10 +153,13 @@ def _after(batches: DataFrame, until: dict[str, str]) -> DataFrame:
 
 
 def _current_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of all batches, from the latest merged table where it has them."""
+    """One row per ``KEY`` of all batches, from the latest merged table where it has them."""
     _, merged, until = _merged_until(spark, root)
     rows = _after(_stored(spark, f"{root}/typed", TYPED), until).drop("batch")
-    return rows if merged is None else rows.unionByName(merged)
+    if merged is None:
+        return _first_of_each_key(rows)
+    # A merged table has each key once.
+    return merged if rows.isEmpty() else _first_of_each_key(rows.unionByName(merged))
 
 
 def compact_landed_trades(spark: SparkSession, root: str) -> int:
@@ -175,8 +178,8 @@ def compact_landed_trades(spark: SparkSession, root: str) -> int:
     rows = _after(rows, until).drop("batch")
     whole = _first_of_each_key(rows if merged is None else rows.unionByName(merged)).withColumn("trade_date", F.to_date("ts"))
     name = f"{int((latest or '0').split('-')[0]) + 1:012d}-{uuid.uuid4().hex[:12]}"
-    dealt = whole.repartitionByRange("trade_date", "deal_id")
-    dealt.write.partitionBy("trade_date").parquet(f"{root}/merged/{name}")
+    # Adaptive execution splits large dates. Ranges would take a sample first, and merge everything twice.
+    whole.hint("rebalance", "trade_date").write.partitionBy("trade_date").parquet(f"{root}/merged/{name}")
     marks = [(name, series, batch) for series, batch in {**until, **last}.items()]
     # A single file, which is there as a whole or not at all.
     spark.createDataFrame(marks, MERGES).coalesce(1).write.mode("append").parquet(f"{root}/merges")
@@ -188,7 +191,7 @@ def landed_trades(spark: SparkSession, root: str) -> DataFrame:
 
     A key that several batches brought keeps its earliest-loaded row, even if that came last.
     """
-    return _first_of_each_key(_current_rows(spark, root)).select(*KEY, "board", "volume", "first_file")
+    return _current_rows(spark, root).select(*KEY, "board", "volume", "first_file")
 
 
 def quarantined_trades(spark: SparkSession, root: str) -> DataFrame:

@@ -85,6 +85,8 @@ def test_compaction_changes_nothing_that_readers_see(spark, monkeypatch):
     # Reads open the merged table alone.
     opened = {r[0] for r in landing._current_rows(spark, root).selectExpr("input_file_name()").distinct().collect()}
     assert opened and all("/merged/" in name for name in opened)
+    # Nor do they merge its rows once more.
+    assert "Aggregate" not in landed_trades(spark, root)._jdf.queryExecution().optimizedPlan().toString()
     assert land_trades(spark, raw, root).files == 0
 
 
